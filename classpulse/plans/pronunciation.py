@@ -198,7 +198,7 @@ def oral_results_quarantine(
     day_rows = read_table(spark, source_dir, "oral_results").where(F.col("dt") == F.lit(d))
     flagged = oral.quarantine_oral_results(day_rows)
     flagged.write.mode("errorifexists").partitionBy("quarantined").parquet(out)
-    return spark.read.parquet(out).select(*flagged.columns)
+    return spark.read.schema(schemas.ORAL_QUARANTINE).parquet(out)
 
 
 # ---------------------------------------------------------------- reports (no writes)

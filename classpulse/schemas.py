@@ -88,6 +88,12 @@ ORAL_SCORE = _struct(
     ("audio", _S), ("text", _S), ("dt", _DATE),
 )
 
+ORAL_QUARANTINE = _struct(
+    ("userid", _L), ("practiceid", _I), ("questiondocid", _S), ("oraldetails", _S),
+    ("integrity", _D), ("pronunciation", _D), ("fluency", _D), ("macscore", _D),
+    ("quarantined", T.BooleanType()),
+)
+
 PHONETIC_REPORT = _struct(
     ("userid", _L), ("phonetic", _S), ("score_mean", _D), ("score_min", _D),
     ("content", _S), ("url", _S), ("dt", _DATE),
