@@ -99,7 +99,9 @@ def replace_days(
             (F.col(partition_col) >= F.lit(cs)) & (F.col(partition_col) <= F.lit(ce))
         )
         (
-            chunk.write.mode("overwrite")
+            # Rebalance by day: adaptive execution groups each day's rows into
+            # few, well-sized files and splits a day that is too large.
+            chunk.hint("rebalance", partition_col).write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(partition_col)
             .parquet(root)

@@ -58,7 +58,7 @@ def day_rollup_batch(
             if not days:
                 return
             batch_dir = f"{state_root.rstrip('/')}/batch={batch_id}"
-            parts.write.mode("overwrite").partitionBy(day_col).parquet(batch_dir)
+            parts.hint("rebalance", day_col).write.mode("overwrite").partitionBy(day_col).parquet(batch_dir)
         finally:
             parts.unpersist()
         state = spark.read.option("basePath", state_root).parquet(state_root).where(
@@ -66,7 +66,7 @@ def day_rollup_batch(
         )
         out = final(state.drop("batch"))
         (
-            out.write.mode("overwrite")
+            out.hint("rebalance", day_col).write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(day_col)
             .parquet(table_root)
