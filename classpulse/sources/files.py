@@ -18,6 +18,10 @@ TSV_OPTIONS = {"sep": "\t", "header": "true", "nullValue": "NULL"}
 # Keep spaces at the edges of values; Spark's CSV writer trims them by default.
 KEEP_SPACES = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
+# Phrase lists mark a missing phrase as \N, so that it survives a round trip
+# (a blank line would be skipped) and stays apart from the empty phrase ("").
+PHRASE_NULL = {"nullValue": "\\N"}
+
 
 def write_feature_tsv(df: DataFrame, path: str) -> None:
     """Export a feature block as tab-separated text with a header row; NULL is written as ``NULL``."""
@@ -39,7 +43,7 @@ def write_phrase_list(df: DataFrame, path: str, fmt: str = "csv", single_file: b
     out = df.repartition(1) if single_file else df
     w = out.write.mode("errorifexists")
     if fmt == "csv":
-        w.options(header="false", **KEEP_SPACES).csv(path)
+        w.options(header="false", **KEEP_SPACES, **PHRASE_NULL).csv(path)
     elif fmt == "text":
         w.text(path)
     else:
@@ -50,7 +54,9 @@ def read_phrase_list(spark: SparkSession, path: str, fmt: str = "csv", col: str
     """Load one phrase per line (CSV with quoting, or plain text)."""
     if fmt == "csv":
         schema = T.StructType([T.StructField(col, T.StringType())])
-        return spark.read.schema(schema).options(header="false", multiLine="true", **KEEP_SPACES).csv(path)
+        return spark.read.schema(schema).options(
+            header="false", multiLine="true", **KEEP_SPACES, **PHRASE_NULL
+        ).csv(path)
     if fmt == "text":
         return spark.read.text(path).withColumnRenamed("value", col)
     raise ValueError(f"unknown phrase list format {fmt!r}")
