@@ -1,7 +1,7 @@
 """Keep day-partitioned rollups exact while rows keep arriving, late ones included.
 
 Each micro-batch is reduced to partial results per day (``partial``) and
-written under ``<state>/batch=<id>/``; then every day the batch touched is
+written under ``<state>/<day>=<d>/batch=<id>/``; then every day the batch touched is
 recomputed from all partials of that day (``final``) and replaced in the
 output table. Writing a batch's partials is an overwrite keyed by the batch
 id, and the day recomputation reads only stored partials, so a batch that is
@@ -57,13 +57,19 @@ def day_rollup_batch(
             days = [r[0] for r in parts.select(day_col).distinct().collect()]
             if not days:
                 return
-            batch_dir = f"{state_root.rstrip('/')}/batch={batch_id}"
-            parts.hint("rebalance", day_col).write.mode("overwrite").partitionBy(day_col).parquet(batch_dir)
+            (
+                parts.withColumn("batch", F.lit(batch_id))
+                .hint("rebalance", day_col)
+                .write.mode("overwrite")
+                .option("partitionOverwriteMode", "dynamic")
+                .partitionBy(day_col, "batch")
+                .parquet(state_root)
+            )
         finally:
             parts.unpersist()
-        state = spark.read.option("basePath", state_root).parquet(state_root).where(
-            F.col(day_col).isin(days)
-        )
+        # Only the touched days' folders are listed and read.
+        paths = [f"{state_root.rstrip('/')}/{day_col}={d.isoformat()}" for d in days]
+        state = spark.read.option("basePath", state_root).parquet(*paths)
         out = final(state.drop("batch"))
         (
             out.hint("rebalance", day_col).write.mode("overwrite")
