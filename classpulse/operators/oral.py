@@ -73,7 +73,7 @@ def oral_scores(
 
     Each row keeps its own day in ``dt``. Attempts whose question has no
     current prompt are dropped; a question listed twice gives two rows, and
-    repeated attempts stay repeated. The prompt table is small reference data,
+    repeated attempts stay repeated. The prompt table is small lookup data,
     so adaptive execution broadcasts it once its real size is known.
     """
     days = scan_date_window(results, "dt", start, end)

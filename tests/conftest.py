@@ -1,4 +1,4 @@
-"""Shared fixtures: one local Spark session, the test-data folder and a SQL reference engine."""
+"""Shared fixtures: one local Spark session, the test-data folder and DuckDB to run the SQL statements of query results."""
 
 from __future__ import annotations
 
@@ -50,7 +50,7 @@ def scratch() -> str:
     return tempfile.mkdtemp(prefix="run-", dir="/tmp")
 
 
-def reference_sql(name: str) -> str:
+def statement_sql(name: str) -> str:
     root = Path(classpulse.__file__).resolve().parent
     (path,) = list(root.rglob(f"{name}.sql"))
     return path.read_text()

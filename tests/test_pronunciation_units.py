@@ -135,6 +135,7 @@ PAYLOAD_SCHEMA = "userid long, practiceid int, categoryid int, questiondocid str
 
 
 def test_payload_metrics_both_styles(spark):
+    # Scoring payloads and recording URLs are made up for the test.
     d = dt.date(2016, 12, 1)
     rows = [
         (1, 13, 1, "q", "[[{audio=http://h/1.mp3, macScore=71, fluency=80, integrity=100, pronunciation=64.5}]]", "Normal", d),
@@ -162,6 +163,7 @@ def test_validity_floor(spark):
 
 
 def test_attempt_details_are_parsed_as_json(spark):
+    # Exercise details made up for the test, including text that looks like an object separator.
     detail = ('[{"content":"a },{ b","score":"55","voiceUrl":"u1"}, {"content":"red","score":70.5,"voiceUrl":"u2"},'
               '{"content":"x","score":"n/a","voiceUrl":"u3"}]')
     rows = [(1, 13, detail, dt.date(2016, 9, 2)), (2, 13, "not json", dt.date(2016, 9, 2)),
