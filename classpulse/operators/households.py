@@ -44,9 +44,9 @@ def connected_components(edges: DataFrame, max_rounds: int = 100, checkpoint_eve
         )
         if (i + 1) % checkpoint_every == 0:
             hop = hop.checkpoint()
-        changed = hop.join(labels, ["node", "component"], "left_anti").limit(1).count()
+        settled = hop.join(labels, ["node", "component"], "left_anti").isEmpty()
         labels = hop
-        if changed == 0:
+        if settled:
             break
     return labels
 

@@ -232,11 +232,16 @@ def parent_pay_propensity(spark: SparkSession, source_dir: str, as_of=dt.date(20
     payers = via_child.unionByName(future.select(F.col("user_id").alias("payer"))).distinct()
     labelled = feats.join(payers.withColumnRenamed("payer", "parent_id").withColumn("label", F.lit(1)), "parent_id", "left")
     labelled = labelled.withColumn("label", F.coalesce(F.col("label"), F.lit(0)))
-    vec = VectorAssembler(inputCols=feature_cols, outputCol="features").transform(labelled)
-    model = LogisticRegression(featuresCol="features", labelCol="label", maxIter=100, regParam=0.0).fit(
-        vec.withColumn("label", F.col("label").cast("double"))
+    ensure_checkpoint_dir(spark)
+    # Materialise the training rows once in the shared checkpoint folder: the
+    # optimiser passes over them many times and scoring reads them again.
+    vec = (
+        VectorAssembler(inputCols=feature_cols, outputCol="features")
+        .transform(labelled.withColumn("label", F.col("label").cast("double")))
+        .checkpoint()
     )
-    scored = model.transform(vec.withColumn("label", F.col("label").cast("double")))
+    model = LogisticRegression(featuresCol="features", labelCol="label", maxIter=100, regParam=0.0).fit(vec)
+    scored = model.transform(vec)
     from pyspark.ml.functions import vector_to_array
 
     return scored.select(
