@@ -21,14 +21,22 @@ def _key_pattern(key: str) -> str:
     return r'(?<![A-Za-z0-9_])' + re.escape(key) + r'(?:=|":)([^,}\]]*)'
 
 
+def _value(c: Column, key: str) -> Column:
+    # translate() deletes spaces and double quotes without a second regex pass.
+    return F.translate(F.regexp_extract(c, _key_pattern(key), 1), ' "', "")
+
+
 def payload_text(payload: Column | str, key: str) -> Column:
     """The raw text of ``key``; NULL when the key does not occur."""
     c = F.col(payload) if isinstance(payload, str) else payload
-    pattern = _key_pattern(key)
-    value = F.regexp_replace(F.regexp_extract(c, pattern, 1), r'[ "]', "")
-    return F.when(c.rlike(pattern), value)
+    return F.when(c.rlike(_key_pattern(key)), _value(c, key))
 
 
 def payload_number(payload: Column | str, key: str) -> Column:
-    """The value of ``key`` read as a double; NULL when absent or not a number."""
-    return payload_text(payload, key).try_cast("double")
+    """The value of ``key`` read as a double; NULL when absent or not a number.
+
+    An absent key and an empty value both read as NULL, so one regular
+    expression per key suffices.
+    """
+    c = F.col(payload) if isinstance(payload, str) else payload
+    return _value(c, key).try_cast("double")
