@@ -249,3 +249,4 @@ def parent_pay_propensity(spark: SparkSession, source_dir: str, as_of=dt.date(20
         F.col("label").cast("int").alias("label"),
         vector_to_array("probability")[1].alias("probability"),
     )
+
