@@ -63,10 +63,10 @@ def log_block(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF, daily_r
     """181-day parent-log totals, from a stored daily table when given, else from the raw log."""
     end = as_date(as_of)
     if daily_root:
-        daily = read_days(spark, daily_root, schemas.PARENT_LOG)
-    else:
-        daily = parent_log_rows(spark, source_dir, end - dt.timedelta(days=FEATURE_WINDOW_DAYS), end)
-    return parents.parent_log_totals(daily, end)
+        return parents.parent_log_totals(read_days(spark, daily_root, schemas.PARENT_LOG), end)
+    # From the raw log the window's rows are counted per user in one aggregation.
+    logs = scan_date_window(_t(spark, source_dir, "app_log"), "dt", end - dt.timedelta(days=FEATURE_WINDOW_DAYS), end)
+    return parents.parent_log_counts(logs, by=("userid",)).withColumnRenamed("userid", "log_parent_id")
 
 
 def channel_activity(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:

@@ -170,3 +170,14 @@ def test_report_from_stored_scores_equals_report_from_raw(spark, data_root, scra
     raw = pronunciation.phonetic_report_daily(spark, src, out=f"{scratch}/b")
     assert normalized(stored.collect()) == normalized(raw.collect())
     assert raw.where(F.col("score_min") > F.col("score_mean")).count() == 0
+
+
+def test_log_block_from_stored_days_equals_direct_count(spark, data_root, scratch):
+    from classpulse.plans import parents as parent_jobs
+
+    src = str(data_root / "odd")
+    daily = f"{scratch}/parent_log"
+    parent_jobs.parent_log_backfill(spark, src, "2016-06-01", "2016-12-01", out=daily, chunk_days=60)
+    stored = parent_jobs.log_block(spark, src, "2016-12-01", daily_root=daily)
+    direct = parent_jobs.log_block(spark, src, "2016-12-01")
+    assert normalized(stored.collect()) == normalized(direct.collect())
