@@ -4,8 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import shutil
 
-import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -149,7 +149,7 @@ def test_parent_log_stream_restart_is_exact(spark, data_root, scratch):
 
 def test_oral_score_stream_restart_is_exact(spark, data_root, scratch):
     _, paths = split_feed(data_root, scratch, "oral_results", 3)
-    os.link(str(data_root / "odd" / "question_bank.parquet"), f"{scratch}/question_bank.parquet")
+    shutil.copyfile(str(data_root / "odd" / "question_bank.parquet"), f"{scratch}/question_bank.parquet")
     out = f"{scratch}/out"
     feeds = stage(scratch, "oral_results", paths, 1)
     os.link(f"{scratch}/question_bank.parquet", f"{feeds}/question_bank.parquet")
