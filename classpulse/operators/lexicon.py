@@ -41,23 +41,48 @@ def load_pronouncing_dictionary(lines: DataFrame, col: str = "line") -> DataFram
 
 
 def _split_tokens(phrases: DataFrame, col: str) -> DataFrame:
-    """``text, pos, token``: the phrase without double quotes, split on single spaces."""
+    """``text, pos, token, marked``: the phrase without double quotes, split on single spaces.
+
+    ``token`` keeps a part's ASCII letters; ``marked`` also keeps its
+    apostrophes and hyphens (``we'll``, ``t-shirt``), both lowercased.
+    """
     parts = F.split(F.regexp_replace(F.col(col), '"', ""), " ")
     return phrases.select(
         F.col(col).alias("text"), F.posexplode(parts).alias("pos", "part")
-    ).select("text", "pos", ascii_letters_lower(F.col("part")).alias("token"))
+    ).select(
+        "text", "pos",
+        ascii_letters_lower(F.col("part")).alias("token"),
+        lower_ascii(F.regexp_replace(F.col("part"), r"[^A-Za-z'-]", "")).alias("marked"),
+    )
+
+
+def _with_marks(tokens: DataFrame, entries: DataFrame) -> DataFrame:
+    """Use the marked spelling of a token where the dictionary knows it."""
+    known = entries.select(F.col("word").alias("marked")).distinct().withColumn("_known", F.lit(True))
+    return tokens.join(known, "marked", "left").withColumn(
+        "token", F.when(F.col("_known"), F.col("marked")).otherwise(F.col("token"))
+    ).drop("_known")
 
 
 def lookup_pronunciations(
-    phrases: DataFrame, dictionary: DataFrame, col: str = "text", all_variants: bool = False
+    phrases: DataFrame,
+    dictionary: DataFrame,
+    col: str = "text",
+    all_variants: bool = False,
+    keep_marks: bool = False,
 ) -> DataFrame:
     """Every token of every phrase with its dictionary pronunciations.
 
     ``text, pos, token, variant, phones``; a token without an entry gives one
     row with NULL ``variant`` and ``phones``. Only variant 0 is used unless
-    ``all_variants``.
+    ``all_variants``. Tokens are letters only (``we'll`` reads as ``well``)
+    unless ``keep_marks``, which first tries the spelling with apostrophes and
+    hyphens.
     """
-    tokens = _split_tokens(phrases, col).where(F.col("token") != "")
+    tokens = _split_tokens(phrases, col)
+    if keep_marks:
+        tokens = _with_marks(tokens, dictionary)
+    tokens = tokens.where(F.col("token") != "")
     entries = dictionary if all_variants else dictionary.where(F.col("variant") == 0)
     entries = entries.select(F.col("word").alias("token"), "variant", "phones")
     return tokens.join(entries, "token", "left").select("text", "pos", "token", "variant", "phones")
@@ -72,14 +97,19 @@ def ipa_symbols(phones: Column) -> Column:
     return F.filter(mapped, lambda s: s.isNotNull())
 
 
-def transcribe_ipa(phrases: DataFrame, dictionary: DataFrame, col: str = "text") -> DataFrame:
+def transcribe_ipa(
+    phrases: DataFrame, dictionary: DataFrame, col: str = "text", keep_marks: bool = False
+) -> DataFrame:
     """Each distinct phrase's ordered IPA sequence: ``text, ipa`` (repeats kept).
 
     The token ``a`` is a schwa; any other token uses its variant-0 phones;
     unknown tokens contribute nothing, so a phrase of unknown words has an
-    empty sequence. A NULL phrase gives no row.
+    empty sequence. A NULL phrase gives no row. ``keep_marks`` is as in
+    :func:`lookup_pronunciations`.
     """
     tokens = _split_tokens(phrases.select(col).distinct(), col)
+    if keep_marks:
+        tokens = _with_marks(tokens, dictionary.where(F.col("variant") == 0))
     key = F.when(
         (F.col("token") != "") & (F.col("token") != F.lit(ARTICLE_TOKEN)), F.col("token")
     )
@@ -102,13 +132,15 @@ def phrase_word(text: Column) -> Column:
     return strip_spaces(F.regexp_replace(text, '"', ""))
 
 
-def build_phoneme_lexicon(phrases: DataFrame, dictionary: DataFrame, col: str = "text") -> DataFrame:
+def build_phoneme_lexicon(
+    phrases: DataFrame, dictionary: DataFrame, col: str = "text", keep_marks: bool = False
+) -> DataFrame:
     """``word, phonemes``: each phrase's distinct IPA symbols, sorted by code point.
 
     A phrase whose tokens are all unknown keeps an empty array. Phrases that
     share a key (they differ only in quotes or edge spaces) give one row.
     """
-    ipa = transcribe_ipa(phrases, dictionary, col)
+    ipa = transcribe_ipa(phrases, dictionary, col, keep_marks=keep_marks)
     keyed = ipa.select(
         phrase_word(F.col("text")).alias("word"),
         F.array_sort(F.array_distinct("ipa")).alias("phonemes"),

@@ -17,6 +17,7 @@ from classpulse.constants import (
 )
 from classpulse.functions.json_fields import UTTERANCES, first_prompt_text
 from classpulse.functions.payload import payload_number, payload_text
+from classpulse.operators.prompts import prompt_key
 from classpulse.sources.tables import current_rows, scan_date_window
 
 METRICS = tuple(out for _, out in ORAL_METRIC_KEYS)
@@ -157,14 +158,17 @@ def worst_attempts(scores: DataFrame) -> DataFrame:
     )
 
 
-def phoneme_portfolio(worst: DataFrame, lexicon: DataFrame) -> DataFrame:
+def phoneme_portfolio(worst: DataFrame, lexicon: DataFrame, normalize: bool = False) -> DataFrame:
     """Worst attempts whose prompt is a lexicon word, one row per phoneme ``p`` of that word.
 
-    Matching is exact (case, spaces, punctuation). A word with an empty
-    phoneme set gives no rows.
+    Matching is exact (case, spaces, punctuation), so prompts with capitals
+    or sentence punctuation find no word; ``normalize`` matches on the
+    prompt's cleaned form instead. A word with an empty phoneme set gives no
+    rows.
     """
-    phonemes = lexicon.select(F.col("word").alias("content"), F.explode("phonemes").alias("p"))
-    return worst.join(phonemes, "content", "inner").select("userid", "content", "url", "score", "p")
+    phonemes = lexicon.select(F.col("word").alias("_key"), F.explode("phonemes").alias("p"))
+    key = prompt_key(F.col("content")) if normalize else F.col("content")
+    return worst.join(phonemes, key == F.col("_key"), "inner").select("userid", "content", "url", "score", "p")
 
 
 def weakest_phoneme_examples(portfolio: DataFrame) -> DataFrame:

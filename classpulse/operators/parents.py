@@ -35,14 +35,24 @@ def registered_parents(accounts: DataFrame, as_of) -> DataFrame:
     )
 
 
-def parent_population(activity: DataFrame, as_of, days: int = FEATURE_WINDOW_DAYS) -> DataFrame:
+def parent_population(
+    activity: DataFrame, as_of, days: int = FEATURE_WINDOW_DAYS, strict: bool = False
+) -> DataFrame:
     """Monthly-active parents as the feature table's population: ``u_parent_id``.
 
-    All ``wechat`` rows of any day, plus ``app`` rows after ``as_of - days``
-    with no upper bound. Not deduplicated: a parent repeats once per row.
+    By default, as the feature table has always been built: all ``wechat``
+    rows of any day, plus ``app`` rows after ``as_of - days`` with no upper
+    bound, not deduplicated (a parent repeats once per row). ``strict`` bounds
+    both channels to ``(as_of - days, as_of]`` and returns each parent once.
     """
-    since = as_date(as_of) - dt.timedelta(days=days)
+    end = as_date(as_of)
+    since = end - dt.timedelta(days=days)
     ct = F.col("client_type")
+    if strict:
+        rows = activity.where(
+            ct.isin("wechat", "app") & (F.col("dt") > F.lit(since)) & (F.col("dt") <= F.lit(end))
+        )
+        return rows.select(F.col("user_id").alias("u_parent_id")).distinct()
     cond = (ct == "wechat") | ((ct == "app") & (F.col("dt") > F.lit(since)))
     return activity.where(cond).select(F.col("user_id").alias("u_parent_id"))
 
@@ -109,18 +119,25 @@ def payer_totals(payments: DataFrame, as_of, min_amount: str = MIN_PAY_AMOUNT) -
     return orders.groupBy("user_id").agg(F.sum("amount").cast("decimal(28,2)").alias("pay_amount"))
 
 
-def household_payments(totals: DataFrame, links: DataFrame, accounts: DataFrame) -> DataFrame:
+def household_payments(
+    totals: DataFrame, links: DataFrame, accounts: DataFrame, per_child: bool = False
+) -> DataFrame:
     """Parent spend: linked children's totals plus the parent's own: ``pay_parent_id, pay_amount``.
 
     Branch 1 takes distinct ``(parent, child spend)`` pairs over current
-    links, so two children with equal totals count once and a child's spend
-    goes in full to every linked parent; branch 2 is the current parent
-    account's own spend. The branches are summed side by side.
+    links, so two children with equal totals count once (``per_child``
+    counts every linked child) and a child's spend goes in full to every
+    linked parent; branch 2 is the current parent account's own spend. The
+    branches are summed side by side.
     """
     current_links = current_rows(links).select("parent_id", "student_id").distinct()
-    children = current_links.join(
+    linked = current_links.join(
         totals.withColumnRenamed("user_id", "student_id"), "student_id", "inner"
-    ).select("parent_id", "pay_amount").distinct()
+    )
+    children = (
+        linked.select("parent_id", "pay_amount") if per_child
+        else linked.select("parent_id", "pay_amount").distinct()
+    )
     parents = (
         current_rows(accounts).where(F.col("user_type") == 2).select(F.col("id").alias("user_id"))
     )
@@ -175,12 +192,15 @@ ENGAGEMENT = (
 )
 
 
-def article_features(clicks: DataFrame, tagged: DataFrame, as_of, since=dt.date(2016, 9, 1)) -> DataFrame:
+def article_features(
+    clicks: DataFrame, tagged: DataFrame, as_of, since=dt.date(2016, 9, 1), per_click: bool = False
+) -> DataFrame:
     """Twenty-two reading features per parent over ``since..as_of``.
 
     ``article_sum``, distinct articles per topic, mean duration per topic and
     seven engagement sums. Clicks are left-joined to article tags, so an
-    engagement on an article with k tags counts k times. Distinct articles
+    engagement on an article with k tags counts k times (``per_click``
+    counts it once, summing engagement before the tag join). Distinct articles
     are counted after reducing to one row per parent, article and topic, which
     avoids Spark's row expansion for several distinct counts.
     """
@@ -190,6 +210,14 @@ def article_features(clicks: DataFrame, tagged: DataFrame, as_of, since=dt.date(
     topic_aggs = []
     for prefix, name in ARTICLE_TOPICS:
         topic_aggs.append(F.max(F.when(F.col("tag_name") == name, 1).otherwise(0)).alias(f"is_{prefix}"))
+    if per_click:
+        window = scan_date_window(clicks, "dt", since, as_of)
+        once = window.groupBy("user_id").agg(*[
+            F.sum(sum(F.coalesce(F.col(c), F.lit(0)) for c in cols)).cast("bigint").alias(name)
+            for name, cols in ENGAGEMENT
+        ])
+        base = article_features(clicks, tagged, as_of, since).drop(*[n for n, _ in ENGAGEMENT])
+        return base.join(once, "user_id", "left")
     eng = [
         F.sum(sum(F.coalesce(F.col(c), F.lit(0)) for c in cols)).alias(name) for name, cols in ENGAGEMENT
     ]

@@ -79,3 +79,14 @@ def lexicon_candidates(singletons: DataFrame, col: str = "text") -> DataFrame:
     return singletons.select(t.alias("text")).where(
         (F.length("text") >= 2) & ~F.col("text").contains(".")
     )
+
+
+def prompt_key(text) -> F.Column:
+    """The cleaning rules' rewrites (no drops) applied to one text, for matching raw prompts.
+
+    Lowercases A-Z, deletes ``. , ? ! : … =`` and double quotes, strips edge
+    spaces and collapses runs of spaces, so ``"Red  ring."`` matches the
+    lexicon word ``red ring``.
+    """
+    t = F.regexp_replace(lower_ascii(text), '[.,?!:…="]', "")
+    return F.regexp_replace(strip_spaces(t), " {2,}", " ")

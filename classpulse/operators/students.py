@@ -96,14 +96,24 @@ def game_days(app_log: DataFrame, as_of, app: str = GAME_APP_KEY, days: int = FE
     return rows.groupBy("userid").agg(F.countDistinct("dt").alias("usa_act_day"))
 
 
-def game_wealth(accounts: DataFrame) -> DataFrame:
-    """Distinct current gold and ticket balances per student: ``user_id, gold_num, ticket_num``."""
+def game_wealth(accounts: DataFrame, unique: bool = False) -> DataFrame:
+    """Distinct current gold and ticket balances per student: ``user_id, gold_num, ticket_num``.
+
+    A student with two different current balances has two rows, which
+    multiplies rows of a wide table; ``unique`` keeps one row per student
+    with the largest balances.
+    """
     rows = current_rows(accounts).where(F.col("user_type") == 1)
-    return rows.select(
+    balances = rows.select(
         F.col("id").alias("user_id"),
         json_whole_number(F.col("wealth"), "$.gold").alias("gold_num"),
         json_whole_number(F.col("wealth"), "$.ticket").alias("ticket_num"),
-    ).distinct()
+    )
+    if unique:
+        return balances.groupBy("user_id").agg(
+            F.max("gold_num").alias("gold_num"), F.max("ticket_num").alias("ticket_num")
+        )
+    return balances.distinct()
 
 
 def exam_accuracy(exam_day: DataFrame, as_of, since=EXAM_SINCE) -> DataFrame:

@@ -77,8 +77,8 @@ def registered(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> Dat
     return parents.registered_parents(_t(spark, source_dir, "accounts"), as_of)
 
 
-def population(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    return parents.parent_population(_t(spark, source_dir, "parent_activity"), as_of)
+def population(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF, strict: bool = False) -> DataFrame:
+    return parents.parent_population(_t(spark, source_dir, "parent_activity"), as_of, strict=strict)
 
 
 def payer_totals(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
@@ -96,9 +96,10 @@ def activity_snapshot(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF,
     )
 
 
-def pay_block(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+def pay_block(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF, per_child: bool = False) -> DataFrame:
     return parents.household_payments(
-        payer_totals(spark, source_dir, as_of), _t(spark, source_dir, "family_links"), _t(spark, source_dir, "accounts")
+        payer_totals(spark, source_dir, as_of), _t(spark, source_dir, "family_links"),
+        _t(spark, source_dir, "accounts"), per_child=per_child,
     )
 
 

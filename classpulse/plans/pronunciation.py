@@ -44,9 +44,11 @@ def prompt_texts(spark: SparkSession, source_dir: str) -> DataFrame:
     return questions(spark, source_dir).select("text").distinct()
 
 
-def candidates(spark: SparkSession, source_dir: str) -> DataFrame:
+def candidates(spark: SparkSession, source_dir: str, keep_repeated: bool = False) -> DataFrame:
+    """Lexicon phrases: cleaned prompts that occur once (or, with ``keep_repeated``, every distinct one)."""
     cleaned = prompts.clean_prompts(prompt_texts(spark, source_dir))
-    return prompts.lexicon_candidates(prompts.singleton_phrases(cleaned))
+    kept = cleaned.distinct() if keep_repeated else prompts.singleton_phrases(cleaned)
+    return prompts.lexicon_candidates(kept)
 
 
 def phoneme_lexicon(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -74,13 +76,15 @@ def worst(spark: SparkSession, source_dir: str, as_of) -> DataFrame:
     return oral.worst_attempts(window_scores(spark, source_dir, as_of))
 
 
-def portfolio(spark: SparkSession, source_dir: str, as_of) -> DataFrame:
-    return oral.phoneme_portfolio(worst(spark, source_dir, as_of), phoneme_lexicon(spark, source_dir))
+def portfolio(spark: SparkSession, source_dir: str, as_of, normalize: bool = False) -> DataFrame:
+    return oral.phoneme_portfolio(
+        worst(spark, source_dir, as_of), phoneme_lexicon(spark, source_dir), normalize=normalize
+    )
 
 
-def report(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+def report(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF, normalize: bool = False) -> DataFrame:
     """The phoneme report of day ``as_of`` without writing it."""
-    rows = oral.weakest_phoneme_examples(portfolio(spark, source_dir, as_of))
+    rows = oral.weakest_phoneme_examples(portfolio(spark, source_dir, as_of, normalize))
     return rows.withColumn("dt", F.lit(as_date(as_of)))
 
 
@@ -138,22 +142,26 @@ def phonetic_report_daily(
     as_of=DEFAULT_AS_OF,
     out: str | None = None,
     scores_root: str | None = None,
+    normalize: bool = False,
 ) -> DataFrame:
     """Flagship: per student and phoneme, mean and worst score over ``D-60 < d < D`` and the recordings at the worst.
 
     Scores come from the raw attempts of the window, or from a stored oral
-    score table when ``scores_root`` is given. The result replaces day D of
-    the report table.
+    score table when ``scores_root`` is given. Prompts match lexicon words
+    exactly unless ``normalize``. The result replaces day D of the report
+    table.
     """
     out = out or job_output_dir(spark, "phonetic_report")
     d = as_date(as_of)
     if scores_root:
         window = read_days(spark, scores_root, schemas.ORAL_SCORE, *pronunciation_window(d))
         rows = oral.weakest_phoneme_examples(
-            oral.phoneme_portfolio(oral.worst_attempts(window), phoneme_lexicon(spark, source_dir))
+            oral.phoneme_portfolio(
+                oral.worst_attempts(window), phoneme_lexicon(spark, source_dir), normalize=normalize
+            )
         ).withColumn("dt", F.lit(d))
     else:
-        rows = report(spark, source_dir, d)
+        rows = report(spark, source_dir, d, normalize)
     replace_day(rows, out, d)
     return read_days(spark, out, schemas.PHONETIC_REPORT, d, d)
 

@@ -185,3 +185,35 @@ def test_households_of_the_odd_tables_match_union_find(spark, data_root):
     pairs = [(r.parent_id, r.student_id) for r in links.where("dp = 'ACTIVE'").collect()]
     got = {r.person_id: (r.household_id, r.household_size) for r in households.household_components(links).collect()}
     assert got == union_find(pairs)
+
+
+def test_options_strict_population_per_child_and_unique_wealth(spark):
+    old = days_before(400)
+    rows = [(1, "wechat", old), (1, "wechat", D), (1, "app", D), (2, "app", days_before(10)), (3, "app", D + dt.timedelta(days=1))]
+    df = spark.createDataFrame(rows, "user_id long, client_type string, dt date")
+    assert sorted(r.u_parent_id for r in parents.parent_population(df, D, strict=True).collect()) == [1, 2]
+
+    totals = spark.createDataFrame([(11, Decimal("10.00")), (12, Decimal("10.00")), (10, Decimal("10.00"))],
+                                   "user_id long, pay_amount decimal(28,2)")
+    links = spark.createDataFrame([(10, 11, "ACTIVE"), (10, 12, "ACTIVE")], "parent_id long, student_id long, dp string")
+    accounts = spark.createDataFrame([(10, 2, "ACTIVE")], "id long, user_type int, dp string")
+    (r,) = parents.household_payments(totals, links, accounts, per_child=True).collect()
+    assert r.pay_amount == Decimal("30.00")
+
+    wealth = spark.createDataFrame([(1, 1, '{"gold":5,"ticket":1}', "ACTIVE"), (1, 1, '{"gold":7}', "ACTIVE")],
+                                   "id long, user_type int, wealth string, dp string")
+    assert students.game_wealth(wealth).count() == 2
+    assert [(r.gold_num, r.ticket_num) for r in students.game_wealth(wealth, unique=True).collect()] == [(7, 1)]
+
+
+def test_article_engagement_per_click(spark):
+    news = spark.createDataFrame([("a1", "t1", "[1,2]", "ACTIVE")], "id string, title string, taglist string, dp string")
+    tags = spark.createDataFrame([(1, "数学", "ACTIVE"), (2, "语文", "ACTIVE")], "id long, tag_name string, dp string")
+    cols = ("user_id long, article_id string, duration double, help_num long, no_help_num long, share long, "
+            "transmit_num long, comment_num long, more_click long, unfold_click long, praise_num long, dt date")
+    clicks = spark.createDataFrame([(9, "a1", 30.0, 1, 0, 0, 0, 0, 0, 0, 0, D)], cols)
+    tagged = parents.article_tags(news, tags)
+    (joined,) = parents.article_features(clicks, tagged, D).collect()
+    (once,) = parents.article_features(clicks, tagged, D, per_click=True).collect()
+    assert (joined.article_sum, joined.help_sum) == (1, 2)
+    assert (once.article_sum, once.help_sum, once.math_article_sum) == (1, 1, 1)

@@ -201,3 +201,21 @@ def test_worst_attempt_ties_go_to_smallest_audio_null_last(spark):
     df = spark.createDataFrame(rows, "userid long, text string, pronunciation double, audio string")
     got = sorted((r.userid, r.url, r.score) for r in oral.worst_attempts(df).collect())
     assert got == [(1, "a", 40.0), (2, None, 30.0)]
+
+
+def test_options_keep_marks_and_normalize(spark):
+    lines = spark.createDataFrame([(x,) for x in DICT_LINES + ["WE'LL  W IY1 L", "WELL  W EH1 L"]], "line string")
+    dic = lexicon.load_pronouncing_dictionary(lines)
+    plain = {r.text: r.ipa for r in lexicon.transcribe_ipa(phrases(spark, ["we'll"]), dic).collect()}
+    marked = {r.text: r.ipa for r in lexicon.transcribe_ipa(phrases(spark, ["we'll"]), dic, keep_marks=True).collect()}
+    assert plain["we'll"] == ["w", "ɛ", "l"] and marked["we'll"] == ["w", "i", "l"]
+    looked = lexicon.lookup_pronunciations(phrases(spark, ["we'll red"]), dic, keep_marks=True)
+    assert sorted((r.pos, r.token) for r in looked.collect()) == [(0, "we'll"), (1, "red")]
+
+    worst = spark.createDataFrame([(1, "Red.", "u1", 30.0), (1, "red", "u2", 50.0)],
+                                  "userid long, content string, url string, score double")
+    lex = lexicon.build_phoneme_lexicon(phrases(spark, ["red"]), dic)
+    exact = oral.phoneme_portfolio(worst, lex).select("content").distinct().collect()
+    loose = oral.phoneme_portfolio(worst, lex, normalize=True).select("content").distinct().collect()
+    assert [r.content for r in exact] == ["red"]
+    assert sorted(r.content for r in loose) == ["Red.", "red"]
