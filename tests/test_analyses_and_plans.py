@@ -101,3 +101,26 @@ def test_scans_push_filters_and_prune_columns(spark, src):
     assert "categoryid" not in read_schema and "oraldetails" in read_schema
     clicks = plan_text(parent_jobs.click_block(spark, src))
     assert "GreaterThanOrEqual(dt,2016-06-04)" in clicks and "LessThanOrEqual(dt,2016-12-01)" in clicks
+
+
+@pytest.mark.parametrize(
+    "build",
+    [
+        lambda s, src: pronunciation.report(s, src),
+        lambda s, src: pronunciation.phoneme_lexicon(s, src),
+        lambda s, src: parent_jobs.parent_features(s, src),
+        lambda s, src: student_jobs.student_features(s, src),
+    ],
+)
+def test_results_do_not_depend_on_partitioning(spark, src, build):
+    from tests.conftest import normalized
+
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        spark.conf.set("spark.sql.shuffle.partitions", "1")
+        one = normalized(build(spark, src).collect())
+        spark.conf.set("spark.sql.shuffle.partitions", "13")
+        many = normalized(build(spark, src).collect())
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert one == many
