@@ -16,18 +16,22 @@ def _leads(spark, src):
 
 
 def daily_registrations(spark: SparkSession, source_dir: str, since=FUNNEL_SINCE) -> DataFrame:
+    """Students registered for the live-class product per calendar day."""
     return funnel.daily_registrations(_leads(spark, source_dir), since)
 
 
 def daily_distributions(spark: SparkSession, source_dir: str, since=FUNNEL_SINCE) -> DataFrame:
+    """Students handed over to sales per calendar day."""
     return funnel.daily_distributions(_leads(spark, source_dir), since)
 
 
 def funnel_conversion(spark: SparkSession, source_dir: str, since=FUNNEL_SINCE) -> DataFrame:
+    """Overall counts of students at the hand-over stage, as first counted and keyed by student."""
     return funnel.funnel_conversion(_leads(spark, source_dir), since)
 
 
 def registration_cohort_conversion(spark: SparkSession, source_dir: str, since=FUNNEL_SINCE) -> DataFrame:
+    """Per registration day, students registered and those later handed over."""
     return funnel.registration_cohorts(_leads(spark, source_dir), since)
 
 

@@ -56,6 +56,7 @@ def parent_log_backfill(
 # ---------------------------------------------------------------- blocks
 
 def click_block(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Ten parent-app click counters per parent summed over 181 days."""
     return parents.click_totals(_t(spark, source_dir, "parent_clicks"), as_of)
 
 
@@ -70,18 +71,22 @@ def log_block(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF, daily_r
 
 
 def channel_activity(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Per parent, active rows on WeChat and on the app over 181 days (NULL without rows of a channel)."""
     return parents.channel_activity(_t(spark, source_dir, "parent_activity"), as_of)
 
 
 def registered(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Parents registered by ``as_of``."""
     return parents.registered_parents(_t(spark, source_dir, "accounts"), as_of)
 
 
 def population(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF, strict: bool = False) -> DataFrame:
+    """The population of the parent feature table."""
     return parents.parent_population(_t(spark, source_dir, "parent_activity"), as_of, strict=strict)
 
 
 def payer_totals(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Lifetime spend per paying user up to ``as_of`` from orders above 0.50."""
     return parents.payer_totals(_t(spark, source_dir, "payments"), as_of)
 
 
@@ -97,6 +102,7 @@ def activity_snapshot(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF,
 
 
 def pay_block(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF, per_child: bool = False) -> DataFrame:
+    """Household spend per parent: linked children plus own spend."""
     return parents.household_payments(
         payer_totals(spark, source_dir, as_of), _t(spark, source_dir, "family_links"),
         _t(spark, source_dir, "accounts"), per_child=per_child,
@@ -111,18 +117,22 @@ def _export(spark: SparkSession, block: DataFrame, job: str, out: str | None) ->
 
 
 def parent_click_block(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF, out: str | None = None) -> DataFrame:
+    """The click block exported as TSV and read back."""
     return _export(spark, click_block(spark, source_dir, as_of), "parent_click_block", out)
 
 
 def parent_log_block(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF, out: str | None = None) -> DataFrame:
+    """The 181-day parent log block exported as TSV and read back."""
     return _export(spark, log_block(spark, source_dir, as_of), "parent_log_block", out)
 
 
 def parent_activity_snapshot(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF, out: str | None = None) -> DataFrame:
+    """The previous day's channel activity of registered parents, exported as TSV and read back."""
     return _export(spark, activity_snapshot(spark, source_dir, as_of), "parent_activity_snapshot", out)
 
 
 def parent_pay_block(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF, out: str | None = None) -> DataFrame:
+    """The household spend block exported as TSV and read back."""
     return _export(spark, pay_block(spark, source_dir, as_of), "parent_pay_block", out)
 
 
@@ -180,17 +190,20 @@ def parent_feature_daily(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_
 # ---------------------------------------------------------------- households and analyses
 
 def household_components(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Households: connected components of the current parent-child links."""
     ensure_checkpoint_dir(spark)
     return households.household_components(_t(spark, source_dir, "family_links"))
 
 
 def household_spend(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Lifetime spend per household, each member once."""
     return households.household_spend(
         household_components(spark, source_dir), payer_totals(spark, source_dir, as_of)
     )
 
 
 def approx_daily_active_parents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate distinct active parents per day."""
     return insights.approx_daily_active(_t(spark, source_dir, "parent_activity"))
 
 

@@ -36,6 +36,7 @@ def questions(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def dictionary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The pronouncing dictionary parsed from its raw lines: ``word, variant, phones``."""
     return lexicon.load_pronouncing_dictionary(read_table(spark, source_dir, "pron_dict"))
 
 
@@ -51,8 +52,13 @@ def candidates(spark: SparkSession, source_dir: str, keep_repeated: bool = False
     return prompts.lexicon_candidates(kept)
 
 
-def phoneme_lexicon(spark: SparkSession, source_dir: str) -> DataFrame:
-    return lexicon.build_phoneme_lexicon(candidates(spark, source_dir), dictionary(spark, source_dir))
+def phoneme_lexicon(
+    spark: SparkSession, source_dir: str, keep_repeated: bool = False, keep_marks: bool = False
+) -> DataFrame:
+    """The phrase-to-phoneme lexicon built from the current oral prompts and the dictionary."""
+    return lexicon.build_phoneme_lexicon(
+        candidates(spark, source_dir, keep_repeated), dictionary(spark, source_dir), keep_marks=keep_marks
+    )
 
 
 def scores(spark: SparkSession, source_dir: str, start, end) -> DataFrame:
@@ -69,14 +75,17 @@ def pronunciation_window(as_of) -> tuple[dt.date, dt.date]:
 
 
 def window_scores(spark: SparkSession, source_dir: str, as_of) -> DataFrame:
+    """Oral score rows of the pronunciation window ``D-60 < d < D``."""
     return scores(spark, source_dir, *pronunciation_window(as_of))
 
 
 def worst(spark: SparkSession, source_dir: str, as_of) -> DataFrame:
+    """Each student's worst attempt per prompt over the pronunciation window."""
     return oral.worst_attempts(window_scores(spark, source_dir, as_of))
 
 
 def portfolio(spark: SparkSession, source_dir: str, as_of, normalize: bool = False) -> DataFrame:
+    """Worst attempts matched to lexicon words, one row per phoneme of the word."""
     return oral.phoneme_portfolio(
         worst(spark, source_dir, as_of), phoneme_lexicon(spark, source_dir), normalize=normalize
     )
@@ -89,6 +98,7 @@ def report(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF, normalize:
 
 
 def utterances(spark: SparkSession, source_dir: str, start=DETAIL_START, end=DETAIL_END) -> DataFrame:
+    """Utterances of the oral exercises of ``start..end``."""
     return oral.explode_attempt_details(read_table(spark, source_dir, "result_details"), start, end)
 
 
@@ -212,22 +222,27 @@ def oral_results_quarantine(
 # ---------------------------------------------------------------- reports (no writes)
 
 def clean_prompt_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Current oral prompt texts after the twelve ordered cleaning rules."""
     return prompts.clean_prompts(prompt_texts(spark, source_dir))
 
 
 def non_word_prompt_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Audit of junk prompts: lightly cleaned prompt lines without two adjacent letters."""
     return prompts.non_word_prompts(prompt_texts(spark, source_dir))
 
 
 def singleton_prompt_phrases(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Cleaned prompt phrases that occur exactly once."""
     return prompts.singleton_phrases(clean_prompt_lines(spark, source_dir))
 
 
 def lexicon_candidate_phrases(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Phrases admitted to the lexicon: lowercased singletons of two or more characters without a full stop."""
     return candidates(spark, source_dir)
 
 
 def utterance_rows(spark: SparkSession, source_dir: str, start=DETAIL_START, end=DETAIL_END) -> DataFrame:
+    """One row per spoken utterance of the oral exercises of ``start..end``."""
     return utterances(spark, source_dir, start, end)
 
 
@@ -235,61 +250,74 @@ def low_score_utterances(
     spark: SparkSession, source_dir: str, start=DETAIL_START, end=DETAIL_END,
     threshold: float = LOW_SCORE_THRESHOLD,
 ) -> DataFrame:
+    """Utterances of ``start..end`` scored below ``threshold``."""
     return oral.low_score_attempts(utterances(spark, source_dir, start, end), threshold)
 
 
 def dictionary_entries(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Pronouncing-dictionary entries: headword, variant number and phones."""
     return dictionary(spark, source_dir)
 
 
 def lexicon_lookups(spark: SparkSession, source_dir: str, all_variants: bool = False) -> DataFrame:
+    """Every token of every lexicon phrase with its dictionary pronunciation (NULL when unknown)."""
     return lexicon.lookup_pronunciations(
         candidates(spark, source_dir), dictionary(spark, source_dir), all_variants=all_variants
     )
 
 
 def lexicon_transcriptions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each lexicon phrase's ordered IPA symbols."""
     return lexicon.transcribe_ipa(candidates(spark, source_dir), dictionary(spark, source_dir))
 
 
 def unknown_words(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Lexicon tokens missing from the dictionary, with how many phrases use them."""
     return lexicon.unknown_word_report(lexicon_lookups(spark, source_dir))
 
 
 def prompt_difficulty(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Per prompt over the pronunciation window: attempts, students, mean and minimum pronunciation."""
     return oral.prompt_difficulty(window_scores(spark, source_dir, as_of))
 
 
 def lexicon_match_audit(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Worst-attempt prompts with their students and whether the lexicon knows them."""
     return oral.lexicon_match_audit(worst(spark, source_dir, as_of), phoneme_lexicon(spark, source_dir))
 
 
 def practice_attempt_volume(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per day and practice type: attempts, distinct users and valid attempts."""
     return oral.practice_attempt_volume(read_table(spark, source_dir, "oral_results"))
 
 
 def student_oral_progress(
     spark: SparkSession, source_dir: str, start=dt.date(2016, 6, 1), end=dt.date(2016, 12, 31)
 ) -> DataFrame:
+    """Per student and week: attempts, distinct prompts, mean pronunciation and fluency."""
     return oral.student_oral_progress(scores(spark, source_dir, start, end))
 
 
 def approx_phoneme_score_quantiles(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Per phoneme: row count and approximate median and 90th percentile of worst-attempt scores."""
     return insights.phoneme_score_quantiles(portfolio(spark, source_dir, as_of))
 
 
 def phoneme_difficulty(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Per phoneme of the report: students, mean of mean scores, mean of minimum scores."""
     return insights.phoneme_difficulty(report(spark, source_dir, as_of))
 
 
 def student_weakest_phonemes_topk(
     spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF, k: int = 3
 ) -> DataFrame:
+    """Each student's ``k`` lowest-mean phonemes of the report."""
     return insights.weakest_phonemes_topk(report(spark, source_dir, as_of), k)
 
 
 def student_phoneme_clusters(
     spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF, k: int = 4, seed: int = 7
 ) -> DataFrame:
+    """Pronunciation profiles: k-means clusters of students by per-phoneme mean score."""
     ensure_checkpoint_dir(spark)
     return insights.phoneme_profile_clusters(report(spark, source_dir, as_of), k=k, seed=seed)

@@ -13,30 +13,37 @@ from classpulse.sources.tables import as_date, read_table
 
 
 def student_population(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Students eligible for day ``as_of``: first homework before the day began."""
     return students.student_population(read_table(spark, source_dir, "accounts"), as_of)
 
 
 def student_app_categories(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Per student, day ``as_of``'s rows in each of 14 learning apps and the number of apps used."""
     return students.app_categories(read_table(spark, source_dir, "app_log"), as_of)
 
 
 def student_homework_scores(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Per student and subject, mean homework score and count over 181 days."""
     return students.homework_scores(read_table(spark, source_dir, "homework"), as_of)
 
 
 def student_homework_days(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Per student and subject, distinct finishing days and finished homework over 181 days."""
     return students.homework_days(read_table(spark, source_dir, "homework"), as_of)
 
 
 def student_game_days(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Per student, distinct days with an UsaAdventure log row over 181 days."""
     return students.game_days(read_table(spark, source_dir, "app_log"), as_of)
 
 
 def student_game_wealth(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Current game gold and ticket balances per student."""
     return students.game_wealth(read_table(spark, source_dir, "accounts"))
 
 
 def homework_subject_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Weekly homework volume, students and mean score per subject."""
     return insights.homework_subject_trend(read_table(spark, source_dir, "homework"))
 
 
