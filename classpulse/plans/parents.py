@@ -14,7 +14,7 @@ from classpulse.operators import households, insights, parents
 from classpulse.session import ensure_checkpoint_dir, job_output_dir
 from classpulse.sources import files
 from classpulse.sources.daily_table import read_days, replace_day, replace_days
-from classpulse.sources.tables import as_date, read_table, scan_date_window, trailing_window
+from classpulse.sources.tables import as_date, read_table, scan_date_window
 
 
 def _t(spark, src, name):
@@ -156,9 +156,6 @@ def parent_profile_daily(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_
     return read_days(spark, out, schemas.PARENT_PROFILE, d, d)
 
 
-PARENT_FEATURE_BLOCKS = ("click", "log", "activity", "pay")
-
-
 def parent_features(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF, article_block: DataFrame | None = None) -> DataFrame:
     """The wide parent table: population left-joined to click, log, activity, pay (and article) blocks.
 

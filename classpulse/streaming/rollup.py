@@ -19,7 +19,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from classpulse.sources.daily_table import path_exists
 from classpulse.sources.tables import table_path
 
 
@@ -100,6 +99,3 @@ def run_day_rollup(
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime=processing_time or "1 minute")
     return w.start()
 
-
-def table_ready(spark: SparkSession, root: str) -> bool:
-    return path_exists(spark, root)

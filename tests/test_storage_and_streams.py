@@ -62,7 +62,16 @@ def test_replace_days_restarts_and_clears_emptied_days(spark, scratch):
 
     with pytest.raises(RuntimeError):
         replace_days(spark, failing, root, D1, D3, chunk_days=1, progress_dir=progress)
-    replace_days(spark, build(changed), root, D1, D3, chunk_days=1, progress_dir=progress)
+    assert calls == [D1, D2]
+    resumed = []
+
+    def recording(s, e):
+        resumed.append(s)
+        return build(changed)(s, e)
+
+    replace_days(spark, recording, root, D1, D3, chunk_days=1, progress_dir=progress)
+    # The finished first day is skipped on restart.
+    assert resumed == [D2, D3]
     got = sorted((r.k, r.dt) for r in read_days(spark, root, schema).collect())
     assert got == [(10, D1), (30, D3)]
     # A rerun without progress gives the same table.
