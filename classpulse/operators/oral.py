@@ -158,24 +158,45 @@ def worst_attempts(scores: DataFrame) -> DataFrame:
     )
 
 
-def phoneme_portfolio(worst: DataFrame, lexicon: DataFrame, normalize: bool = False) -> DataFrame:
-    """Worst attempts whose prompt is a lexicon word, one row per phoneme ``p`` of that word.
+def student_portfolio(worst: DataFrame, lexicon: DataFrame, normalize: bool = False) -> DataFrame:
+    """Worst attempts whose prompt is a lexicon word, with the word's phonemes.
 
-    Matching is exact (case, spaces, punctuation), so prompts with capitals
-    or sentence punctuation find no word; ``normalize`` matches on the
-    prompt's cleaned form instead. A word with an empty phoneme set gives no
-    rows.
+    ``userid, content, score, url, phonemes``. Matching is exact (case,
+    spaces, punctuation), so prompts with capitals or sentence punctuation
+    find no word; ``normalize`` matches on the prompt's cleaned form instead.
+    The lexicon is small lookup data, broadcast once its size is known.
     """
-    phonemes = lexicon.select(F.col("word").alias("_key"), F.explode("phonemes").alias("p"))
+    words = lexicon.select(F.col("word").alias("_key"), "phonemes")
     key = prompt_key(F.col("content")) if normalize else F.col("content")
-    return worst.join(phonemes, key == F.col("_key"), "inner").select("userid", "content", "url", "score", "p")
+    return worst.join(words, key == F.col("_key"), "inner").select(
+        "userid", "content", "score", "url", "phonemes"
+    )
+
+
+def explode_phonemes(portfolio: DataFrame) -> DataFrame:
+    """One row per attempt and phoneme ``p``; a word with an empty phoneme set gives no rows."""
+    return portfolio.select("userid", "content", "url", "score", F.explode("phonemes").alias("p"))
+
+
+def phoneme_portfolio(worst: DataFrame, lexicon: DataFrame, normalize: bool = False) -> DataFrame:
+    """Worst attempts matched to lexicon words, one row per phoneme ``p`` of the word."""
+    return explode_phonemes(student_portfolio(worst, lexicon, normalize))
+
+
+def phoneme_score_summary(phoneme_rows: DataFrame) -> DataFrame:
+    """Per student and phoneme: ``userid, p, score_mean, score_min`` over the portfolio rows."""
+    return phoneme_rows.groupBy("userid", "p").agg(
+        F.avg("score").alias("score_mean"), F.min("score").alias("score_min")
+    )
 
 
 def weakest_phoneme_examples(portfolio: DataFrame) -> DataFrame:
     """Per student and phoneme, mean and minimum score and every recording at the minimum.
 
-    The statistics are windowed over ``(userid, p)``; a group holds at most
-    one row per lexicon word, so its size is bounded by the lexicon.
+    The statistics of :func:`phoneme_score_summary` are computed as windows
+    over ``(userid, p)`` so the rows need not be joined back; a group holds
+    at most one row per lexicon word, so its size is bounded by the lexicon.
+    All recordings at the minimum are kept.
     """
     w = Window.partitionBy("userid", "p")
     stats = portfolio.select(

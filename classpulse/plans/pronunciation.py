@@ -153,22 +153,27 @@ def phonetic_report_daily(
     out: str | None = None,
     scores_root: str | None = None,
     normalize: bool = False,
+    lexicon_path: str | None = None,
 ) -> DataFrame:
     """Flagship: per student and phoneme, mean and worst score over ``D-60 < d < D`` and the recordings at the worst.
 
     Scores come from the raw attempts of the window, or from a stored oral
-    score table when ``scores_root`` is given. Prompts match lexicon words
-    exactly unless ``normalize``. The result replaces day D of the report
-    table.
+    score table when ``scores_root`` is given; the lexicon is built from
+    the question bank and dictionary, or read from a lexicon file written by
+    :func:`phoneme_lexicon_build` when ``lexicon_path`` is given. Prompts
+    match lexicon words exactly unless ``normalize``. The result replaces day
+    D of the report table.
     """
     out = out or job_output_dir(spark, "phonetic_report")
     d = as_date(as_of)
-    if scores_root:
-        window = read_days(spark, scores_root, schemas.ORAL_SCORE, *pronunciation_window(d))
+    if scores_root or lexicon_path:
+        window = (
+            read_days(spark, scores_root, schemas.ORAL_SCORE, *pronunciation_window(d)) if scores_root
+            else window_scores(spark, source_dir, d)
+        )
+        lex = files.read_lexicon_json(spark, lexicon_path) if lexicon_path else phoneme_lexicon(spark, source_dir)
         rows = oral.weakest_phoneme_examples(
-            oral.phoneme_portfolio(
-                oral.worst_attempts(window), phoneme_lexicon(spark, source_dir), normalize=normalize
-            )
+            oral.phoneme_portfolio(oral.worst_attempts(window), lex, normalize=normalize)
         ).withColumn("dt", F.lit(d))
     else:
         rows = report(spark, source_dir, d, normalize)

@@ -219,3 +219,13 @@ def test_options_keep_marks_and_normalize(spark):
     loose = oral.phoneme_portfolio(worst, lex, normalize=True).select("content").distinct().collect()
     assert [r.content for r in exact] == ["red"]
     assert sorted(r.content for r in loose) == ["Red.", "red"]
+
+
+def test_summary_matches_report_statistics(spark):
+    rows = [(1, "red", "u1", 40.0, ["d", "r"]), (1, "ring", "u2", 60.0, ["r", "ŋ"]), (2, "gizmo", "u3", 10.0, [])]
+    port = spark.createDataFrame(rows, "userid long, content string, url string, score double, phonemes array<string>")
+    exploded = oral.explode_phonemes(port)
+    summary = {(r.userid, r.p): (r.score_mean, r.score_min) for r in oral.phoneme_score_summary(exploded).collect()}
+    assert summary == {(1, "d"): (40.0, 40.0), (1, "r"): (50.0, 40.0), (1, "ŋ"): (60.0, 60.0)}
+    report = {(r.userid, r.phonetic): (r.score_mean, r.score_min) for r in oral.weakest_phoneme_examples(exploded).collect()}
+    assert report == summary

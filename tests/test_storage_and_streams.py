@@ -175,7 +175,11 @@ def test_report_from_stored_scores_equals_report_from_raw(spark, data_root, scra
     src = str(data_root / "sf0.01")
     scores_root = f"{scratch}/scores"
     pronunciation.oral_score_backfill(spark, src, "2016-10-01", "2016-11-30", out=scores_root, chunk_days=20)
-    stored = pronunciation.phonetic_report_daily(spark, src, out=f"{scratch}/a", scores_root=scores_root)
+    lexicon_path = f"{scratch}/lexicon"
+    pronunciation.phoneme_lexicon_build(spark, src, out=lexicon_path)
+    stored = pronunciation.phonetic_report_daily(
+        spark, src, out=f"{scratch}/a", scores_root=scores_root, lexicon_path=lexicon_path
+    )
     raw = pronunciation.phonetic_report_daily(spark, src, out=f"{scratch}/b")
     assert normalized(stored.collect()) == normalized(raw.collect())
     assert raw.where(F.col("score_min") > F.col("score_mean")).count() == 0
