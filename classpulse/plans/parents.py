@@ -42,7 +42,7 @@ def parent_log_backfill(
     end=dt.date(2016, 12, 31),
     out: str | None = None,
     progress_dir: str | None = None,
-    chunk_days: int = 31,
+    chunk_days: int = 92,
 ) -> DataFrame:
     """Rebuild days ``start..end`` of the parent log table; restartable, idempotent."""
     out = out or job_output_dir(spark, "parent_log")

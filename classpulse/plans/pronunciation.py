@@ -131,9 +131,9 @@ def oral_score_backfill(
     end=dt.date(2016, 12, 31),
     out: str | None = None,
     progress_dir: str | None = None,
-    chunk_days: int = 31,
+    chunk_days: int = 92,
 ) -> DataFrame:
-    """Rebuild days ``start..end`` of the oral score table, a chunk of days per job.
+    """Rebuild days ``start..end`` of the oral score table, a chunk of days (a quarter by default) per job.
 
     Each day is replaced whole, so a rerun or a restart gives the same table;
     with ``progress_dir`` a restart skips finished chunks.

@@ -74,7 +74,7 @@ def replace_days(
     root: str,
     start: dt.date | str,
     end: dt.date | str,
-    chunk_days: int = 31,
+    chunk_days: int = 92,
     progress_dir: str | None = None,
     partition_col: str = "dt",
 ) -> None:
