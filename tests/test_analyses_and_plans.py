@@ -124,3 +124,17 @@ def test_results_do_not_depend_on_partitioning(spark, src, build):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert one == many
+
+
+def test_day_partitioned_feeds_prune_partitions(spark, data_root, scratch):
+    from tests.conftest import normalized
+
+    odd = str(data_root / "odd")
+    feeds = f"{scratch}/feeds"
+    read_table(spark, odd, "oral_results").write.partitionBy("dt").parquet(f"{feeds}/oral_results.parquet")
+    read_table(spark, odd, "question_bank").write.parquet(f"{feeds}/question_bank.parquet")
+    df = pronunciation.window_scores(spark, feeds, "2016-12-01")
+    spark.conf.set("spark.sql.maxMetadataStringLength", "2000")
+    scan = [line for line in plan_text(df).splitlines() if "FileScan parquet" in line and "oral_results" in line]
+    assert "PartitionFilters: [isnotnull(dt" in scan[0] and "(dt" in scan[0].split("PartitionFilters: ")[1].split("]")[0]
+    assert normalized(df.collect()) == normalized(pronunciation.window_scores(spark, odd, "2016-12-01").collect())
