@@ -123,7 +123,12 @@ def read_days(
     end: dt.date | str | None = None,
     partition_col: str = "dt",
 ) -> DataFrame:
-    """Read the table at ``root``; a day range prunes partition folders."""
+    """Read the table at ``root``; a day range prunes partition folders.
+
+    A table that has never been written reads as empty.
+    """
+    if not path_exists(spark, root):
+        return spark.createDataFrame([], schema)
     df = spark.read.schema(schema).option("basePath", root).parquet(root)
     if start is not None:
         df = df.where(F.col(partition_col) >= F.lit(as_date(start)))

@@ -194,3 +194,8 @@ def test_log_block_from_stored_days_equals_direct_count(spark, data_root, scratc
     stored = parent_jobs.log_block(spark, src, "2016-12-01", daily_root=daily)
     direct = parent_jobs.log_block(spark, src, "2016-12-01")
     assert normalized(stored.collect()) == normalized(direct.collect())
+
+
+def test_unwritten_table_reads_as_empty(spark, scratch):
+    df = read_days(spark, f"{scratch}/never", schemas.PARENT_LOG)
+    assert df.count() == 0 and df.schema == schemas.PARENT_LOG
