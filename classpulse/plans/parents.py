@@ -204,6 +204,11 @@ def approx_daily_active_parents(spark: SparkSession, source_dir: str) -> DataFra
     return insights.approx_daily_active(_t(spark, source_dir, "parent_activity"))
 
 
+def rolling_active_parents(spark: SparkSession, source_dir: str, days: int = 30) -> DataFrame:
+    """Approximate distinct active parents over the 30 days ending on each active day."""
+    return insights.rolling_active(_t(spark, source_dir, "parent_activity"), days)
+
+
 def parent_pay_propensity(spark: SparkSession, source_dir: str, as_of=dt.date(2016, 11, 1), horizon_days: int = 30) -> DataFrame:
     """Chance that a registered parent's household pays in the next ``horizon_days`` days.
 

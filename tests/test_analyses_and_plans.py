@@ -138,3 +138,14 @@ def test_day_partitioned_feeds_prune_partitions(spark, data_root, scratch):
     scan = [line for line in plan_text(df).splitlines() if "FileScan parquet" in line and "oral_results" in line]
     assert "PartitionFilters: [isnotnull(dt" in scan[0] and "(dt" in scan[0].split("PartitionFilters: ")[1].split("]")[0]
     assert normalized(df.collect()) == normalized(pronunciation.window_scores(spark, odd, "2016-12-01").collect())
+
+
+def test_rolling_active_parents_within_five_percent(spark, src):
+    approx = {r.dt: r.active_parents for r in parent_jobs.rolling_active_parents(spark, src).collect()}
+    acts = read_table(spark, src, "parent_activity").where(F.col("is_active") == 1).select("user_id", "dt")
+    days = acts.select("dt").distinct().withColumnRenamed("dt", "end")
+    pairs = days.join(acts, (acts.dt <= days.end) & (acts.dt > F.date_sub(days.end, 30)))
+    exact = {r.end: r.n for r in pairs.groupBy("end").agg(F.countDistinct("user_id").alias("n")).collect()}
+    assert set(approx) == set(exact)
+    for d, n in exact.items():
+        assert abs(approx[d] - n) <= 0.05 * n, (d, approx[d], n)
