@@ -82,8 +82,9 @@ def replace_days(
 
     ``build(chunk_start, chunk_end)`` returns the rows of those days, with the
     day in ``partition_col``. Each chunk is one job that overwrites exactly the
-    days it produces (dynamic partition overwrite); days of the chunk that held
-    rows before but produce none now are emptied afterwards. With
+    days it produces (dynamic partition overwrite); days of the chunk that
+    produce no rows are written empty afterwards, so every day of the range
+    exists and none keeps rows from an earlier run. With
     ``progress_dir`` a marker is written after each chunk, and a restarted run
     skips the marked chunks; without it a rerun redoes every chunk, which
     gives the same table.
@@ -109,7 +110,10 @@ def replace_days(
         schema = T.StructType([f for f in chunk.schema.fields if f.name != partition_col])
         empty = spark.createDataFrame([], schema)
         for d, files in before.items():
-            if files is not None and files == _file_names(spark, day_path(root, d, partition_col)):
+            after = _file_names(spark, day_path(root, d, partition_col))
+            if after is None or after == files:
+                # No rows this time: the day is written empty, which also
+                # records that it has been computed.
                 empty.write.mode("overwrite").parquet(day_path(root, d, partition_col))
         if marker:
             _touch(spark, marker)

@@ -199,3 +199,23 @@ def test_log_block_from_stored_days_equals_direct_count(spark, data_root, scratc
 def test_unwritten_table_reads_as_empty(spark, scratch):
     df = read_days(spark, f"{scratch}/never", schemas.PARENT_LOG)
     assert df.count() == 0 and df.schema == schemas.PARENT_LOG
+
+
+def test_daily_flows_match_the_direct_jobs(spark, data_root, scratch):
+    from classpulse.plans import daily
+    from classpulse.plans import parents as parent_jobs
+
+    src = str(data_root / "sf0.01")
+    wh = f"{scratch}/warehouse"
+    written = daily.run_day(spark, src, wh, "2016-12-01")
+    daily.run_day(spark, src, wh, "2016-12-01")
+    assert set(written) >= {"phonetic_report", "parent_feature", "student_feature"}
+    report = daily.read_report(spark, wh, "2016-12-01")
+    direct = pronunciation.phonetic_report_daily(spark, src, "2016-12-01", out=f"{scratch}/direct")
+    assert normalized(report.collect()) == normalized(direct.collect())
+    wide = spark.read.parquet(f"{wh}/parent_feature").drop("dt")
+    assert normalized(wide.collect()) == normalized(parent_jobs.parent_features(spark, src, "2016-12-01").collect())
+    # The next day reuses the stored days and adds one.
+    daily.pronunciation_day(spark, src, wh, "2016-12-02")
+    nxt = daily.read_report(spark, wh, "2016-12-02")
+    assert normalized(nxt.collect()) == normalized(pronunciation.report(spark, src, "2016-12-02").collect())
