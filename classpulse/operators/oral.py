@@ -63,6 +63,25 @@ def is_valid_attempt(
     return F.coalesce(cond, F.lit(False))
 
 
+def valid_oral_attempts(
+    results: DataFrame,
+    start: dt.date | str,
+    end: dt.date | str,
+    practice_ids: Sequence[int] = ORAL_SCORE_PRACTICE_IDS,
+    floor: float = 1.0,
+) -> DataFrame:
+    """Parsed attempts of the days ``start..end`` that count: oral practice, ``Normal`` mode, metrics above ``floor``.
+
+    The day range, practice list and mode are plain column predicates, so
+    they reach the Parquet scan before any payload is parsed.
+    """
+    days = scan_date_window(results, "dt", start, end).where(
+        F.col("practiceid").isin(list(practice_ids))
+        & (F.col("voicescoringmode") == F.lit(NORMAL_SCORING_MODE))
+    )
+    return parse_oral_metrics(days).where(is_valid_attempt(practice_ids, floor))
+
+
 def oral_scores(
     results: DataFrame,
     questions: DataFrame,
@@ -77,12 +96,7 @@ def oral_scores(
     repeated attempts stay repeated. The prompt table is small lookup data,
     so adaptive execution broadcasts it once its real size is known.
     """
-    days = scan_date_window(results, "dt", start, end)
-    parsed = parse_oral_metrics(
-        days.where(F.col("practiceid").isin(list(practice_ids))
-                   & (F.col("voicescoringmode") == F.lit(NORMAL_SCORING_MODE)))
-    )
-    valid = parsed.where(is_valid_attempt(practice_ids))
+    valid = valid_oral_attempts(results, start, end, practice_ids)
     prompts = questions.select(F.col("doc_id").alias("questiondocid"), "text")
     return valid.join(prompts, "questiondocid", "inner").select(*ORAL_SCORE_COLUMNS)
 
