@@ -112,6 +112,22 @@ def quarantine_oral_results(results: DataFrame) -> DataFrame:
     )
 
 
+def payload_quality(results: DataFrame) -> DataFrame:
+    """Per day and scoring mode: attempts and those whose payload cannot yield the four metrics.
+
+    ``dt, voicescoringmode, attempts, unparsable, unparsable_share``; a monitor
+    for the scoring service, over all days in one aggregation.
+    """
+    bad = F.col("oraldetails").isNull()
+    for m in METRICS:
+        bad = bad | F.col(m).isNull()
+    parsed = parse_oral_metrics(results)
+    return parsed.groupBy("dt", "voicescoringmode").agg(
+        F.count(F.lit(1)).alias("attempts"),
+        F.count_if(bad).alias("unparsable"),
+    ).withColumn("unparsable_share", F.col("unparsable") / F.col("attempts"))
+
+
 def explode_attempt_details(
     details: DataFrame,
     start: dt.date | str,

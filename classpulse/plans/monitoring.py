@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from classpulse.operators import insights
+from classpulse.operators import insights, oral
 from classpulse.sources.tables import read_table
 
 
@@ -13,3 +13,8 @@ def late_arrival_report(spark: SparkSession, source_dir: str) -> DataFrame:
     logs = insights.late_arrivals(read_table(spark, source_dir, "app_log"), "app_log", "event_time")
     leads = insights.late_arrivals(read_table(spark, source_dir, "lead_log"), "lead_log", "create_datetime")
     return logs.unionByName(leads)
+
+
+def payload_quality_daily(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per day and scoring mode: oral attempts and the share whose payload cannot be parsed."""
+    return oral.payload_quality(read_table(spark, source_dir, "oral_results"))
