@@ -101,14 +101,18 @@ def oral_scores(
     return valid.join(prompts, "questiondocid", "inner").select(*ORAL_SCORE_COLUMNS)
 
 
-def quarantine_oral_results(results: DataFrame) -> DataFrame:
-    """Every attempt once, parsed, with ``quarantined`` set when the payload cannot yield the four metrics."""
-    parsed = parse_oral_metrics(results)
+def unparsable():
+    """True for a parsed attempt whose payload is missing or lacks one of the four metrics."""
     bad = F.col("oraldetails").isNull()
     for m in METRICS:
         bad = bad | F.col(m).isNull()
-    return parsed.select(
-        "userid", "practiceid", "questiondocid", "oraldetails", *METRICS, bad.alias("quarantined")
+    return bad
+
+
+def quarantine_oral_results(results: DataFrame) -> DataFrame:
+    """Every attempt once, parsed, with ``quarantined`` set when the payload cannot yield the four metrics."""
+    return parse_oral_metrics(results).select(
+        "userid", "practiceid", "questiondocid", "oraldetails", *METRICS, unparsable().alias("quarantined")
     )
 
 
@@ -118,13 +122,9 @@ def payload_quality(results: DataFrame) -> DataFrame:
     ``dt, voicescoringmode, attempts, unparsable, unparsable_share``; a monitor
     for the scoring service, over all days in one aggregation.
     """
-    bad = F.col("oraldetails").isNull()
-    for m in METRICS:
-        bad = bad | F.col(m).isNull()
-    parsed = parse_oral_metrics(results)
-    return parsed.groupBy("dt", "voicescoringmode").agg(
+    return parse_oral_metrics(results).groupBy("dt", "voicescoringmode").agg(
         F.count(F.lit(1)).alias("attempts"),
-        F.count_if(bad).alias("unparsable"),
+        F.count_if(unparsable()).alias("unparsable"),
     ).withColumn("unparsable_share", F.col("unparsable") / F.col("attempts"))
 
 
