@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from classpulse import schemas
-from classpulse.constants import DEFAULT_AS_OF, FEATURE_WINDOW_DAYS
+from classpulse.constants import DEFAULT_AS_OF, FEATURE_WINDOW_DAYS, MIN_PAY_AMOUNT
 from classpulse.operators import households, insights, parents
 from classpulse.session import ensure_checkpoint_dir, job_output_dir
 from classpulse.sources import files
@@ -220,6 +220,7 @@ def parent_pay_propensity(spark: SparkSession, source_dir: str, as_of=dt.date(20
     """
     from pyspark.ml.classification import LogisticRegression
     from pyspark.ml.feature import VectorAssembler
+    from pyspark.ml.functions import vector_to_array
 
     d = as_date(as_of)
     base = registered(spark, source_dir, d)
@@ -239,7 +240,7 @@ def parent_pay_propensity(spark: SparkSession, source_dir: str, as_of=dt.date(20
     )
     future = _t(spark, source_dir, "payments").where(
         (F.col("dt") > F.lit(d)) & (F.col("dt") <= F.lit(d + dt.timedelta(days=horizon_days)))
-        & (F.col("pay_amount") > F.lit("0.50").cast("decimal(18,2)")) & F.col("user_id").isNotNull()
+        & (F.col("pay_amount") > F.lit(MIN_PAY_AMOUNT).cast("decimal(18,2)")) & F.col("user_id").isNotNull()
     ).select("user_id").distinct()
     links = parents.current_links(_t(spark, source_dir, "family_links"))
     via_child = links.join(future.withColumnRenamed("user_id", "student_id"), "student_id", "left_semi").select(
@@ -258,8 +259,6 @@ def parent_pay_propensity(spark: SparkSession, source_dir: str, as_of=dt.date(20
     )
     model = LogisticRegression(featuresCol="features", labelCol="label", maxIter=100, regParam=0.0).fit(vec)
     scored = model.transform(vec)
-    from pyspark.ml.functions import vector_to_array
-
     return scored.select(
         "parent_id",
         F.col("label").cast("int").alias("label"),
