@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import random
 import shutil
 
 import pyarrow.parquet as pq
@@ -105,10 +106,15 @@ def test_phrase_list_keeps_edge_spaces_and_null(spark, scratch):
     assert sorted(map(repr, (r.content for r in back.collect()))) == sorted(map(repr, [" a ", "", None, 'x,"y"', "two\nlines"]))
 
 
-def split_feed(data_root, scratch, name, parts):
-    """Copy a feed into ``parts`` files (ordered by load day) and return their paths."""
+def split_feed(data_root, scratch, name, parts, shuffled=False):
+    """Copy a feed into ``parts`` files (ordered by load day, or shuffled) and return their paths."""
     table = pq.read_table(str(data_root / "odd" / f"{name}.parquet"))
-    table = table.sort_by([("dt", "ascending")])
+    if shuffled:
+        order = list(range(table.num_rows))
+        random.Random(5).shuffle(order)
+        table = table.take(order)
+    else:
+        table = table.sort_by([("dt", "ascending")])
     folder = f"{scratch}/incoming/{name}"
     os.makedirs(folder, exist_ok=True)
     step = (table.num_rows + parts - 1) // parts
@@ -219,3 +225,20 @@ def test_daily_flows_match_the_direct_jobs(spark, data_root, scratch):
     daily.pronunciation_day(spark, src, wh, "2016-12-02")
     nxt = daily.read_report(spark, wh, "2016-12-02")
     assert normalized(nxt.collect()) == normalized(pronunciation.report(spark, src, "2016-12-02").collect())
+
+
+def test_streams_add_late_rows_to_their_own_day(spark, data_root, scratch):
+    # Files hold rows of all days in random order, so every batch brings rows
+    # for days that earlier batches already counted.
+    _, paths = split_feed(data_root, scratch, "app_log", 5, shuffled=True)
+    feeds = stage(scratch, "app_log", paths, 5)
+    got = jobs.parent_log_stream(spark, feeds, out=f"{scratch}/out", max_files=1)
+    logs = read_table(spark, str(data_root / "odd"), "app_log")
+    expected = parents.parent_log_counts(logs).select("userid", "flower", "artical", "walkman", "dt")
+    assert normalized(got.collect()) == normalized(expected.collect())
+
+    _, paths = split_feed(data_root, scratch, "lead_log", 5, shuffled=True)
+    feeds = stage(scratch, "lead_log", paths, 5)
+    regs = jobs.registration_stream(spark, feeds, out=f"{scratch}/regs", max_files=1)
+    expected = funnel.daily_registrations(read_table(spark, str(data_root / "odd"), "lead_log"))
+    assert normalized(regs.collect()) == normalized(expected.select("create_date", "students").collect())
