@@ -149,3 +149,10 @@ def test_rolling_active_parents_within_five_percent(spark, src):
     assert set(approx) == set(exact)
     for d, n in exact.items():
         assert abs(approx[d] - n) <= 0.05 * n, (d, approx[d], n)
+
+
+def test_clusters_of_an_empty_report_are_empty(spark):
+    from classpulse.operators import insights
+
+    empty = spark.createDataFrame([], "userid bigint, phonetic string, score_mean double, score_min double, content string, url string")
+    assert insights.phoneme_profile_clusters(empty).count() == 0
