@@ -257,6 +257,8 @@ def parent_pay_propensity(spark: SparkSession, source_dir: str, as_of=dt.date(20
         .transform(labelled.withColumn("label", F.col("label").cast("double")))
         .checkpoint()
     )
+    if vec.isEmpty():
+        return spark.createDataFrame([], "parent_id bigint, label int, probability double")
     model = LogisticRegression(featuresCol="features", labelCol="label", maxIter=100, regParam=0.0).fit(vec)
     scored = model.transform(vec)
     return scored.select(
