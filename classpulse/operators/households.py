@@ -5,56 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from classpulse.operators.components import connected_components
+from classpulse.session import stored
 from classpulse.sources.tables import current_rows
 
 
 def link_edges(links: DataFrame) -> DataFrame:
-    """Undirected edges ``src, dst`` (both directions) of the current, distinct links."""
-    pairs = current_rows(links).select("parent_id", "student_id").distinct()
-    return pairs.select(F.col("parent_id").alias("src"), F.col("student_id").alias("dst")).unionByName(
-        pairs.select(F.col("student_id").alias("src"), F.col("parent_id").alias("dst"))
-    )
-
-
-def connected_components(edges: DataFrame, max_rounds: int = 100, checkpoint_every: int = 1) -> DataFrame:
-    """Label every node with the smallest node id of its component: ``node, component``.
-
-    Each round joins the edges with the current labels and takes, per node,
-    the minimum of its own label and its neighbours' labels (a combinable
-    ``min``, so hub nodes are reduced map-side). Pointer jumping (a node
-    adopts its label's label) shortens long chains. Rounds repeat until no
-    label changes; the labels are checkpointed to the shared folder every
-    ``checkpoint_every`` rounds so lineage stays short and a lost executor
-    recomputes at most a few rounds.
-    """
-    labels = edges.groupBy(F.col("src").alias("node")).agg(
-        F.least(F.col("src"), F.min("dst")).alias("component")
-    )
-    labels = labels.checkpoint()
-    for i in range(max_rounds):
-        sent = edges.join(labels.withColumnRenamed("node", "src"), "src").select(
-            F.col("dst").alias("node"), "component"
-        )
-        proposed = sent.unionByName(labels).groupBy("node").agg(F.min("component").alias("component"))
-        hop = proposed.alias("a").join(
-            proposed.alias("b"), F.col("a.component") == F.col("b.node"), "left"
-        ).select(
-            F.col("a.node").alias("node"),
-            F.least(F.col("a.component"), F.coalesce(F.col("b.component"), F.col("a.component"))).alias("component"),
-        )
-        if (i + 1) % checkpoint_every == 0:
-            hop = hop.checkpoint()
-        settled = hop.join(labels, ["node", "component"], "left_anti").isEmpty()
-        labels = hop
-        if settled:
-            break
-    return labels
+    """The current parent-child links as edges ``src, dst``."""
+    return current_rows(links).select(F.col("parent_id").alias("src"), F.col("student_id").alias("dst"))
 
 
 def household_components(links: DataFrame) -> DataFrame:
     """One row per linked person: ``person_id, household_id`` (smallest member id), ``household_size``."""
-    labels = connected_components(link_edges(links))
-    sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("household_size"))
+    labels = stored(connected_components(link_edges(links)), "households")
+    sizes = stored(labels.groupBy("component").agg(F.count(F.lit(1)).alias("household_size")), "household_sizes")
     return labels.join(sizes, "component").select(
         F.col("node").alias("person_id"),
         F.col("component").alias("household_id"),

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -36,3 +36,15 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
 def job_output_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` inside the shared folder."""
     return f"{shared_dir(spark)}/classpulse/{job}-{uuid.uuid4().hex[:12]}"
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written as Parquet to a fresh folder of the shared folder and read back.
+
+    Cuts the lineage like a checkpoint, survives lost executors, and leaves no
+    partitioning behind: a later join shuffles both of its sides, so adaptive
+    execution can split a hot key.
+    """
+    path = job_output_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
