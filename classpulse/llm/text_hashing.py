@@ -45,6 +45,16 @@ def words(text: str | None, inside: np.ndarray) -> tuple[np.ndarray, np.ndarray,
     return mix(np.add.reduceat(_BYTE[data[at + first]] * weight, np.cumsum(length) - length)), start, end
 
 
+def stems(text: str | None, start: np.ndarray, end: np.ndarray, size: int) -> np.ndarray:
+    """Hashes of the first ``size`` bytes of the words that ``words`` found in ``text``."""
+    data = np.frombuffer((text or "").encode("utf-8", "replace"), dtype=np.uint8)
+    out = np.full(len(start), size, dtype=np.uint64)
+    for k in range(size):
+        at = np.minimum(start + k, end - 1)
+        out += np.where(start + k < end, _BYTE[data[at]] * _PLACE[k], np.uint64(0))
+    return mix(out)
+
+
 def shingles(text: str | None, size: int) -> np.ndarray:
     """The sorted distinct hashes of all runs of ``size`` white-space separated words.
 
