@@ -11,7 +11,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from classpulse.llm.text_hashing import LETTERS, mix, words
@@ -152,7 +152,45 @@ def _cut(text: str, hit: np.ndarray, start: np.ndarray, end: np.ndarray, longest
     return b"".join([*out, data[at:]]).decode("utf-8", "replace")
 
 
-def decontaminate(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, longest: int = 0, coverage: int = 5) -> DataFrame:
+def _automata(benchmark: DataFrame, window: int) -> list:
+    """Broadcast automata of all items, fetched one by one."""
+    context, out, items, held = benchmark.sparkSession.sparkContext, [], [], 0
+    rows = benchmark.select(F.col("item_id").cast("string").alias("i"), F.col("text").cast("string").alias("t")).dropna()
+    for row in rows.toLocalIterator():
+        items.append((row.i, words(row.t, LETTERS)[0]))
+        held += len(items[-1][1])
+        if held >= AUTOMATON_WORDS:
+            out.append(context.broadcast(SuffixAutomaton(items, window)))
+            items, held = [], 0
+    return [*out, context.broadcast(SuffixAutomaton(items, window))] if items else out
+
+
+def contamination_of(benchmark: DataFrame, window: int = WINDOW, longest: int = 0, coverage: int = 5, clean: bool = True) -> Column:
+    """A column for rows with ``text``: the struct that ``decontaminate`` returns.
+
+    Without ``clean``, ``clean_text`` is NULL.
+    """
+    automata = _automata(benchmark, window)
+
+    @F.pandas_udf("n_words long, n_hit long, items array<string>, contaminated boolean, clean_text string")
+    def judge(texts: pd.Series) -> pd.DataFrame:
+        rows = []
+        for text in texts:
+            h, start, end = words(text, LETTERS)
+            hit, found = np.zeros(len(h), dtype=bool), set()
+            for automaton in automata:
+                more, owners = automaton.value.hits(h)
+                hit |= more
+                found |= owners
+            n = int(hit.sum())
+            cut = None if not clean else _cut(text, hit, start, end, longest) if n else text
+            rows.append((len(h), n, sorted(found), n > 0 and 100 * n >= coverage * len(h), cut))
+        return pd.DataFrame(rows, columns=["n_words", "n_hit", "items", "contaminated", "clean_text"])
+
+    return judge(F.col("text").cast("string"))
+
+
+def decontaminate(docs: DataFrame, benchmark: DataFrame, **limits) -> DataFrame:
     """Find and remove benchmark passages: ``doc_id, n_words, n_hit, items, contaminated, clean_text``.
 
     Words are runs of ASCII letters and digits and of characters beyond ASCII,
@@ -166,36 +204,14 @@ def decontaminate(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, l
     NULL texts have no words and stay NULL; items without words or without an
     id match nothing; an empty benchmark leaves every document clean. Each row
     of ``docs`` gives one row, repeated ids included; other columns are ignored.
-    Items are fetched one by one and dealt to automata of at most
-    ``AUTOMATON_WORDS`` words (or one longer item), each of which goes over all
-    documents once.
+    Items are dealt to automata of at most ``AUTOMATON_WORDS`` words (or one
+    longer item), all of which a task holds; ``limits`` are those of
+    ``contamination_of``.
     """
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    automata, items, held = [], [], 0
-    for row in benchmark.select(F.col("item_id").cast("string").alias("i"), F.col("text").cast("string").alias("t")).dropna().toLocalIterator():
-        items.append((row.i, words(row.t, LETTERS)[0]))
-        held += len(items[-1][1])
-        if held >= AUTOMATON_WORDS:
-            automata.append(texts.sparkSession.sparkContext.broadcast(SuffixAutomaton(items, window)))
-            items, held = [], 0
-    if items or not automata:
-        automata.append(texts.sparkSession.sparkContext.broadcast(SuffixAutomaton(items, window)))
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            rows = []
-            for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                h, start, end = words(text, LETTERS)
-                hit, found = np.zeros(len(h), dtype=bool), set()
-                for automaton in automata:
-                    more, owners = automaton.value.hits(h)
-                    hit |= more
-                    found |= owners
-                n = int(hit.sum())
-                clean = _cut(text, hit, start, end, longest) if n else text
-                rows.append((doc_id, len(h), n, sorted(found), n > 0 and 100 * n >= coverage * len(h), clean))
-            yield pd.DataFrame(rows, columns=["doc_id", "n_words", "n_hit", "items", "contaminated", "clean_text"]).astype({"doc_id": "Int64"})
-
-    return texts.mapInPandas(
-        run, "doc_id long, n_words long, n_hit long, items array<string>, contaminated boolean, clean_text string"
-    )
+    return docs.select("doc_id", contamination_of(benchmark, **limits).alias("c")).select("doc_id", "c.*")
+
+
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """The rows of ``docs`` that aren't contaminated, with all their columns."""
+    judged = docs.select(F.struct("*").alias("doc"), contamination_of(benchmark, clean=False).alias("c"))
+    return judged.where("NOT c.contaminated").select("doc.*")

@@ -7,8 +7,6 @@ labels; which passages matter is learned with everything else, in numpy.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -132,17 +130,26 @@ def train_quality(docs: DataFrame, labels: DataFrame, learn: Column, sample: int
     return fit([t for t, _ in rows], [y for _, y in rows])
 
 
+def quality_of(docs: DataFrame, model: QualityModel) -> Column:
+    """A column for rows with ``text``: its quality from 0 to 1."""
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    @F.pandas_udf("double")
+    def judge(text: pd.Series) -> pd.Series:
+        return pd.Series([shared.value.score(x) for x in text], dtype=float)
+
+    return judge(F.col("text").cast("string"))
+
+
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     """Score whole texts of ``doc_id, text``: ``doc_id, score``, 0 to 1 and higher for better texts.
 
     The score depends on the text alone. NULL, empty and blank texts are one
     passage without words. Each row gives one row; other columns are ignored.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    return docs.select("doc_id", quality_of(docs, model).alias("score"))
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            yield pd.DataFrame({"doc_id": batch["doc_id"].astype("Int64"), "score": [shared.value.score(x) for x in batch["text"]]})
 
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    return texts.mapInPandas(run, "doc_id long, score double")
+def drop_poor(docs: DataFrame, model: QualityModel, least: float = 0.7) -> DataFrame:
+    """The rows of ``docs`` that score at least ``least``, with all their columns."""
+    return docs.select(F.struct("*").alias("doc"), quality_of(docs, model).alias("score")).where(F.col("score") >= least).select("doc.*")

@@ -7,7 +7,6 @@ hash in an embedding table, convolved by filters of several widths, max-pooled o
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -188,6 +187,20 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, learn: Column, sample: in
     return fit(*map(list, columns)) if columns else fit([], [], [])
 
 
+def toxicity_of(docs: DataFrame, model: ToxicityModel) -> Column:
+    """A column for rows with ``text`` and maybe ``lang``: the struct ``score, threshold, toxic``."""
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    @F.pandas_udf("score double, threshold double, toxic boolean")
+    def judge(text: pd.Series, lang: pd.Series) -> pd.DataFrame:
+        cut = np.array([shared.value.thresholds.get(x, 0.5) for x in lang], dtype=float)
+        score = np.array([shared.value.score(x) for x in text], dtype=float)
+        return pd.DataFrame({"score": score, "threshold": cut, "toxic": score >= cut})
+
+    lang = F.col("lang").cast("string") if "lang" in docs.columns else F.lit(None).cast("string")
+    return judge(F.col("text").cast("string"), lang)
+
+
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Score whole texts of ``doc_id, text``: ``doc_id, score, threshold, toxic``.
 
@@ -195,14 +208,9 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     ``threshold`` of the document's ``lang``, 0.5 where none is known. NULL and
     empty texts get the score of a text without known words. Each row gives one row; other columns are ignored.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    return docs.select("doc_id", toxicity_of(docs, model).alias("t")).select("doc_id", "t.*")
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            cut = [shared.value.thresholds.get(x, 0.5) for x in batch["lang"]]
-            scores = [shared.value.score(x) for x in batch["text"]]
-            yield pd.DataFrame({"doc_id": batch["doc_id"].astype("Int64"), "score": scores, "threshold": cut, "toxic": np.array(scores) >= np.array(cut)})
 
-    lang = F.col("lang").cast("string") if "lang" in docs.columns else F.lit(None).cast("string")
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"), lang.alias("lang"))
-    return texts.mapInPandas(run, "doc_id long, score double, threshold double, toxic boolean")
+def drop_toxic(docs: DataFrame, model: ToxicityModel) -> DataFrame:
+    """The rows of ``docs`` that aren't toxic, with all their columns."""
+    return docs.select(F.struct("*").alias("doc"), toxicity_of(docs, model).alias("t")).where("NOT t.toxic").select("doc.*")
