@@ -22,10 +22,28 @@ from classpulse.streaming import jobs as streams
 
 MODULES = (pronunciation, parents, students, funnel, monitoring, streams)
 
+#: Names of results whose job function is named differently.
+RESULTS = {
+    "clean_prompts": "clean_prompt_lines",
+    "non_word_prompts": "non_word_prompt_lines",
+    "singleton_phrases": "singleton_prompt_phrases",
+    "lexicon_candidates": "lexicon_candidate_phrases",
+    "load_pronouncing_dictionary": "dictionary_entries",
+    "lookup_pronunciations": "lexicon_lookups",
+    "transcribe_ipa": "lexicon_transcriptions",
+    "build_phoneme_lexicon": "phoneme_lexicon",
+    "unknown_word_report": "unknown_words",
+    "explode_attempt_details": "utterance_rows",
+    "low_score_attempts": "low_score_utterances",
+    "registered_parents": "registered",
+    "parent_population": "population",
+    "parent_channel_activity": "channel_activity",
+}
+
 
 def find_job(name: str):
     for module in MODULES:
-        fn = getattr(module, name, None)
+        fn = getattr(module, RESULTS.get(name, name), None)
         if callable(fn) and not name.startswith("_"):
             return fn
     raise SystemExit(f"unknown job {name!r}")
@@ -41,8 +59,10 @@ def main(argv: list[str] | None = None) -> None:
     j = sub.add_parser("job", help="run one job function of classpulse.plans or classpulse.streaming")
     j.add_argument("name")
     j.add_argument("--source", required=True)
-    j.add_argument("--as-of")
-    j.add_argument("--out")
+    j.add_argument("--as-of", default=(dt.date.today() - dt.timedelta(days=1)).isoformat())
+    for option in ("--start", "--end", "--since", "--out"):
+        j.add_argument(option)
+    j.add_argument("--k", type=int)
     args = parser.parse_args(argv)
 
     from pyspark.sql import SparkSession
@@ -54,11 +74,8 @@ def main(argv: list[str] | None = None) -> None:
         return
     fn = find_job(args.name)
     params = inspect.signature(fn).parameters
-    kwargs = {}
-    if args.as_of and "as_of" in params:
-        kwargs["as_of"] = dt.date.fromisoformat(args.as_of)
-    if args.out and "out" in params:
-        kwargs["out"] = args.out
+    given = {k: getattr(args, k) for k in ("as_of", "start", "end", "since", "out", "k")}
+    kwargs = {k: v for k, v in given.items() if v is not None and k in params}
     df = fn(spark, args.source, **kwargs)
     df.show(20, truncate=False)
 

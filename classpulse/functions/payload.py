@@ -16,6 +16,8 @@ import re
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from classpulse.functions.json_fields import number
+
 
 def _key_pattern(key: str) -> str:
     return r'(?<![A-Za-z0-9_])' + re.escape(key) + r'(?:=|":)([^,}\]]*)'
@@ -39,4 +41,4 @@ def payload_number(payload: Column | str, key: str) -> Column:
     expression per key suffices.
     """
     c = F.col(payload) if isinstance(payload, str) else payload
-    return _value(c, key).try_cast("double")
+    return number(_value(c, key))

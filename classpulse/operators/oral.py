@@ -15,7 +15,7 @@ from classpulse.constants import (
     ORAL_QUESTION_TYPE_LISTS,
     ORAL_SCORE_PRACTICE_IDS,
 )
-from classpulse.functions.json_fields import UTTERANCES, first_prompt_text
+from classpulse.functions.json_fields import UTTERANCE, first_prompt_text, is_json, number
 from classpulse.functions.payload import payload_number, payload_text
 from classpulse.operators.prompts import prompt_key
 from classpulse.sources.tables import current_rows, scan_date_window
@@ -143,11 +143,14 @@ def explode_attempt_details(
     rows = scan_date_window(details, "dt", start, end).where(
         F.col("practiceid").isin(list(practice_ids))
     )
-    parsed = rows.select("userid", F.explode(F.from_json("detail", UTTERANCES)).alias("u"))
+    array = F.when(is_json(F.col("detail")) & F.json_array_length("detail").isNotNull(), F.col("detail"))
+    # Entry by entry, so that one that isn't an object costs no other.
+    entries = rows.select("userid", F.explode(F.from_json(array, "array<string>")).alias("entry")).where(F.col("entry").startswith("{"))
+    parsed = entries.select("userid", F.from_json("entry", UTTERANCE).alias("u"))
     return parsed.select(
         "userid",
         F.col("u.content").alias("content"),
-        F.col("u.score").try_cast("double").alias("score"),
+        number(F.col("u.score")).alias("score"),
         F.col("u.voiceUrl").alias("url"),
     )
 

@@ -24,7 +24,7 @@ from classpulse.operators import parents as parent_ops
 from classpulse.plans import parents as parent_jobs
 from classpulse.plans import pronunciation as pron_jobs
 from classpulse.plans import students as student_jobs
-from classpulse.sources.daily_table import path_exists, read_days, replace_day
+from classpulse.sources.daily_table import is_complete, path_exists, read_days, replace_day
 from classpulse.sources.tables import as_date
 
 
@@ -41,7 +41,7 @@ def pronunciation_day(spark: SparkSession, source_dir: str, warehouse: str, as_o
     start, end = pron_jobs.pronunciation_window(d)
     missing = [
         day for day in (start + dt.timedelta(days=i) for i in range((end - start).days + 1))
-        if not path_exists(spark, f"{w}/oral_score/dt={day.isoformat()}")
+        if not is_complete(spark, f"{w}/oral_score/dt={day.isoformat()}")
     ]
     if missing:
         pron_jobs.oral_score_backfill(
@@ -49,7 +49,11 @@ def pronunciation_day(spark: SparkSession, source_dir: str, warehouse: str, as_o
             chunk_days=(max(missing) - min(missing)).days + 1,
         )
     pron_jobs.oral_score_daily(spark, source_dir, end, out=f"{w}/oral_score")
-    lexicon_path = f"{w}/lexicon/{d.isoformat()}"
+    lexicon_path, attempt = f"{w}/lexicon/{d.isoformat()}", 1
+    while path_exists(spark, lexicon_path) and not is_complete(spark, lexicon_path):
+        # An interrupted run left this folder; exports never replace one.
+        attempt += 1
+        lexicon_path = f"{w}/lexicon/{d.isoformat()}-{attempt}"
     if not path_exists(spark, lexicon_path):
         pron_jobs.phoneme_lexicon_build(spark, source_dir, out=lexicon_path)
     pron_jobs.phonetic_report_daily(
@@ -74,7 +78,7 @@ def parent_day(spark: SparkSession, source_dir: str, warehouse: str, as_of=DEFAU
     start = d - dt.timedelta(days=FEATURE_WINDOW_DAYS)
     missing = [
         day for day in (start + dt.timedelta(days=i) for i in range(FEATURE_WINDOW_DAYS))
-        if not path_exists(spark, f"{log_root}/dt={day.isoformat()}")
+        if not is_complete(spark, f"{log_root}/dt={day.isoformat()}")
     ]
     if missing:
         parent_jobs.parent_log_backfill(

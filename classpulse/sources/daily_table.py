@@ -42,6 +42,11 @@ def _touch(spark: SparkSession, path: str) -> None:
     fs.create(p, True).close()
 
 
+def is_complete(spark: SparkSession, path: str) -> bool:
+    """Whether a write to ``path`` was completed; an interrupted one leaves no ``_SUCCESS`` file."""
+    return path_exists(spark, f"{path.rstrip('/')}/_SUCCESS")
+
+
 def day_path(root: str, day: dt.date, partition_col: str = "dt") -> str:
     return f"{root.rstrip('/')}/{partition_col}={day.isoformat()}"
 
@@ -111,10 +116,11 @@ def replace_days(
         empty = spark.createDataFrame([], schema)
         for d, files in before.items():
             after = _file_names(spark, day_path(root, d, partition_col))
-            if after is None or after == files:
-                # No rows this time: the day is written empty, which also
-                # records that it has been computed.
+            if after == files and files is not None and files != {"_SUCCESS"}:
+                # No rows this time, but some from an earlier run: the day is written empty.
                 empty.write.mode("overwrite").parquet(day_path(root, d, partition_col))
+            else:
+                _touch(spark, f"{day_path(root, d, partition_col)}/_SUCCESS")
         if marker:
             _touch(spark, marker)
 

@@ -18,8 +18,8 @@ def test_cli_runs_the_daily_flows(spark, data_root, scratch, capsys):
 
 def test_cli_writes_a_job_to_the_given_folder(spark, data_root, scratch, capsys):
     out = f"{scratch}/log"
-    main(["job", "parent_log_daily", "--source", str(data_root / "sf0.001"), "--as-of", "2016-11-30", "--out", out])
-    assert spark.read.parquet(out).count() >= 0
+    main(["job", "parent_log_daily", "--source", str(data_root / "sf0.001"), "--as-of", "2016-11-28", "--out", out])
+    assert spark.read.parquet(out).count() > 0
     assert "userid" in capsys.readouterr().out
 
 
