@@ -23,8 +23,8 @@ def _pieces(path: str, capacity: int, end_id: int):
         encode = encoder(path).encode
         for batch in batches:
             rows = []
-            for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                ids = encode(text) + last
+            for doc_id, ids in zip(batch["doc_id"], encode(batch["text"])):
+                ids += last
                 for piece, at in enumerate(range(0, len(ids), 4 * capacity)):
                     cut = ids[at : at + 4 * capacity]
                     n = len(cut) // 4

@@ -35,14 +35,18 @@ def words(text: str | None, inside: np.ndarray) -> tuple[np.ndarray, np.ndarray,
     start, end = edge[::2], edge[1::2]
     if not len(start):
         return np.zeros(0, dtype=np.uint64), start, end
+    return spans(data, start, end), start, end
+
+
+def spans(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """The hash of each stretch ``start..end`` of bytes; stretches are in order, apart and not empty."""
     length = end - start
-    first = np.repeat(start - np.concatenate(([0], np.cumsum(length)[:-1])), length)
-    at = np.arange(len(first))
-    place = at - np.repeat(np.cumsum(length) - length, length)
+    begin = np.cumsum(length) - length
+    place = np.arange(length.sum()) - np.repeat(begin, length)
     weight = _PLACE[place & 4095]
     if length.max() > 4096:
         weight = weight * (2 * (place >> 12) + 1).astype(np.uint64)
-    return mix(np.add.reduceat(_BYTE[data[at + first]] * weight, np.cumsum(length) - length)), start, end
+    return mix(np.add.reduceat(_BYTE[data[place + np.repeat(start, length)]] * weight, begin))
 
 
 def stems(text: str | None, start: np.ndarray, end: np.ndarray, size: int) -> np.ndarray:

@@ -42,7 +42,7 @@ def train_dictionary(docs: DataFrame, tokenizer: str, end_id: int, sample: int)
     """A zstandard dictionary from the id arrays of ``sample`` documents; empty if they are too few to train on."""
     rows = docs.orderBy(F.xxhash64("doc_id")).limit(sample).toLocalIterator()
     encode = encoder(tokenizer).encode
-    samples = [_packed(encode(r.text) + struct.pack("<I", end_id))[0][:DICTIONARY_BYTES] for r in rows]
+    samples = [_packed(ids + struct.pack("<I", end_id))[0][:DICTIONARY_BYTES] for ids in encode(r.text for r in rows)]
     try:
         return zstandard.train_dictionary(min(DICTIONARY_BYTES, max(256, sum(map(len, samples)) // 10)), samples).as_bytes()
     except zstandard.ZstdError:
@@ -63,8 +63,8 @@ def _writer(folder: str, tokenizer: str, end_id: int, dictionary: bytes):
                 header = json.dumps({"dictionary": hashlib.sha256(dictionary).hexdigest(), "bytes": len(dictionary)}).encode()
                 head = MAGIC + struct.pack("<I", len(header)) + header + dictionary
                 at = out.write(head)
-            for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                ids = encode(text) + last
+            for doc_id, ids in zip(batch["doc_id"], encode(batch["text"])):
+                ids += last
                 data, width = _packed(ids)
                 frame = press.compress(data)
                 named = not pd.isna(doc_id)

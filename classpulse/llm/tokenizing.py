@@ -3,15 +3,24 @@
 from __future__ import annotations
 
 import os
-import re
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
 
+from classpulse.llm.text_hashing import NOT_SPACE, spans
+
 #: Words kept before the memory of known words starts afresh.
-REMEMBERED = 400_000
-#: Separators that only Python takes for white space.
-_ODD = re.compile("[\x1c-\x1f]")
+REMEMBERED = 600_000
+#: Bytes that are looked at together.
+CHUNK = 1 << 20
+#: New words that are encoded as one text.
+TOGETHER = 500
+
+_LETTER = np.zeros(256, dtype=bool)
+_LETTER[65:91] = _LETTER[97:123] = True
+_MARK = np.zeros(256, dtype=bool)
+_MARK[[44, 46]] = True
 
 
 def tokenizer_file(path: str | None = None) -> str:
@@ -20,41 +29,93 @@ def tokenizer_file(path: str | None = None) -> str:
 
 
 class WordEncoder:
-    """Encodes texts with a tokenizer whose tokens never cross white space."""
+    """Encodes texts with a lower-casing tokenizer whose tokens cross neither white space nor the end of a run of letters.
+
+    Words are found and hashed for many texts at once; only words that are new
+    to the worker go through the tokenizer.
+    """
 
     def __init__(self, path: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.known: dict[str, bytes] = {}
+        self.known: dict[int, bytes] = {}
+        vocabulary = self.tokenizer.get_vocab()
+        self.last = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
+        self.last[[i for t, i in vocabulary.items() if t.endswith("</w>")]] = True
 
-    def _encode(self, texts: list[str]) -> list[bytes]:
+    def _plain(self, texts: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(x.ids, dtype="<u4").tobytes() for x in found]
 
-    def encode(self, text: str | None) -> bytes:
-        """The ids of ``text`` as little-endian unsigned 32-bit integers; none for NULL."""
-        if not text:
-            return b""
-        if _ODD.search(text):
-            return self._encode([text])[0]
-        words = text.split()
-        known = self.known
-        new = {w for w in words if w not in known}
+    def _new(self, words: list[str]) -> list[bytes]:
+        """Ids of words without white space. Words of letters are encoded together and parted at their last tokens."""
+        out: dict[str, bytes] = {}
+        letters = [w for w in words if w.isalpha()]
+        for at in range(0, len(letters), TOGETHER):
+            part = letters[at : at + TOGETHER]
+            ids = np.array(self.tokenizer.encode(" ".join(part), add_special_tokens=False).ids, dtype="<u4")
+            ends = np.flatnonzero(self.last[ids]) + 1
+            if len(ends) == len(part):
+                data = ids.tobytes()
+                out.update(zip(part, (data[4 * a : 4 * b] for a, b in zip([0, *ends[:-1].tolist()], ends.tolist()))))
+        rest = [w for w in words if w not in out]
+        out.update(zip(rest, self._plain(rest)))
+        return [out[w] for w in words]
+
+    def encode(self, texts: Iterable[str | None]) -> Iterator[bytes]:
+        """The ids of each text as little-endian unsigned 32-bit integers; none for NULL."""
+        held, size = [], 0
+        for text in texts:
+            # Special tokens keep their case, so texts that may have one are encoded whole.
+            data = None if "<|" in (text or "") else (text or "").encode("utf-8", "replace")
+            if data is None or len(data) > 8 * CHUNK or size + len(data) > CHUNK:
+                yield from self._chunk(held)
+                held, size = [], 0
+            if data is None or len(data) > 8 * CHUNK:
+                yield self._plain([text])[0]
+            else:
+                held.append(data)
+                size += len(data) + 1
+        yield from self._chunk(held)
+
+    def _chunk(self, texts: list[bytes]) -> Iterator[bytes]:
+        raw = b"\n".join(texts)
+        data = np.frombuffer(raw, dtype=np.uint8)
+        inside = NOT_SPACE[data]
+        before = np.concatenate(([False], inside[:-1])) if len(data) else inside
+        after = np.concatenate((inside[1:], [False])) if len(data) else inside
+        # A comma or full stop that ends a word is a word of its own behind a letter.
+        mark = np.zeros(len(data), dtype=bool)
+        mark[1:] = _MARK[data[1:]] & _LETTER[data[:-1]] & ~after[1:]
+        start = np.flatnonzero(inside & (~before | mark))
+        if not len(start):
+            yield from (b"" for _ in texts)
+            return
+        ends = inside & ~after
+        ends[:-1] |= mark[1:]
+        end = np.flatnonzero(ends) + 1
+        hashes, first, word = np.unique(spans(data, start, end), return_index=True, return_inverse=True)
+        keys = hashes.tolist()
+        if len(self.known) > REMEMBERED:
+            self.known.clear()
+        new = [i for i, h in enumerate(keys) if h not in self.known]
         if new:
-            if len(known) > REMEMBERED:
-                known.clear()
-                new = set(words)
-            # A word of letters and the mark behind it are separate tokens.
-            marked = [w for w in new if w[-1] in ".," and w[:-1].isalpha()]
-            new.difference_update(marked)
-            new.update(w[:-1] for w in marked if w[:-1] not in known)
-            new.update(m for m in ".," if m not in known)
-            new = list(new)
-            known.update(zip(new, self._encode(new)))
-            known.update((w, known[w[:-1]] + known[w[-1]]) for w in marked)
-        return b"".join(map(known.__getitem__, words))
+            at = zip(start[first[new]].tolist(), end[first[new]].tolist())
+            self.known.update(zip((keys[i] for i in new), self._new([raw[a:b].decode("utf-8").lower() if raw[a:b].isascii() else raw[a:b].decode("utf-8") for a, b in at])))
+        ids = [self.known[h] for h in keys]
+        sizes = np.array([len(x) for x in ids]) // 4
+        offsets = np.cumsum(sizes) - sizes
+        n = sizes[word]
+        total = np.cumsum(n)
+        flat = np.frombuffer(b"".join(ids), dtype="<u4")[np.arange(total[-1]) + np.repeat(offsets[word] - (total - n), n)]
+        bounds = np.cumsum([len(t) + 1 for t in texts])
+        cuts = np.concatenate(([0], total))[np.searchsorted(start, bounds)]
+        at = 0
+        for cut in cuts.tolist():
+            yield flat[at:cut].tobytes()
+            at = cut
 
 
 @lru_cache(maxsize=1)
