@@ -157,6 +157,19 @@ def candidate_pairs(classes: DataFrame, percent: int) -> DataFrame:
     return ordered.mapInArrow(_candidates(percent), "a long, b long").distinct()
 
 
+def probably_wanted(texts: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``texts`` without most of the rows whose ``doc_id`` isn't in ``wanted``, and without a shuffle.
+
+    Hashed ids are looked up in at most 4,096 broadcast bitmaps of 4 KB, 16 MB in
+    all for any number of ids. More ids only let more other rows pass.
+    """
+    bucket, bit = F.expr("xxhash64(doc_id) & 4095"), F.expr("(xxhash64(doc_id) >> 12) & 32767")
+    maps = wanted.groupBy(bucket.alias("bucket")).agg(F.bitmap_construct_agg(bit).alias("bits"))
+    byte = F.conv(F.hex(F.substring("bits", (bit / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    marked = texts.withColumn("bucket", bucket).join(F.broadcast(maps), "bucket")
+    return marked.where(byte.bitwiseAND(F.expr("shiftleft(1, cast((xxhash64(doc_id) >> 12) & 7 AS int))")) != 0).select(*texts.columns)
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """Group near-duplicate documents of ``doc_id, text``: ``doc_id, n_shingles, component_id, kept``.
 
@@ -187,7 +200,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     )
     pairs = stored(candidate_pairs(classes, percent), "pairs")
     wanted = pairs.select(F.col("a").alias("doc_id")).unionByName(pairs.select(F.col("b").alias("doc_id"))).distinct()
-    sets = stored(texts.join(wanted, "doc_id", "left_semi").mapInPandas(_sets(shingle_words), "doc long, items array<long>"), "sets")
+    sets = stored(probably_wanted(texts, wanted).join(wanted, "doc_id", "left_semi").mapInPandas(_sets(shingle_words), "doc long, items array<long>"), "sets")
     both = (
         pairs.join(sets.select(F.col("doc").alias("a"), F.col("items").alias("left")), "a")
         .join(sets.select(F.col("doc").alias("b"), F.col("items").alias("right")), "b")
