@@ -200,7 +200,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     )
     pairs = stored(candidate_pairs(classes, percent), "pairs")
     wanted = pairs.select(F.col("a").alias("doc_id")).unionByName(pairs.select(F.col("b").alias("doc_id"))).distinct()
-    sets = stored(probably_wanted(texts, wanted).join(wanted, "doc_id", "left_semi").mapInPandas(_sets(shingle_words), "doc long, items array<long>"), "sets")
+    # An inner join: Spark would move a semi join below the bitmaps and shuffle all texts.
+    sets = stored(probably_wanted(texts, wanted).join(wanted, "doc_id").mapInPandas(_sets(shingle_words), "doc long, items array<long>"), "sets")
     both = (
         pairs.join(sets.select(F.col("doc").alias("a"), F.col("items").alias("left")), "a")
         .join(sets.select(F.col("doc").alias("b"), F.col("items").alias("right")), "b")
