@@ -169,7 +169,8 @@ def parent_profile(parents: DataFrame, activity: DataFrame, brands: DataFrame |
 def article_tags(news: DataFrame, tags: DataFrame) -> DataFrame:
     """Each current article's tags with current tag names: ``id, title, tag_id, tag_name``.
 
-    The tag list is JSON; ids may be wrapped as ``{"$numberLong": "n"}``.
+    The tag list is JSON; ids may be wrapped as ``{"$numberLong": "n"}``. A
+    tag without a current name has a NULL ``tag_name``.
     """
     ids = F.from_json(F.col("taglist"), "array<string>")
     exploded = current_rows(news).select("id", "title", F.explode(ids).alias("raw"))
@@ -177,7 +178,7 @@ def article_tags(news: DataFrame, tags: DataFrame) -> DataFrame:
         F.get_json_object("raw", "$['$numberLong']").try_cast("bigint"), F.col("raw").try_cast("bigint")
     )
     pairs = exploded.select("id", "title", tag_id.alias("tag_id")).distinct()
-    names = current_rows(tags).select(F.col("id").alias("tag_id"), "tag_name")
+    names = current_rows(tags).select(F.col("id").alias("tag_id"), "tag_name").distinct()
     return pairs.join(names, "tag_id", "left").select("id", "title", "tag_id", "tag_name")
 
 
@@ -238,16 +239,24 @@ def article_features(
     return out
 
 
+#: Repeated population rows that are restored from one array.
+PIECE = 10_000
+
+
 def assemble_wide(population: DataFrame, key: str, blocks: Sequence[tuple[DataFrame, str]]) -> DataFrame:
     """Left-join feature blocks to a population on one key, dropping each block's own key.
 
     An entity missing from a block gets NULLs; present entities keep the
-    block's zeros. The population's rows are never deduplicated here.
+    block's zeros. ``population`` has the key alone. Its repeated rows are
+    counted before the joins and restored after them, so an entity with very
+    many rows is one row in every join.
     """
-    wide = population
+    wide = population.groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
     for block, block_key in blocks:
         wide = wide.join(block, wide[key] == block[block_key], "left").drop(block[block_key])
-    return wide
+    pieces = wide.withColumn("_piece", F.explode(F.expr(f"sequence(0, (_rows - 1) div {PIECE})")))
+    size = F.least(F.lit(PIECE), F.col("_rows") - F.col("_piece") * PIECE)
+    return pieces.withColumn("_row", F.explode(F.sequence(F.lit(1).cast("bigint"), size))).drop("_rows", "_piece", "_row")
 
 
 def current_links(links: DataFrame) -> DataFrame:

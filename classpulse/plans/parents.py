@@ -53,8 +53,35 @@ def parent_log_backfill(
     return read_days(spark, out, schemas.PARENT_LOG, start, end)
 
 
+# ---------------------------------------------------------------- the app's catalogue
+
+def _catalog(spark: SparkSession, source_dir: str, kind: str) -> DataFrame:
+    return _t(spark, source_dir, "app_catalog").where(F.col("kind") == kind)
+
+
+def parent_device_brand(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Distinct phone brands per parent on day ``as_of``; an unknown model gives a NULL brand."""
+    brands = _catalog(spark, source_dir, "phone").select(F.col("id").alias("model"), F.col("name").alias("brand"))
+    return parents.parent_device_brand(_t(spark, source_dir, "parent_devices"), brands, as_of)
+
+
+def article_tags(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each current article's tags with their current names."""
+    news = _catalog(spark, source_dir, "article").select("id", F.col("name").alias("title"), "taglist", "dp")
+    tags = _catalog(spark, source_dir, "tag").select(
+        F.col("id").try_cast("bigint").alias("id"), F.col("name").alias("tag_name"), "dp"
+    )
+    return parents.article_tags(news, tags)
+
+
 # ---------------------------------------------------------------- blocks
 
+def article_block(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Twenty-two article-reading features per parent since 2016-09-01."""
+    block = parents.article_features(_t(spark, source_dir, "article_clicks"), article_tags(spark, source_dir), as_of)
+    return block.withColumnRenamed("user_id", "article_parent_id")
+
+
 def click_block(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Ten parent-app click counters per parent summed over 181 days."""
     return parents.click_totals(_t(spark, source_dir, "parent_clicks"), as_of)
@@ -136,6 +163,11 @@ def parent_pay_block(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF,
     return _export(spark, pay_block(spark, source_dir, as_of), "parent_pay_block", out)
 
 
+def parent_article_block(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF, out: str | None = None) -> DataFrame:
+    """The article-reading block exported as TSV and read back."""
+    return _export(spark, article_block(spark, source_dir, as_of), "parent_article_block", out)
+
+
 def feature_block_tsv_roundtrip(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF, out: str | None = None) -> DataFrame:
     """The channel-activity block written as TSV and read back with its schema."""
     return _export(spark, channel_activity(spark, source_dir, as_of), "channel_activity_block", out)
@@ -144,33 +176,30 @@ def feature_block_tsv_roundtrip(spark: SparkSession, source_dir: str, as_of=DEFA
 # ---------------------------------------------------------------- daily tables
 
 def parent_profile_daily(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF, out: str | None = None) -> DataFrame:
-    """Write day ``as_of``'s parent profile: registered parents, channel activity and phone brand.
-
-    No device feed is part of the standard inputs, so ``brand`` is NULL
-    unless a caller joins devices with :func:`classpulse.operators.parents.parent_device_brand`.
-    """
+    """Write day ``as_of``'s parent profile: registered parents, channel activity and phone brand."""
     out = out or job_output_dir(spark, "parent_profile")
     d = as_date(as_of)
-    prof = parents.parent_profile(registered(spark, source_dir, d), channel_activity(spark, source_dir, d))
+    prof = parents.parent_profile(
+        registered(spark, source_dir, d), channel_activity(spark, source_dir, d), parent_device_brand(spark, source_dir, d)
+    )
     replace_day(prof.withColumn("dt", F.lit(d)), out, d)
     return read_days(spark, out, schemas.PARENT_PROFILE, d, d)
 
 
-def parent_features(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF, article_block: DataFrame | None = None) -> DataFrame:
-    """The wide parent table: population left-joined to click, log, activity, pay (and article) blocks.
+def parent_features(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """The wide parent table: population left-joined to click, log, activity, pay and article blocks.
 
     Block keys are dropped, so the columns are ``u_parent_id``, ten click
-    sums, three log sums, two activity counts, ``pay_amount`` and, when an
-    article block is given, its 22 reading features.
+    sums, three log sums, two activity counts, ``pay_amount`` and 22 reading
+    features.
     """
     blocks = [
         (click_block(spark, source_dir, as_of), "click_parent_id"),
         (log_block(spark, source_dir, as_of), "log_parent_id"),
         (activity_snapshot(spark, source_dir, as_of), "other_parent_id"),
         (pay_block(spark, source_dir, as_of), "pay_parent_id"),
+        (article_block(spark, source_dir, as_of), "article_parent_id"),
     ]
-    if article_block is not None:
-        blocks.append((article_block.withColumnRenamed("user_id", "article_parent_id"), "article_parent_id"))
     return parents.assemble_wide(population(spark, source_dir, as_of), "u_parent_id", blocks)
 
 

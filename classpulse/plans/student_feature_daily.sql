@@ -1,4 +1,4 @@
--- The wide student table of 2016-12-01: eligible students left-joined to app, homework, game-day and balance blocks.
+-- The wide student table of 2016-12-01: eligible students left-joined to app, homework, practice and game blocks.
 WITH pop AS (
 SELECT DISTINCT id AS student_id FROM accounts
 WHERE dp = 'ACTIVE' AND user_type = 1 AND first_hw_time <= TIMESTAMP '2016-12-01 00:00:00'
@@ -50,6 +50,29 @@ SELECT studentid AS student_id,
 FROM done
 WHERE day BETWEEN CAST(DATE '2016-12-01' - INTERVAL 180 DAY AS DATE) AND DATE '2016-12-01'
 GROUP BY studentid
+), exam AS (
+SELECT user_id, count(*) AS afenti_exam_act_day,
+       CAST(sum(result_num) AS BIGINT) AS afenti_exam_hw_num,
+       CAST(sum(right_num) AS BIGINT) AS afenti_exam_right_num,
+       CAST(sum(right_num) AS DOUBLE) / nullif(sum(result_num), 0) AS afenti_exam_correctness
+FROM student_feed
+WHERE kind = 'exam' AND user_id IS NOT NULL AND dt BETWEEN DATE '2016-05-30' AND DATE '2016-12-01'
+GROUP BY user_id
+), math AS (
+SELECT user_id, count(*) AS afenti_math_act_day, CAST(sum(result_num) AS BIGINT) AS afenti_math_hw_num
+FROM student_feed
+WHERE kind = 'math' AND user_id IS NOT NULL
+  AND dt BETWEEN CAST(DATE '2016-12-01' - INTERVAL 180 DAY AS DATE) AND DATE '2016-12-01'
+GROUP BY user_id
+), ledger AS (
+SELECT user_id AS player_id,
+       count(*) FILTER (WHERE comment LIKE '%竞技%') AS combat_num,
+       count(*) FILTER (WHERE comment LIKE '%闯关%') AS pass_num,
+       count(*) FILTER (WHERE comment LIKE '%形象%') AS form_num
+FROM student_feed
+WHERE kind = 'ledger' AND dp = 'ACTIVE'
+  AND CAST(created_at AS DATE) BETWEEN CAST(DATE '2016-12-01' - INTERVAL 180 DAY AS DATE) AND DATE '2016-12-01'
+GROUP BY user_id
 ), game AS (
 SELECT userid, count(DISTINCT dt) AS usa_act_day FROM app_log
 WHERE appkey = 'UsaAdventure' AND userid IS NOT NULL
@@ -75,11 +98,15 @@ SELECT pop.student_id,
        scores.chinese_hw_finish_num, scores.math_hw_finish_num, scores.english_hw_finish_num,
        days.math_hw_day, days.chinese_hw_day, days.english_hw_day,
        days.math_hw_num, days.chinese_hw_num, days.english_hw_num,
-       game.usa_act_day, wealth.gold_num, wealth.ticket_num,
+       exam.* EXCLUDE (user_id), math.* EXCLUDE (user_id),
+       game.usa_act_day, wealth.gold_num, wealth.ticket_num, ledger.* EXCLUDE (player_id),
        DATE '2016-12-01' AS dt
 FROM pop
 LEFT JOIN apps ON pop.student_id = apps.user_id
 LEFT JOIN scores ON pop.student_id = scores.studentid
 LEFT JOIN days ON pop.student_id = days.student_id
+LEFT JOIN exam ON pop.student_id = exam.user_id
+LEFT JOIN math ON pop.student_id = math.user_id
+LEFT JOIN ledger ON pop.student_id = ledger.player_id
 LEFT JOIN game ON pop.student_id = game.userid
 LEFT JOIN wealth ON pop.student_id = wealth.user_id

@@ -42,38 +42,42 @@ def student_game_wealth(spark: SparkSession, source_dir: str) -> DataFrame:
     return students.game_wealth(read_table(spark, source_dir, "accounts"))
 
 
+def _feed(spark: SparkSession, source_dir: str, kind: str) -> DataFrame:
+    return read_table(spark, source_dir, "student_feed").where(F.col("kind") == kind)
+
+
+def student_exam_accuracy(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Per student, exam practice since 2016-05-30: rows, questions, right answers and accuracy."""
+    return students.exam_accuracy(_feed(spark, source_dir, "exam"), as_of)
+
+
+def student_math_practice(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Per student, math practice over 181 days: rows and questions."""
+    return students.math_practice(_feed(spark, source_dir, "math"), as_of)
+
+
+def student_game_actions(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Per player, current game-ledger rows over 181 days that name the arena, levels or the avatar."""
+    return students.game_actions(_feed(spark, source_dir, "ledger").withColumnRenamed("user_id", "player_id"), as_of)
+
+
 def homework_subject_trend(spark: SparkSession, source_dir: str) -> DataFrame:
     """Weekly homework volume, students and mean score per subject."""
     return insights.homework_subject_trend(read_table(spark, source_dir, "homework"))
 
 
-def student_features(
-    spark: SparkSession,
-    source_dir: str,
-    as_of=DEFAULT_AS_OF,
-    exam_day: DataFrame | None = None,
-    math_day: DataFrame | None = None,
-    game_ledger: DataFrame | None = None,
-) -> DataFrame:
-    """The wide student table: population left-joined to the feature blocks, keys dropped.
-
-    App categories, homework scores, homework days, game days and game
-    wealth come from the standard feeds. Exam practice, math practice and
-    game-ledger blocks join in when their feeds are given.
-    """
+def student_features(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """The wide student table: population left-joined to eight feature blocks, keys dropped."""
     blocks = [
         (student_app_categories(spark, source_dir, as_of), "user_id"),
         (student_homework_scores(spark, source_dir, as_of).withColumnRenamed("studentid", "hw_student_id"), "hw_student_id"),
         (student_homework_days(spark, source_dir, as_of).withColumnRenamed("student_id", "done_student_id"), "done_student_id"),
+        (student_exam_accuracy(spark, source_dir, as_of).withColumnRenamed("user_id", "exam_user_id"), "exam_user_id"),
+        (student_math_practice(spark, source_dir, as_of).withColumnRenamed("user_id", "math_user_id"), "math_user_id"),
+        (student_game_days(spark, source_dir, as_of), "userid"),
+        (student_game_wealth(spark, source_dir).withColumnRenamed("user_id", "wealth_user_id"), "wealth_user_id"),
+        (student_game_actions(spark, source_dir, as_of), "player_id"),
     ]
-    if exam_day is not None:
-        blocks.append((students.exam_accuracy(exam_day, as_of).withColumnRenamed("user_id", "exam_user_id"), "exam_user_id"))
-    if math_day is not None:
-        blocks.append((students.math_practice(math_day, as_of).withColumnRenamed("user_id", "math_user_id"), "math_user_id"))
-    blocks.append((student_game_days(spark, source_dir, as_of), "userid"))
-    blocks.append((student_game_wealth(spark, source_dir).withColumnRenamed("user_id", "wealth_user_id"), "wealth_user_id"))
-    if game_ledger is not None:
-        blocks.append((students.game_actions(game_ledger, as_of), "player_id"))
     return parents.assemble_wide(student_population(spark, source_dir, as_of), "student_id", blocks)
 
 

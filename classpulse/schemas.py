@@ -57,12 +57,8 @@ INPUT_SCHEMAS: dict[str, T.StructType] = {
         ("student_id", _L), ("log_kind", _S), ("status", _I), ("create_datetime", _TS),
         ("dt", _DATE),
     ),
-    # Sources of blocks whose feeds are not part of the standard table set; a
-    # deployment that has them reads them with these schemas.
     "parent_devices": _struct(("user_id", _L), ("model", _S), ("dt", _DATE)),
-    "phone_brands": _struct(("model", _S), ("brand", _S)),
-    "news": _struct(("id", _S), ("title", _S), ("taglist", _S), ("dp", _S)),
-    "news_tags": _struct(("id", _L), ("tag_name", _S), ("dp", _S)),
+    "app_catalog": _struct(("kind", _S), ("id", _S), ("name", _S), ("taglist", _S), ("dp", _S)),
     "article_clicks": _struct(
         ("user_id", _L), ("article_id", _S), ("duration", _D),
         *[(c, _L) for c in (
@@ -71,10 +67,9 @@ INPUT_SCHEMAS: dict[str, T.StructType] = {
         )],
         ("dt", _DATE),
     ),
-    "exam_day": _struct(("user_id", _L), ("result_num", _L), ("right_num", _L), ("dt", _DATE)),
-    "math_day": _struct(("user_id", _L), ("result_num", _L), ("dt", _DATE)),
-    "wealth_history": _struct(
-        ("player_id", _L), ("comment", _S), ("created_at", _TS), ("dp", _S),
+    "student_feed": _struct(
+        ("kind", _S), ("user_id", _L), ("result_num", _L), ("right_num", _L), ("comment", _S),
+        ("created_at", _TS), ("dp", _S), ("dt", _DATE),
     ),
 }
 

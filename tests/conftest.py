@@ -17,6 +17,7 @@ import classpulse
 TABLES = (
     "oral_results", "result_details", "question_bank", "pron_dict", "accounts", "family_links",
     "payments", "parent_activity", "app_log", "parent_clicks", "homework", "lead_log",
+    "parent_devices", "app_catalog", "article_clicks", "student_feed",
 )
 
 
