@@ -16,15 +16,13 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import SparkSession
-from pyspark.sql import functions as F
 
 from classpulse import schemas
 from classpulse.constants import DEFAULT_AS_OF, FEATURE_WINDOW_DAYS
-from classpulse.operators import parents as parent_ops
 from classpulse.plans import parents as parent_jobs
 from classpulse.plans import pronunciation as pron_jobs
 from classpulse.plans import students as student_jobs
-from classpulse.sources.daily_table import is_complete, path_exists, read_days, replace_day
+from classpulse.sources.daily_table import is_complete, path_exists, read_days
 from classpulse.sources.tables import as_date
 
 
@@ -87,14 +85,7 @@ def parent_day(spark: SparkSession, source_dir: str, warehouse: str, as_of=DEFAU
         )
     parent_jobs.parent_log_daily(spark, source_dir, d, out=log_root)
     parent_jobs.parent_profile_daily(spark, source_dir, d, out=f"{w}/parent_profile")
-    blocks = [
-        (parent_jobs.click_block(spark, source_dir, d), "click_parent_id"),
-        (parent_jobs.log_block(spark, source_dir, d, daily_root=log_root), "log_parent_id"),
-        (parent_jobs.activity_snapshot(spark, source_dir, d), "other_parent_id"),
-        (parent_jobs.pay_block(spark, source_dir, d), "pay_parent_id"),
-    ]
-    wide = parent_ops.assemble_wide(parent_jobs.population(spark, source_dir, d), "u_parent_id", blocks)
-    replace_day(wide.withColumn("dt", F.lit(d)), f"{w}/parent_feature", d)
+    parent_jobs.parent_feature_daily(spark, source_dir, d, out=f"{w}/parent_feature", log_root=log_root)
     return {"parent_log": log_root, "parent_profile": f"{w}/parent_profile", "parent_feature": f"{w}/parent_feature"}
 
 

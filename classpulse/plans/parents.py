@@ -186,16 +186,16 @@ def parent_profile_daily(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_
     return read_days(spark, out, schemas.PARENT_PROFILE, d, d)
 
 
-def parent_features(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+def parent_features(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF, log_root: str | None = None) -> DataFrame:
     """The wide parent table: population left-joined to click, log, activity, pay and article blocks.
 
     Block keys are dropped, so the columns are ``u_parent_id``, ten click
     sums, three log sums, two activity counts, ``pay_amount`` and 22 reading
-    features.
+    features. With ``log_root`` the log sums come from that stored daily table.
     """
     blocks = [
         (click_block(spark, source_dir, as_of), "click_parent_id"),
-        (log_block(spark, source_dir, as_of), "log_parent_id"),
+        (log_block(spark, source_dir, as_of, daily_root=log_root), "log_parent_id"),
         (activity_snapshot(spark, source_dir, as_of), "other_parent_id"),
         (pay_block(spark, source_dir, as_of), "pay_parent_id"),
         (article_block(spark, source_dir, as_of), "article_parent_id"),
@@ -203,11 +203,13 @@ def parent_features(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -
     return parents.assemble_wide(population(spark, source_dir, as_of), "u_parent_id", blocks)
 
 
-def parent_feature_daily(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF, out: str | None = None) -> DataFrame:
+def parent_feature_daily(
+    spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF, out: str | None = None, log_root: str | None = None
+) -> DataFrame:
     """Write day ``as_of`` of the wide parent feature table."""
     out = out or job_output_dir(spark, "parent_feature")
     d = as_date(as_of)
-    wide = parent_features(spark, source_dir, d).withColumn("dt", F.lit(d))
+    wide = parent_features(spark, source_dir, d, log_root).withColumn("dt", F.lit(d))
     replace_day(wide, out, d)
     schema = T.StructType(wide.schema.fields)
     return read_days(spark, out, schema, d, d)
