@@ -5,6 +5,10 @@ a document follows the path of its minwise tokens: similar sets share a token
 with the probability of their Jaccard similarity, so they tend to take the same
 branches. A node is branched further only while it is large; the documents of a
 small node are all compared. Candidates are confirmed on full shingle sets.
+
+In a dense node most look-alikes would only repeat what a few links tell, so a
+document names few of them at first. Dense neighbourhoods that these links leave
+in several groups are then compared in full, set against set.
 """
 
 from __future__ import annotations
@@ -28,8 +32,10 @@ DEPTH = 8
 NODE = 64
 #: Candidates may look this much less similar than asked for: 3.4 standard errors of the estimate from 96 tokens.
 MARGIN = 0.14
-#: Documents with more look-alikes in a node link to the node's centre and to their nearest only.
+#: Documents with more look-alikes in a node link at first to the node's centre and to their nearest only.
 FEW = 4
+#: Documents, and shingles of all of them, in a neighbourhood that is compared in full.
+WIDE, WIDE_SHINGLES = 1024, 4_000_000
 
 _SEEDS = np.random.default_rng(7).integers(1, 2**63, (TREES * DEPTH, 1), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -61,22 +67,28 @@ def _signatures(size: int):
     return run
 
 
-def _compare(tree: np.ndarray, path: np.ndarray, doc: np.ndarray, n: np.ndarray, sketch: np.ndarray, percent: int) -> pd.DataFrame:
-    """Look-alike pairs among rows that are sorted by tree and path."""
-    change = np.ones(len(doc), dtype=bool)
+def _branch(tree: np.ndarray, path: np.ndarray, n: np.ndarray, most: int) -> np.ndarray:
+    """The node of each row, after branching nodes of over ``most`` documents; rows are sorted by tree and path."""
+    change = np.ones(len(tree), dtype=bool)
     change[1:] = (tree[1:] != tree[:-1]) | (path[1:, 0] != path[:-1, 0])
     for level in range(1, DEPTH + 1):
         node = np.cumsum(change) - 1
         size = np.bincount(node)
-        large = size[node] > NODE
+        large = ((size > most) | ((size > NODE) & (np.bincount(node, n) > WIDE_SHINGLES)))[node]
         if not large.any():
             break
         if level < DEPTH:
             change[1:] |= large[1:] & (path[1:, level] != path[:-1, level])
         else:  # alike on the whole path: their order is random, another one in each tree
-            change |= large & ((np.arange(len(doc)) - (np.cumsum(size) - size)[node]) % NODE == 0)
+            change |= large & ((np.arange(len(tree)) - (np.cumsum(size) - size)[node]) % NODE == 0)
             node = np.cumsum(change) - 1
-    left, right, alike = [], [], []
+    return node
+
+
+def _compare(tree: np.ndarray, path: np.ndarray, doc: np.ndarray, n: np.ndarray, sketch: np.ndarray, percent: int) -> pd.DataFrame:
+    """Look-alike pairs among rows that are sorted by tree and path, and the neighbourhoods of documents with many."""
+    node = _branch(tree, path, n, NODE)
+    left, right, alike = [np.zeros(0, dtype=int)], [np.zeros(0, dtype=int)], [np.zeros(0)]
     for step in range(1, NODE):
         i = np.flatnonzero(node[step:] == node[:-step])
         if not len(i):
@@ -87,8 +99,6 @@ def _compare(tree: np.ndarray, path: np.ndarray, doc: np.ndarray, n: np.ndarray,
         share = (sketch[i] == sketch[j]).mean(axis=1)
         near = share >= percent / 100 - MARGIN
         left.append(i[near]), right.append(j[near]), alike.append(share[near])
-    if not left:
-        return pd.DataFrame({"a": [], "b": []}, dtype="int64")
     i, j, share = map(np.concatenate, (left, right, alike))
     # Spread ties, so that documents of a dense group choose different partners in different trees.
     share = share + 1e-4 * ((doc[i] * 31 + doc[j] * 17 + tree[i] * 7) % 97)
@@ -102,13 +112,19 @@ def _compare(tree: np.ndarray, path: np.ndarray, doc: np.ndarray, n: np.ndarray,
     centre = total == top[node]
     keep = (count[i] <= FEW) | (count[j] <= FEW) | centre[i] | centre[j] | (share == best[i]) | (share == best[j])
     a, b = doc[i[keep]], doc[j[keep]]
-    return pd.DataFrame({"a": np.minimum(a, b), "b": np.maximum(a, b)}).query("a != b").drop_duplicates()
+    pairs = pd.DataFrame({"a": np.minimum(a, b), "b": np.maximum(a, b)}).query("a != b").drop_duplicates()
+    wide = _branch(tree, path, n, WIDE)
+    # Branching may part look-alikes, so all documents of a neighbourhood beyond one node belong here.
+    dense = np.flatnonzero((count > FEW) | (np.bincount(wide)[wide] > NODE))
+    first = np.searchsorted(wide, wide[dense])
+    area = mix(doc[first].astype(np.uint64) * np.uint64(TREES) + tree[first].astype(np.uint64)).view(np.int64)
+    return pd.concat([pairs, pd.DataFrame({"a": doc[dense], "area": area})]).astype("Int64")
 
 
 def _candidates(percent: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = None
-        schema = pa.schema([("a", pa.int64()), ("b", pa.int64())])
+        schema = pa.schema([("a", pa.int64()), ("b", pa.int64()), ("area", pa.int64())])
 
         def pairs(rows: list[np.ndarray]) -> pa.RecordBatch:
             return pa.RecordBatch.from_pandas(_compare(*rows, percent), schema=schema, preserve_index=False)
@@ -147,14 +163,17 @@ def _sets(size: int):
 
 
 def candidate_pairs(classes: DataFrame, percent: int) -> DataFrame:
-    """Distinct pairs ``a < b`` of representatives that look alike in some node of some tree."""
+    """Distinct pairs ``a < b`` of representatives that look alike in some node of some tree.
+
+    Rows with an ``area`` name a neighbourhood in which document ``a`` may have more look-alikes than its pairs tell.
+    """
     rows = classes.select("rep", "n_shingles", "tokens", "sketch", F.explode(F.sequence(F.lit(0), F.lit(TREES - 1))).alias("tree"))
     rows = rows.select(
         "tree", F.expr(f"substring(tokens, tree * {4 * DEPTH} + 1, {4 * DEPTH})").alias("path"),
         F.xxhash64("tree", "rep").alias("turn"), "rep", "n_shingles", "sketch",
     )
     ordered = rows.repartitionByRange("tree", "path", "turn").sortWithinPartitions("tree", "path", "turn")
-    return ordered.mapInArrow(_candidates(percent), "a long, b long").distinct()
+    return ordered.mapInArrow(_candidates(percent), "a long, b long, area long").distinct()
 
 
 def probably_wanted(texts: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -170,6 +189,70 @@ def probably_wanted(texts: DataFrame, wanted: DataFrame) -> DataFrame:
     return marked.where(byte.bitwiseAND(F.expr("shiftleft(1, cast((xxhash64(doc_id) >> 12) & 7 AS int))")) != 0).select(*texts.columns)
 
 
+def _unsettled(percent: int):
+    def run(group: pd.DataFrame) -> pd.DataFrame:
+        """Documents of one neighbourhood that look like a document of another component."""
+        component, n = group["component"].to_numpy(), group["n_shingles"].to_numpy()
+        sketch = np.frombuffer(b"".join(group["sketch"]), "u1").reshape(-1, TREES * DEPTH)
+        found = np.zeros(len(group), dtype=bool)
+        for step in range(1, len(group)):
+            i = np.flatnonzero(component[step:] != component[:-step])
+            i = i[100 * np.minimum(n[i], n[i + step]) >= percent * np.maximum(n[i], n[i + step])]
+            i = i[(sketch[i] == sketch[i + step]).mean(axis=1) >= percent / 100 - MARGIN]
+            found[i] = found[i + step] = True
+        return group.loc[found, ["area", "a", "component"]]
+
+    return run
+
+
+def _joined(percent: int):
+    def run(group: pd.DataFrame) -> pd.DataFrame:
+        """Links between the components of one neighbourhood, from the exact similarity of all its sets."""
+        component = group["component"].to_numpy()
+        size = group["items"].map(len).to_numpy()
+        item, inverse, times = np.unique(np.concatenate(group["items"].to_list()), return_inverse=True, return_counts=True)
+        row = np.repeat(np.arange(len(group)), size)
+        shared = times > 1
+        column, row = (np.cumsum(shared) - 1)[inverse[shared[inverse]]], row[shared[inverse]]
+        order = np.argsort(column, kind="stable")
+        column, row = column[order], row[order]
+        common = np.zeros((len(group), len(group)), dtype=np.float64)
+        for at in range(0, int(shared.sum()), 4096):
+            some = slice(*np.searchsorted(column, [at, at + 4096]))
+            has = np.zeros((len(group), 4096), dtype=np.float32)
+            has[row[some], column[some] - at] = 1
+            common += has @ has.T
+        linked = 100 * common >= percent * (size[:, None] + size[None, :] - common)
+        linked |= component[:, None] == component[None, :]
+        label, before = np.where(linked, component[None, :], component.max()).min(axis=1), component
+        while (label != before).any():
+            label, before = np.where(linked, label[None, :], label.max()).min(axis=1), label
+        return pd.DataFrame({"src": component, "dst": label}).query("src != dst").drop_duplicates()
+
+    return run
+
+
+def settle(texts: DataFrame, classes: DataFrame, labels: DataFrame, dense: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+    """``labels`` after comparing in full the neighbourhoods ``area, a`` that hold several components."""
+    members = stored(
+        dense.join(labels, dense.a == labels.node, "left").select("area", "a", F.coalesce("component", "a").alias("component")), "members"
+    )
+    mixed = members.groupBy("area").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high")
+    unsettled = stored(
+        members.join(mixed.select("area"), "area")
+        .join(classes.select(F.col("rep").alias("a"), "n_shingles", "sketch"), "a")
+        .groupBy("area").applyInPandas(_unsettled(percent), "area long, a long, component long"),
+        "unsettled",
+    )
+    wanted = unsettled.select(F.col("a").alias("doc_id")).distinct()
+    sets = probably_wanted(texts, wanted).join(wanted, "doc_id").dropDuplicates(["doc_id"]).mapInPandas(_sets(shingle_words), "doc long, items array<long>")
+    links = unsettled.join(sets, unsettled.a == sets.doc).select("area", "component", "items")
+    merged = connected_components(links.groupBy("area").applyInPandas(_joined(percent), "src long, dst long"))
+    merged = merged.select(F.col("node").alias("component"), F.col("component").alias("merged"))
+    known = labels.unionByName(merged.select(F.col("component").alias("node"), "component")).distinct()
+    return known.join(merged, "component", "left").select("node", F.coalesce("merged", "component").alias("component"))
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """Group near-duplicate documents of ``doc_id, text``: ``doc_id, n_shingles, component_id, kept``.
 
@@ -198,7 +281,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
         .agg(F.min("doc_id").alias("rep"), F.first("n_shingles").alias("n_shingles"), F.first("tokens").alias("tokens"), F.first("sketch").alias("sketch")),
         "classes",
     )
-    pairs = stored(candidate_pairs(classes, percent), "pairs")
+    found = stored(candidate_pairs(classes, percent), "pairs")
+    pairs = found.where("area IS NULL").select("a", "b")
     wanted = pairs.select(F.col("a").alias("doc_id")).unionByName(pairs.select(F.col("b").alias("doc_id"))).distinct()
     # An inner join: Spark would move a semi join below the bitmaps and shuffle all texts.
     sets = stored(probably_wanted(texts, wanted).join(wanted, "doc_id").mapInPandas(_sets(shingle_words), "doc long, items array<long>"), "sets")
@@ -208,7 +292,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
         .select("a", "b", (F.size("left") + F.size("right")).alias("total"), F.size(F.array_intersect("left", "right")).alias("common"))
     )
     links = both.where(F.col("common") * 100 >= (F.col("total") - F.col("common")) * percent)
-    labels = connected_components(links.select(F.col("a").alias("src"), F.col("b").alias("dst")))
+    labels = stored(connected_components(links.select(F.col("a").alias("src"), F.col("b").alias("dst"))), "labels")
+    labels = settle(texts, classes, labels, found.where("area IS NOT NULL").select("area", "a"), shingle_words, percent)
     groups = classes.join(labels, classes.rep == labels.node, "left").select(
         "digest", "digest2", F.coalesce("component", "rep").alias("component")
     )

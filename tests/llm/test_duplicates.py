@@ -51,6 +51,18 @@ def test_a_large_group_of_copies_keeps_one(spark):
     assert [(r.doc_id, r.source) for r in left] == [(0, 0)]
 
 
+def test_pairs_within_a_crowd_of_less_similar_texts_are_found(spark):
+    # 600 texts at a similarity of 0.78; in each of 12 pairs a few more common words make it 0.81.
+    common = [f"v{k}" for k in range(163)]
+    rows = []
+    for i in range(600):
+        shared = [f"p{i % 12}x{k}" for k in range(3)] if i < 24 else [f"o{i}x{k}" for k in range(3)]
+        rows.append((i, " ".join(common + shared + [f"u{i}x{k}" for k in range(19)])))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {r.doc_id: r.component_id for r in near_duplicates(docs, shingle_words=4).collect()}
+    assert got == {i: i % 12 if i < 24 else i for i in range(600)}
+
+
 def test_embeddings_match_brute_force(spark):
     rng = np.random.default_rng(2)
     centres = rng.normal(size=(12, 16))
