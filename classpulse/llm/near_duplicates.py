@@ -7,8 +7,9 @@ branches. A node is branched further only while it is large; the documents of a
 small node are all compared. Candidates are confirmed on full shingle sets.
 
 In a dense node most look-alikes would only repeat what a few links tell, so a
-document names few of them at first. Dense neighbourhoods that these links leave
-in several groups are then compared in full, set against set.
+document names few of them at first. All documents that share the first tokens
+of a tree but are still in several groups are then compared in full, set against
+set. However many these are, blocks of them are compared pair by pair.
 """
 
 from __future__ import annotations
@@ -34,8 +35,10 @@ NODE = 64
 MARGIN = 0.14
 #: Documents with more look-alikes in a node link at first to the node's centre and to their nearest only.
 FEW = 4
-#: Documents, and shingles of all of them, in a neighbourhood that is compared in full.
-WIDE, WIDE_SHINGLES = 1024, 4_000_000
+#: First tokens of a tree that name a neighbourhood. Of the pairs at 0.80, 2 in 10,000 share none in any tree.
+SHARED = 3
+#: Documents, and shingles of all of them, in a block of a neighbourhood.
+BLOCK, BLOCK_SHINGLES = 512, 2_000_000
 
 _SEEDS = np.random.default_rng(7).integers(1, 2**63, (TREES * DEPTH, 1), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -67,14 +70,14 @@ def _signatures(size: int):
     return run
 
 
-def _branch(tree: np.ndarray, path: np.ndarray, n: np.ndarray, most: int) -> np.ndarray:
-    """The node of each row, after branching nodes of over ``most`` documents; rows are sorted by tree and path."""
+def _branch(tree: np.ndarray, path: np.ndarray) -> np.ndarray:
+    """The node of each row, after branching large nodes; rows are sorted by tree and path."""
     change = np.ones(len(tree), dtype=bool)
     change[1:] = (tree[1:] != tree[:-1]) | (path[1:, 0] != path[:-1, 0])
     for level in range(1, DEPTH + 1):
         node = np.cumsum(change) - 1
         size = np.bincount(node)
-        large = ((size > most) | ((size > NODE) & (np.bincount(node, n) > WIDE_SHINGLES)))[node]
+        large = (size > NODE)[node]
         if not large.any():
             break
         if level < DEPTH:
@@ -86,8 +89,8 @@ def _branch(tree: np.ndarray, path: np.ndarray, n: np.ndarray, most: int) -> np.
 
 
 def _compare(tree: np.ndarray, path: np.ndarray, doc: np.ndarray, n: np.ndarray, sketch: np.ndarray, percent: int) -> pd.DataFrame:
-    """Look-alike pairs among rows that are sorted by tree and path, and the neighbourhoods of documents with many."""
-    node = _branch(tree, path, n, NODE)
+    """Look-alike pairs among rows that are sorted by tree and path; few for documents with many."""
+    node = _branch(tree, path)
     left, right, alike = [np.zeros(0, dtype=int)], [np.zeros(0, dtype=int)], [np.zeros(0)]
     for step in range(1, NODE):
         i = np.flatnonzero(node[step:] == node[:-step])
@@ -112,19 +115,13 @@ def _compare(tree: np.ndarray, path: np.ndarray, doc: np.ndarray, n: np.ndarray,
     centre = total == top[node]
     keep = (count[i] <= FEW) | (count[j] <= FEW) | centre[i] | centre[j] | (share == best[i]) | (share == best[j])
     a, b = doc[i[keep]], doc[j[keep]]
-    pairs = pd.DataFrame({"a": np.minimum(a, b), "b": np.maximum(a, b)}).query("a != b").drop_duplicates()
-    wide = _branch(tree, path, n, WIDE)
-    # Branching may part look-alikes, so all documents of a neighbourhood beyond one node belong here.
-    dense = np.flatnonzero((count > FEW) | (np.bincount(wide)[wide] > NODE))
-    first = np.searchsorted(wide, wide[dense])
-    area = mix(doc[first].astype(np.uint64) * np.uint64(TREES) + tree[first].astype(np.uint64)).view(np.int64)
-    return pd.concat([pairs, pd.DataFrame({"a": doc[dense], "area": area})]).astype("Int64")
+    return pd.DataFrame({"a": np.minimum(a, b), "b": np.maximum(a, b)}).query("a != b").drop_duplicates()
 
 
 def _candidates(percent: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = None
-        schema = pa.schema([("a", pa.int64()), ("b", pa.int64()), ("area", pa.int64())])
+        schema = pa.schema([("a", pa.int64()), ("b", pa.int64())])
 
         def pairs(rows: list[np.ndarray]) -> pa.RecordBatch:
             return pa.RecordBatch.from_pandas(_compare(*rows, percent), schema=schema, preserve_index=False)
@@ -163,17 +160,14 @@ def _sets(size: int):
 
 
 def candidate_pairs(classes: DataFrame, percent: int) -> DataFrame:
-    """Distinct pairs ``a < b`` of representatives that look alike in some node of some tree.
-
-    Rows with an ``area`` name a neighbourhood in which document ``a`` may have more look-alikes than its pairs tell.
-    """
+    """Distinct pairs ``a < b`` of representatives that look alike in some node of some tree."""
     rows = classes.select("rep", "n_shingles", "tokens", "sketch", F.explode(F.sequence(F.lit(0), F.lit(TREES - 1))).alias("tree"))
     rows = rows.select(
         "tree", F.expr(f"substring(tokens, tree * {4 * DEPTH} + 1, {4 * DEPTH})").alias("path"),
         F.xxhash64("tree", "rep").alias("turn"), "rep", "n_shingles", "sketch",
     )
     ordered = rows.repartitionByRange("tree", "path", "turn").sortWithinPartitions("tree", "path", "turn")
-    return ordered.mapInArrow(_candidates(percent), "a long, b long, area long").distinct()
+    return ordered.mapInArrow(_candidates(percent), "a long, b long").distinct()
 
 
 def probably_wanted(texts: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -189,65 +183,89 @@ def probably_wanted(texts: DataFrame, wanted: DataFrame) -> DataFrame:
     return marked.where(byte.bitwiseAND(F.expr("shiftleft(1, cast((xxhash64(doc_id) >> 12) & 7 AS int))")) != 0).select(*texts.columns)
 
 
+def in_blocks(members: DataFrame) -> DataFrame:
+    """``area, a, component, n_shingles`` dealt to blocks, each row once for every ``pair`` of blocks it is compared in.
+
+    ``side`` is 1 or 2, or 3 for a block that is compared with itself. A component
+    that fills a block has blocks of its own, which aren't compared with each other.
+    """
+    load = F.lit(1 / BLOCK) + F.col("n_shingles") / BLOCK_SHINGLES
+    parts = members.groupBy("area", "component").agg(F.sum(load).alias("load"))
+    parts = stored(parts.select("area", "component", "load", F.when(F.col("load") > 1, F.col("component")).alias("owner")), "parts")
+    owners = parts.groupBy("area", "owner").agg(F.ceil(F.sum("load")).alias("blocks"))
+    blocks = owners.select("area", "owner", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("k"))
+    blocks = stored(blocks.select("area", "owner", F.xxhash64("owner", "k").alias("block")), "blocks")
+    other = blocks.select("area", F.col("owner").alias("owner2"), F.col("block").alias("block2"))
+    sides = (
+        blocks.join(other, "area").where("block <= block2 AND (owner IS NULL OR owner2 IS NULL OR owner <> owner2)")
+        .select("area", F.xxhash64("block", "block2").alias("pair"), F.expr(
+            "inline(if(block = block2, array(struct(block, 3 AS side)), array(struct(block, 1 AS side), struct(block2 AS block, 2 AS side))))"
+        ))
+    )
+    homes = parts.alias("p").join(owners.alias("o"), F.expr("p.area = o.area AND p.owner <=> o.owner")).select("p.area", "component", "p.owner", "blocks")
+    placed = members.join(homes, ["area", "component"]).withColumn("block", F.expr("xxhash64(owner, pmod(xxhash64(a), blocks))"))
+    return placed.join(sides, ["area", "block"]).select("area", "pair", "side", "a", "component", "n_shingles")
+
+
 def _unsettled(percent: int):
     def run(group: pd.DataFrame) -> pd.DataFrame:
-        """Documents of one neighbourhood that look like a document of another component."""
+        """Documents of two blocks that look like a document of another component."""
+        left, right = (np.flatnonzero(group["side"].to_numpy() & side) for side in (1, 2))
         component, n = group["component"].to_numpy(), group["n_shingles"].to_numpy()
         sketch = np.frombuffer(b"".join(group["sketch"]), "u1").reshape(-1, TREES * DEPTH)
-        found = np.zeros(len(group), dtype=bool)
-        for step in range(1, len(group)):
-            i = np.flatnonzero(component[step:] != component[:-step])
-            i = i[100 * np.minimum(n[i], n[i + step]) >= percent * np.maximum(n[i], n[i + step])]
-            i = i[(sketch[i] == sketch[i + step]).mean(axis=1) >= percent / 100 - MARGIN]
-            found[i] = found[i + step] = True
-        return group.loc[found, ["area", "a", "component"]]
+        alike = np.zeros((len(left), len(right)), dtype=np.uint8)
+        for x, y in zip(np.ascontiguousarray(sketch[left].T), np.ascontiguousarray(sketch[right].T)):
+            alike += x[:, None] == y
+        n, m = n[left][:, None], n[right]
+        near = (alike >= (percent / 100 - MARGIN) * TREES * DEPTH) & (component[left][:, None] != component[right])
+        near &= 100 * np.minimum(n, m) >= percent * np.maximum(n, m)
+        found = np.union1d(left[near.any(axis=1)], right[near.any(axis=0)])
+        return group.iloc[found][["area", "a", "component", "n_shingles"]]
 
     return run
 
 
 def _joined(percent: int):
     def run(group: pd.DataFrame) -> pd.DataFrame:
-        """Links between the components of one neighbourhood, from the exact similarity of all its sets."""
+        """Links between the components of two blocks, from the exact similarity of their sets."""
+        left, right = (np.flatnonzero(group["side"].to_numpy() & side) for side in (1, 2))
         component = group["component"].to_numpy()
         size = group["items"].map(len).to_numpy()
-        item, inverse, times = np.unique(np.concatenate(group["items"].to_list()), return_inverse=True, return_counts=True)
+        _, inverse, times = np.unique(np.concatenate(group["items"].to_list()), return_inverse=True, return_counts=True)
         row = np.repeat(np.arange(len(group)), size)
         shared = times > 1
         column, row = (np.cumsum(shared) - 1)[inverse[shared[inverse]]], row[shared[inverse]]
         order = np.argsort(column, kind="stable")
         column, row = column[order], row[order]
-        common = np.zeros((len(group), len(group)), dtype=np.float64)
+        common = np.zeros((len(left), len(right)), dtype=np.float64)
         for at in range(0, int(shared.sum()), 4096):
             some = slice(*np.searchsorted(column, [at, at + 4096]))
-            has = np.zeros((len(group), 4096), dtype=np.float32)
+            has = np.zeros((len(group), min(4096, int(shared.sum()) - at)), dtype=np.float32)
             has[row[some], column[some] - at] = 1
-            common += has @ has.T
-        linked = 100 * common >= percent * (size[:, None] + size[None, :] - common)
-        linked |= component[:, None] == component[None, :]
-        label, before = np.where(linked, component[None, :], component.max()).min(axis=1), component
-        while (label != before).any():
-            label, before = np.where(linked, label[None, :], label.max()).min(axis=1), label
-        return pd.DataFrame({"src": component, "dst": label}).query("src != dst").drop_duplicates()
+            common += has[left] @ has[right].T
+        i, j = np.nonzero(100 * common >= percent * (size[left][:, None] + size[right] - common))
+        return pd.DataFrame({"src": component[left[i]], "dst": component[right[j]]}).query("src != dst").drop_duplicates()
 
     return run
 
 
-def settle(texts: DataFrame, classes: DataFrame, labels: DataFrame, dense: DataFrame, shingle_words: int, percent: int) -> DataFrame:
-    """``labels`` after comparing in full the neighbourhoods ``area, a`` that hold several components."""
-    members = stored(
-        dense.join(labels, dense.a == labels.node, "left").select("area", "a", F.coalesce("component", "a").alias("component")), "members"
-    )
-    mixed = members.groupBy("area").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high")
+def settle(texts: DataFrame, classes: DataFrame, labels: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+    """``labels`` after comparing in full the neighbourhoods that hold several components."""
+    areas = F.array(*[F.xxhash64(F.lit(t), F.substring("tokens", 4 * DEPTH * t + 1, 4 * SHARED)) for t in range(TREES)])
+    known = classes.join(labels, classes.rep == labels.node, "left")
+    everyone = known.select(F.explode(areas).alias("area"), F.col("rep").alias("a"), F.coalesce("component", "rep").alias("component"), "n_shingles")
+    mixed = everyone.groupBy("area").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high")
+    members = stored(everyone.join(mixed.select("area"), "area"), "members")
     unsettled = stored(
-        members.join(mixed.select("area"), "area")
-        .join(classes.select(F.col("rep").alias("a"), "n_shingles", "sketch"), "a")
-        .groupBy("area").applyInPandas(_unsettled(percent), "area long, a long, component long"),
+        in_blocks(members).join(classes.select(F.col("rep").alias("a"), "sketch"), "a")
+        .groupBy("area", "pair").applyInPandas(_unsettled(percent), "area long, a long, component long, n_shingles long").distinct(),
         "unsettled",
     )
     wanted = unsettled.select(F.col("a").alias("doc_id")).distinct()
     sets = probably_wanted(texts, wanted).join(wanted, "doc_id").dropDuplicates(["doc_id"]).mapInPandas(_sets(shingle_words), "doc long, items array<long>")
-    links = unsettled.join(sets, unsettled.a == sets.doc).select("area", "component", "items")
-    merged = connected_components(links.groupBy("area").applyInPandas(_joined(percent), "src long, dst long"))
+    blocks = in_blocks(unsettled)
+    links = blocks.join(sets, blocks.a == sets.doc).select("area", "pair", "side", "component", "items")
+    merged = connected_components(links.groupBy("area", "pair").applyInPandas(_joined(percent), "src long, dst long"))
     merged = merged.select(F.col("node").alias("component"), F.col("component").alias("merged"))
     known = labels.unionByName(merged.select(F.col("component").alias("node"), "component")).distinct()
     return known.join(merged, "component", "left").select("node", F.coalesce("merged", "component").alias("component"))
@@ -281,8 +299,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
         .agg(F.min("doc_id").alias("rep"), F.first("n_shingles").alias("n_shingles"), F.first("tokens").alias("tokens"), F.first("sketch").alias("sketch")),
         "classes",
     )
-    found = stored(candidate_pairs(classes, percent), "pairs")
-    pairs = found.where("area IS NULL").select("a", "b")
+    pairs = stored(candidate_pairs(classes, percent), "pairs")
     wanted = pairs.select(F.col("a").alias("doc_id")).unionByName(pairs.select(F.col("b").alias("doc_id"))).distinct()
     # An inner join: Spark would move a semi join below the bitmaps and shuffle all texts.
     sets = stored(probably_wanted(texts, wanted).join(wanted, "doc_id").mapInPandas(_sets(shingle_words), "doc long, items array<long>"), "sets")
@@ -293,7 +310,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     )
     links = both.where(F.col("common") * 100 >= (F.col("total") - F.col("common")) * percent)
     labels = stored(connected_components(links.select(F.col("a").alias("src"), F.col("b").alias("dst"))), "labels")
-    labels = settle(texts, classes, labels, found.where("area IS NOT NULL").select("area", "a"), shingle_words, percent)
+    labels = settle(texts, classes, labels, shingle_words, percent)
     groups = classes.join(labels, classes.rep == labels.node, "left").select(
         "digest", "digest2", F.coalesce("component", "rep").alias("component")
     )

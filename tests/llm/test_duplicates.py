@@ -63,6 +63,18 @@ def test_pairs_within_a_crowd_of_less_similar_texts_are_found(spark):
     assert got == {i: i % 12 if i < 24 else i for i in range(600)}
 
 
+def test_pairs_within_a_crowd_of_thousands_are_found(spark):
+    # 5,000 texts at a similarity of 0.78, of which 400 have a partner at 0.81.
+    common = [f"v{k}" for k in range(163)]
+    rows = []
+    for i in range(5000):
+        shared = [f"p{i % 200}x{k}" for k in range(3)] if i < 400 else [f"o{i}x{k}" for k in range(3)]
+        rows.append((i, " ".join(common + shared + [f"u{i}x{k}" for k in range(19)])))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {r.doc_id: r.component_id for r in near_duplicates(docs, shingle_words=4).collect()}
+    assert got == {i: i % 200 if i < 400 else i for i in range(5000)}
+
+
 def test_embeddings_match_brute_force(spark):
     rng = np.random.default_rng(2)
     centres = rng.normal(size=(12, 16))
