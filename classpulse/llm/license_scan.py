@@ -49,9 +49,9 @@ def digest(text: Column) -> Column:
 
 
 def known_licenses(spark: SparkSession) -> DataFrame:
-    """The licences that come with the library, whole texts and one-line notices: ``license_id, text``."""
-    texts = [(p.stem, p.read_text()) for p in sorted((Path(__file__).parent / "licenses").glob("*.txt"))]
-    return spark.createDataFrame(texts + list(NOTICES.items()), "license_id string, text string")
+    """The licences that come with the library, whole texts and one-line notices: ``license_id, text, notice``."""
+    texts = [(p.stem, p.read_text(), False) for p in sorted((Path(__file__).parent / "licenses").glob("*.txt"))]
+    return spark.createDataFrame(texts + [(i, t, True) for i, t in NOTICES.items()], "license_id string, text string, notice boolean")
 
 
 def scan_licenses(docs: DataFrame, known: DataFrame | None = None) -> DataFrame:
@@ -63,14 +63,18 @@ def scan_licenses(docs: DataFrame, known: DataFrame | None = None) -> DataFrame:
     equals. NULL, empty and blank texts have no digest and no licence. Each row
     gives one row, repeated ones included; other columns are ignored.
 
-    ``known`` (``license_id, text``) defaults to the library's own list. Only
+    ``known`` (``license_id, text``) defaults to the library's own list. Rows that
+    a column ``notice`` marks are one-line notices; without that column, those
+    with an id of ``NOTICES`` are. Only
     built-in functions are used, and no row of ``docs`` is shuffled as long as
     ``known`` is below the session's broadcast threshold.
     """
-    listed = (known_licenses(docs.sparkSession) if known is None else known).select("license_id", digest(F.col("text")).alias("text_digest"))
-    listed = listed.where("text_digest IS NOT NULL").groupBy("text_digest").agg(F.min("license_id").alias("license_id"))
-    lines = listed.where(F.col("license_id").isin(*NOTICES))
-    notices = {r.text_digest: r.license_id for r in lines.limit(len(NOTICES)).collect()}
+    known = known_licenses(docs.sparkSession) if known is None else known
+    notice = F.col("notice") if "notice" in known.columns else F.col("license_id").isin(*NOTICES)
+    listed = known.select("license_id", digest(F.col("text")).alias("text_digest"), notice.alias("notice")).where("text_digest IS NOT NULL")
+    lines = listed.where("notice").groupBy("text_digest").agg(F.min("license_id").alias("license_id"))
+    listed = listed.groupBy("text_digest").agg(F.min("license_id").alias("license_id"))
+    notices = {r.text_digest: r.license_id for r in lines.collect()}
     by_line = F.create_map(*[F.lit(x) for pair in notices.items() for x in pair]) if notices else F.create_map(F.lit(""), F.lit(""))
     # Only lines that name a licence are made canonical.
     named = F.filter(F.split("text", r"\r?\n"), lambda x: x.rlike(r"(?i)licen[cs]e"))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from classpulse.llm import quality, toxicity
 from classpulse.llm.decontamination import decontaminate, drop_contaminated
-from classpulse.llm.license_scan import known_licenses, scan_licenses
+from classpulse.llm.license_scan import NOTICES, known_licenses, scan_licenses
 from classpulse.llm.main_text import extract_main_text
 
 
@@ -41,7 +41,7 @@ def test_decontamination_matches_brute_force(spark):
 
 
 def test_licences_are_found_in_any_spelling(spark):
-    text = {r.license_id: r.text for r in known_licenses(spark).collect()}
+    text = {r.license_id: r.text for r in known_licenses(spark).where("NOT notice").collect()}
     rows = [
         (1, "Copyright (c) 2021 Ann Example. All rights reserved.\n\n" + text["BSD-3-Clause"].upper().replace(",", "")),
         (2, "Some words.\nLICENSED under the Apache Licence, version 2.0\nMore words."),
@@ -52,6 +52,13 @@ def test_licences_are_found_in_any_spelling(spark):
     assert got == {1: ("BSD-3-Clause", []), 2: (None, ["Apache-2.0"]), 3: (None, []), 4: (None, []), 5: (None, []), 6: (None, [])}
 
 
+def test_every_notice_is_found(spark):
+    docs = spark.createDataFrame([(i, f"Some words.\n{t}\nMore words.") for i, t in NOTICES.items()], "doc_id string, text string")
+    for parts in (1, 3, 20):
+        got = scan_licenses(docs, known_licenses(spark).repartition(parts)).collect()
+        assert {r.doc_id: r.notice_ids for r in got} == {i: [i] for i in NOTICES}
+
+
 def test_main_text_leaves_out_the_rest_of_the_page(spark):
     page = (
         '<html><head><title>T</title><script>var a="<p>no</p>";</script></head><body><nav><ul><li><a href="/">Home</a></li></ul></nav>'
