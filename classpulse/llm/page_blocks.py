@@ -19,6 +19,11 @@ INLINE = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split()
 )
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+#: Elements that may stand in a head; any other one, and text, ends a head whose end tag is left out.
+IN_HEAD = frozenset("html head title base basefont bgsound link meta style script noscript noframes template".split())
+#: Elements in which, and in whose content, a slash at the end of a start tag closes the element.
+FOREIGN = frozenset("svg math".split())
+_SELF_CLOSED = re.compile(r"""(?<!=)(?:^|[\s"']|(?:^|\s)[^\s"'=]+)/\Z""")
 #: Elements that a new one of the same kind ends.
 REPEATED = frozenset("p li dt dd tr td th option".split())
 #: Elements beyond which an open paragraph or list item isn't ended.
@@ -59,6 +64,9 @@ def blocks(html: str | None) -> list[Block]:
         found = _TOKEN.search(html, at)
         run = html[at : found.start() if found else len(html)]
         if run:
+            if stack[-1][0] == "head" and not run.isspace():
+                close()
+                stack.pop()
             if not text:
                 _, around, near = stack[-1]
             text.append(run)
@@ -79,8 +87,13 @@ def blocks(html: str | None) -> list[Block]:
                     del stack[k:]
                     break
             continue
+        if stack[-1][0] == "head" and tag not in IN_HEAD:
+            close()
+            stack.pop()
         if tag in VOID:
             continue
+        if _SELF_CLOSED.search(found[3] or found[6] or "") and (tag in FOREIGN or any(x[0] in FOREIGN for x in stack)):
+            continue
         if tag in REPEATED:
             for k in range(len(stack) - 1, 0, -1):
                 if stack[k][0] == tag:

@@ -67,9 +67,12 @@ def test_main_text_leaves_out_the_rest_of_the_page(spark):
         '<section class="comments"><p>I like this a lot.</p></section><footer>&copy; Example</footer>'
     )
     rows = [(1, "u", page), (2, None, None), (3, "u", ""), (4, "u", "<div><p"), (None, "u", "<nav>Menu")]
+    icon = '<svg class="icon" viewBox="0 0 8 8"/><svg><title/><path d="M0 0"/></svg><h1>'
+    rows += [(5, "u", page.replace("</head>", "")), (6, "u", page.replace("</head><body>", "")), (7, "u", page.replace("<h1>", icon))]
     got = {r.page_id: (r.text, r.n_chars) for r in extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
     text = "A title First & mostly plain text here. Second paragraph, unclosed. Third paragraph of the text."
-    assert got == {1: (text, len(text)), 2: ("", 0), 3: ("", 0), 4: ("", 0), None: ("", 0)}
+    whole = dict.fromkeys((1, 5, 6, 7), (text, len(text)))
+    assert got == whole | {2: ("", 0), 3: ("", 0), 4: ("", 0), None: ("", 0)}
 
 
 def held_out(data_root, spark, folds, out):
