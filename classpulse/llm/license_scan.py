@@ -18,6 +18,9 @@ NOTICES = {
     "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0.",
 }
 
+#: The line after which some licences explain how to apply them, which copies often leave out.
+LAST_TERM = "END OF TERMS AND CONDITIONS"
+
 #: Spellings that licence texts use for one another, and their common form.
 SPELLINGS = {
     "licence": "license",
@@ -33,7 +36,7 @@ SPELLINGS = {
 
 def canonical(text: Column) -> Column:
     """``text`` without copyright lines, punctuation, case, extra white space and spelling variants."""
-    out = F.regexp_replace(text, r"(?im)^[^\p{L}\n(©]*(copyright[ \t]*)?(\(c\)|©|copyright[ \t]*[\[<]?(\d{4}|year)).*$", " ")
+    out = F.regexp_replace(text, r"(?im)^[^\p{L}\n(©]*(copyright[ \t]*)?(\(c\)|©|copyright[ \t]*[\[<]?(\d{4}|year|yyyy)).*$", " ")
     out = F.regexp_replace(F.lower(out), r"all rights reserved", " ")
     out = F.regexp_replace(out, r"[-'’]", "")
     out = F.trim(F.regexp_replace(out, r"[^\p{L}\p{N}]+", " "))
@@ -51,6 +54,7 @@ def digest(text: Column) -> Column:
 def known_licenses(spark: SparkSession) -> DataFrame:
     """The licences that come with the library, whole texts and one-line notices: ``license_id, text, notice``."""
     texts = [(p.stem, p.read_text(), False) for p in sorted((Path(__file__).parent / "licenses").glob("*.txt"))]
+    texts += [(i, t[: t.index(LAST_TERM) + len(LAST_TERM)], False) for i, t, _ in texts if LAST_TERM in t]
     return spark.createDataFrame(texts + [(i, t, True) for i, t in NOTICES.items()], "license_id string, text string, notice boolean")
 
 

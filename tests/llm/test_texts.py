@@ -59,6 +59,14 @@ def test_every_notice_is_found(spark):
         assert {r.doc_id: r.notice_ids for r in got} == {i: [i] for i in NOTICES}
 
 
+def test_whole_texts_of_long_licences_are_found(spark):
+    ids = ["Apache-2.0", "CC0-1.0", "GPL-1.0-only", "GPL-2.0-only", "GPL-3.0-only", "LGPL-2.0-only", "LGPL-2.1-only", "LGPL-3.0-only", "MPL-1.1", "MPL-2.0"]
+    known = known_licenses(spark).where("NOT notice").where(F.col("license_id").isin(ids))
+    docs = known.selectExpr("license_id AS doc_id", "concat('Copyright 2021 Ann Example\n', replace(upper(text), '[YYYY]', '2021')) AS text")
+    got = scan_licenses(docs).collect()
+    assert {r.doc_id for r in got} == set(ids) and all(r.license_id == r.doc_id for r in got)
+
+
 def test_main_text_leaves_out_the_rest_of_the_page(spark):
     page = (
         '<html><head><title>T</title><script>var a="<p>no</p>";</script></head><body><nav><ul><li><a href="/">Home</a></li></ul></nav>'
