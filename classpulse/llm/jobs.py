@@ -34,11 +34,12 @@ def near_duplicate_documents(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def contaminated_documents(spark: SparkSession, source_dir: str) -> DataFrame:
-    """How much of each document is benchmark text, and a digest of the items found."""
-    judged = decontamination.decontaminate(table(spark, source_dir, "documents"), table(spark, source_dir, "benchmark"), clean=False)
+    """How much of each document is benchmark text, and digests of the items found and of the text without them."""
+    judged = decontamination.decontaminate(table(spark, source_dir, "documents"), table(spark, source_dir, "benchmark"))
     return judged.select(
         "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), "contaminated",
+        F.sha2("clean_text", 256).alias("clean_sha256"),
     )
 
 

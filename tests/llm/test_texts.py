@@ -1,10 +1,11 @@
 """Decontamination, licences, main text and the two classifiers on small tables made for the tests."""
 
+import hashlib
 import random
 
 from pyspark.sql import functions as F
 
-from classpulse.llm import quality, toxicity
+from classpulse.llm import jobs, quality, toxicity
 from classpulse.llm.decontamination import decontaminate, drop_contaminated
 from classpulse.llm.license_scan import NOTICES, known_licenses, scan_licenses
 from classpulse.llm.main_text import extract_main_text
@@ -40,6 +41,14 @@ def test_decontamination_matches_brute_force(spark):
     assert decontaminate(docs, benchmark.limit(0)).where("contaminated").count() == 0
 
 
+def test_contaminated_documents_are_cut(spark, scratch):
+    item = " ".join(f"b{k}" for k in range(13))
+    spark.createDataFrame([(1, f"Before {item} after."), (2, "Other words.")], "doc_id long, text string").write.parquet(f"{scratch}/documents.parquet")
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    got = {r.doc_id: r.clean_sha256 for r in jobs.contaminated_documents(spark, scratch).collect()}
+    assert got == {i: hashlib.sha256(t).hexdigest() for i, t in ((1, b"Before  after."), (2, b"Other words."))}
+
+
 def test_licences_are_found_in_any_spelling(spark):
     text = {r.license_id: r.text for r in known_licenses(spark).where("NOT notice").collect()}
     rows = [
