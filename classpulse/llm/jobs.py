@@ -102,6 +102,10 @@ def benchmark_matches(spark: SparkSession, source_dir: str) -> DataFrame:
     return ranked_search.ranked_search(table(spark, source_dir, "documents"), table(spark, source_dir, "benchmark"))
 
 
+def _of_kinds(*kinds: str) -> Column:
+    return F.filter("spans", lambda s: s.kind.isin(*kinds))
+
+
 def _listed(spans: Column) -> Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
 
@@ -109,11 +113,8 @@ def _listed(spans: Column) -> Column:
 def personal_data_in_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """How much personal data each document holds, where it lies, and a digest of the text without it."""
     found = personal_data.find_personal_data(table(spark, source_dir, "documents"))
-    base = F.filter("spans", lambda s: s.kind.isin(*personal_data.BASE_KINDS))
-    counts = [
-        F.size(F.filter("spans", lambda s, kind=kind: s.kind == kind)).cast("long").alias(f"n_{kind}")
-        for kind in personal_data.BASE_KINDS
-    ]
+    base = _of_kinds(*personal_data.BASE_KINDS)
+    counts = [F.size(_of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in personal_data.BASE_KINDS]
     return found.select(
         "doc_id", *counts, F.sha2(_listed(base), 256).alias("base_sha256"), _listed(F.col("spans")).alias("spans"),
         F.sha2("clean_text", 256).alias("clean_sha256"),
