@@ -17,10 +17,10 @@ import datetime as dt
 import inspect
 import json
 
-from classpulse.plans import daily, funnel, monitoring, parents, pronunciation, students
+from classpulse.plans import accounts, daily, funnel, monitoring, parents, pronunciation, students
 from classpulse.streaming import jobs as streams
 
-MODULES = (pronunciation, parents, students, funnel, monitoring, streams)
+MODULES = (pronunciation, parents, students, accounts, funnel, monitoring, streams)
 
 #: Names of results whose job function is named differently.
 RESULTS = {

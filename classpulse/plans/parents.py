@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from classpulse import schemas
-from classpulse.constants import DEFAULT_AS_OF, FEATURE_WINDOW_DAYS, MIN_PAY_AMOUNT
-from classpulse.operators import households, insights, parents
+from classpulse.constants import CURRENT_VERSION, DEFAULT_AS_OF, FEATURE_WINDOW_DAYS, MIN_PAY_AMOUNT
+from classpulse.operators import drift, households, insights, parents, reading, retention
 from classpulse.session import ensure_checkpoint_dir, job_output_dir
 from classpulse.sources import files
 from classpulse.sources.daily_table import read_days, replace_day, replace_days
-from classpulse.sources.tables import as_date, read_table, scan_date_window
+from classpulse.sources.tables import as_date, current_rows, read_table, scan_date_window, trailing_window
 
 
 def _t(spark, src, name):
@@ -215,8 +215,36 @@ def parent_feature_daily(
     return read_days(spark, out, schema, d, d)
 
 
+def parent_feature_drift(
+    spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF, base=None, out: str | None = None, log_root: str | None = None
+) -> DataFrame:
+    """Write day ``as_of``'s drift: each parent feature's missing values, mean and distribution against day ``base``.
+
+    ``base`` is the day before by default. Every parent counts once.
+    """
+    out = out or job_output_dir(spark, "parent_feature_drift")
+    d = as_date(as_of)
+    days = [d, as_date(base) if base else d - dt.timedelta(days=1)]
+    wide = [parent_features(spark, source_dir, day, log_root).dropDuplicates(["u_parent_id"]) for day in days]
+    rows = drift.feature_drift(*wide, [c for c in wide[0].columns if c != "u_parent_id"])
+    replace_day(rows.withColumn("dt", F.lit(d)), out, d)
+    return read_days(spark, out, schemas.FEATURE_DRIFT, d, d)
+
+
 # ---------------------------------------------------------------- households and analyses
 
+def article_recommendations(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF, top: int = 10) -> DataFrame:
+    """Current articles that each parent hasn't read but readers of the same articles have, over 181 days."""
+    clicks = trailing_window(_t(spark, source_dir, "article_clicks"), "dt", as_of, FEATURE_WINDOW_DAYS)
+    articles = current_rows(_catalog(spark, source_dir, "article"), "dp", CURRENT_VERSION).select(F.col("id").alias("article_id"))
+    return reading.recommend_articles(reading.distinct_reads(clicks, articles), top)
+
+
+def parent_retention_weekly(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Per week of first login, the share of parents active in each later week up to ``as_of``."""
+    return retention.weekly_retention(_t(spark, source_dir, "accounts"), _t(spark, source_dir, "parent_activity"), as_of)
+
+
 def household_components(spark: SparkSession, source_dir: str) -> DataFrame:
     """Households: connected components of the current parent-child links."""
     ensure_checkpoint_dir(spark)

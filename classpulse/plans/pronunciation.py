@@ -21,8 +21,8 @@ from classpulse.constants import (
     LOW_SCORE_THRESHOLD,
     PRONUNCIATION_WINDOW_DAYS,
 )
-from classpulse.operators import insights, lexicon, oral, prompts
-from classpulse.session import ensure_checkpoint_dir, job_output_dir
+from classpulse.operators import insights, lexicon, oral, practice, prompts
+from classpulse.session import ensure_checkpoint_dir, job_output_dir, stored
 from classpulse.sources import files
 from classpulse.sources.daily_table import read_days, replace_day, replace_days
 from classpulse.sources.tables import as_date, read_table
@@ -97,6 +97,11 @@ def report(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF, normalize:
     return rows.withColumn("dt", F.lit(as_date(as_of)))
 
 
+def phoneme_means(spark: SparkSession, source_dir: str, as_of) -> DataFrame:
+    """Per student and phoneme of the report, mean and minimum score: ``userid, phonetic, score_mean, score_min``."""
+    return oral.phoneme_score_summary(portfolio(spark, source_dir, as_of)).withColumnRenamed("p", "phonetic")
+
+
 def utterances(spark: SparkSession, source_dir: str, start=DETAIL_START, end=DETAIL_END) -> DataFrame:
     """Utterances of the oral exercises of ``start..end``."""
     return oral.explode_attempt_details(read_table(spark, source_dir, "result_details"), start, end)
@@ -181,6 +186,24 @@ def phonetic_report_daily(
     return read_days(spark, out, schemas.PHONETIC_REPORT, d, d)
 
 
+def practice_plan_daily(
+    spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF, out: str | None = None, n: int = 10, k: int = 3
+) -> DataFrame:
+    """Write day ``as_of``'s practice plan: per student, ``n`` new words that train the ``k`` weakest phonemes.
+
+    Words that equal a prompt of the student's scored attempts in the
+    pronunciation window are left out. The result replaces day D of the plan table.
+    """
+    out = out or job_output_dir(spark, "practice_plan")
+    d = as_date(as_of)
+    attempts = stored(window_scores(spark, source_dir, d).select("userid", "text", "pronunciation", "audio"), "window_scores")
+    words = stored(phoneme_lexicon(spark, source_dir), "lexicon")
+    means = oral.phoneme_score_summary(oral.phoneme_portfolio(oral.worst_attempts(attempts), words)).withColumnRenamed("p", "phonetic")
+    plan = practice.practice_plan(insights.weakest_phonemes_topk(means, k), words, attempts, n)
+    replace_day(plan.withColumn("dt", F.lit(d)), out, d)
+    return read_days(spark, out, schemas.PRACTICE_PLAN, d, d)
+
+
 def phoneme_lexicon_build(spark: SparkSession, source_dir: str, out: str | None = None) -> DataFrame:
     """Build the phrase-to-phoneme lexicon, write it as JSON lines and return it as read back."""
     out = out or job_output_dir(spark, "phoneme_lexicon")
@@ -310,14 +333,14 @@ def approx_phoneme_score_quantiles(spark: SparkSession, source_dir: str, as_of=D
 
 def phoneme_difficulty(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Per phoneme of the report: students, mean of mean scores, mean of minimum scores."""
-    return insights.phoneme_difficulty(report(spark, source_dir, as_of))
+    return insights.phoneme_difficulty(phoneme_means(spark, source_dir, as_of))
 
 
 def student_weakest_phonemes_topk(
     spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF, k: int = 3
 ) -> DataFrame:
     """Each student's ``k`` lowest-mean phonemes of the report."""
-    return insights.weakest_phonemes_topk(report(spark, source_dir, as_of), k)
+    return insights.weakest_phonemes_topk(phoneme_means(spark, source_dir, as_of), k)
 
 
 def student_phoneme_clusters(
@@ -325,4 +348,6 @@ def student_phoneme_clusters(
 ) -> DataFrame:
     """Pronunciation profiles: k-means clusters of students by per-phoneme mean score."""
     ensure_checkpoint_dir(spark)
-    return insights.phoneme_profile_clusters(report(spark, source_dir, as_of), k=k, seed=seed)
+    return insights.phoneme_profile_clusters(
+        stored(phoneme_means(spark, source_dir, as_of), "phoneme_means"), k=k, seed=seed
+    )

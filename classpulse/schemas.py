@@ -94,6 +94,10 @@ PHONETIC_REPORT = _struct(
     ("content", _S), ("url", _S), ("dt", _DATE),
 )
 
+PRACTICE_PLAN = _struct(
+    ("userid", _L), ("rank", _I), ("word", _S), ("covered", _I), ("dt", _DATE),
+)
+
 PARENT_LOG = _struct(
     ("userid", _L), ("flower", _L), ("artical", _L), ("walkman", _L), ("dt", _DATE),
 )
@@ -102,6 +106,15 @@ PARENT_PROFILE = _struct(
     ("parent_id", _L), ("wechat_act", _L), ("app_act", _L), ("brand", _S), ("dt", _DATE),
 )
 
+FEATURE_DRIFT = _struct(
+    ("feature", _S), ("null_share", _D), ("base_null_share", _D), ("mean", _D), ("base_mean", _D),
+    ("distance", _D), ("dt", _DATE),
+)
+
+USAGE_SESSION = _struct(
+    ("userid", _L), ("session_start", _TS), ("session_end", _TS), ("seconds", _D), ("events", _L), ("apps", _L),
+)
+
 LEXICON = T.StructType([
     T.StructField("word", _S, True),
     T.StructField("phonemes", T.ArrayType(_S, True), True),
