@@ -31,4 +31,4 @@ def collapse_space_pairs(c: Column) -> Column:
 
 def strip_spaces(c: Column) -> Column:
     """Remove spaces (not tabs) at both ends."""
-    return F.regexp_replace(c, r"^ +| +$", "")
+    return F.regexp_replace(c, r"^ +| +\z", "")

@@ -138,15 +138,16 @@ def explode_attempt_details(
 
     The detail text is parsed as a JSON array, so separators and text that
     looks like ``},{`` cannot split or merge utterances. A score is kept when
-    it is a JSON number or a string holding one.
+    it is a JSON number or a string holding one. An element that is no object
+    gives a row without content, score and URL.
     """
     rows = scan_date_window(details, "dt", start, end).where(
         F.col("practiceid").isin(list(practice_ids))
     )
     array = F.when(is_json(F.col("detail")) & F.json_array_length("detail").isNotNull(), F.col("detail"))
     # Entry by entry, so that one that isn't an object costs no other.
-    entries = rows.select("userid", F.explode(F.from_json(array, "array<string>")).alias("entry")).where(F.col("entry").startswith("{"))
-    parsed = entries.select("userid", F.from_json("entry", UTTERANCE).alias("u"))
+    entries = rows.select("userid", F.explode(F.from_json(array, "array<string>")).alias("entry"))
+    parsed = entries.select("userid", F.from_json(F.when(F.col("entry").startswith("{"), F.col("entry")), UTTERANCE).alias("u"))
     return parsed.select(
         "userid",
         F.col("u.content").alias("content"),

@@ -39,11 +39,11 @@ def clean_prompts(
     df = df.where(~t.rlike("[0-9]"))                                                # 1
     df = df.select(lower_ascii(t).alias("text"))                                     # 2
     df = df.select(F.regexp_replace(t, "[.,?!:…=]", "").alias("text"))               # 3
-    df = df.where(~t.rlike(rf"^({WORD_CHAR})\1$"))                                   # 4
-    df = df.where(~t.rlike(rf"^({WORD_CHAR})\s\1$"))                                 # 5
+    df = df.where(~t.rlike(rf"^({WORD_CHAR})\1\z"))                                  # 4
+    df = df.where(~t.rlike(rf"^({WORD_CHAR})\s\1\z"))                                # 5
     df = df.select(strip_spaces(t).alias("text"))                                    # 6
     df = df.select(collapse_space_pairs(t).alias("text"))                            # 7
-    df = df.where(~t.rlike(" [a-z]$"))                                               # 8
+    df = df.where(~t.rlike(r" [a-z]\z"))                                             # 8
     df = df.where(~t.rlike("^[b-z] "))                                               # 9
     df = df.where(~t.rlike(rf" {WORD_CHAR} "))                                       # 10
     df = df.select(collapse_space_pairs(t).alias("text"))                            # 11

@@ -20,6 +20,7 @@ KEEP_SPACES = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "
 
 # Phrase lists mark a missing phrase as \N, so that it survives a round trip
 # (a blank line would be skipped) and stays apart from the empty phrase ("").
+# A phrase that reads like the marker gets one more backslash.
 PHRASE_NULL = {"nullValue": "\\N"}
 
 
@@ -40,6 +41,9 @@ def write_phrase_list(df: DataFrame, path: str, fmt: str = "csv", single_file: b
     file; only use it for vocabularies (distinct phrases), whose size is
     bounded by the language, not by the traffic.
     """
+    if fmt == "csv":
+        phrase = F.col(df.columns[0])
+        df = df.select(F.when(phrase.rlike(r"^\\+N\z"), F.concat(F.lit("\\"), phrase)).otherwise(phrase).alias(df.columns[0]))
     out = df.repartition(1) if single_file else df
     w = out.write.mode("errorifexists")
     if fmt == "csv":
@@ -54,9 +58,8 @@ def read_phrase_list(spark: SparkSession, path: str, fmt: str = "csv", col: str
     """Load one phrase per line (CSV with quoting, or plain text)."""
     if fmt == "csv":
         schema = T.StructType([T.StructField(col, T.StringType())])
-        return spark.read.schema(schema).options(
-            header="false", multiLine="true", **KEEP_SPACES, **PHRASE_NULL
-        ).csv(path)
+        raw = spark.read.schema(schema).options(header="false", multiLine="true", **KEEP_SPACES, **PHRASE_NULL).csv(path)
+        return raw.select(F.regexp_replace(col, r"^\\(\\+N)\z", "$1").alias(col))
     if fmt == "text":
         return spark.read.text(path).withColumnRenamed("value", col)
     raise ValueError(f"unknown phrase list format {fmt!r}")

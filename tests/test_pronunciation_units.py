@@ -115,6 +115,9 @@ def test_clean_prompt_rules(spark):
     dropped = ["Room 101", "Aa", "B b", "size M", "I can swim.", "have a look", "rainbow"]
     got = [r.text for r in prompts.clean_prompts(phrases(spark, kept + dropped)).collect()]
     assert sorted(got) == ["a bag", "good morning"]
+    # A line break at the end is text like any other.
+    broken = [r.text for r in prompts.clean_prompts(phrases(spark, ["aa\n", "foo b\n", "big dog \n"])).collect()]
+    assert sorted(broken) == ["aa\n", "big dog \n", "foo b\n"]
     spaced = [r.text for r in prompts.clean_prompts(phrases(spark, ["  two   spaces  here"])).collect()]
     assert spaced == ["two spaces here"]
 

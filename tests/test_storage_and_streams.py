@@ -99,11 +99,12 @@ def test_lexicon_json_round_trip(spark, scratch):
 
 
 def test_phrase_list_keeps_edge_spaces_and_null(spark, scratch):
-    df = spark.createDataFrame([(" a ",), ("",), (None,), ('x,"y"',), ("two\nlines",)], "content string")
+    texts = [" a ", "", None, 'x,"y"', "two\nlines", "\\N", "\\\\N", "\\n", "a\\N"]
+    df = spark.createDataFrame([(t,) for t in texts], "content string")
     files.write_phrase_list(df, f"{scratch}/p", fmt="csv", single_file=True)
     assert len([p for p in os.listdir(f"{scratch}/p") if p.endswith(".csv")]) == 1
     back = files.read_phrase_list(spark, f"{scratch}/p", fmt="csv", col="content")
-    assert sorted(map(repr, (r.content for r in back.collect()))) == sorted(map(repr, [" a ", "", None, 'x,"y"', "two\nlines"]))
+    assert sorted(map(repr, (r.content for r in back.collect()))) == sorted(map(repr, texts))
 
 
 def split_feed(data_root, scratch, name, parts, shuffled=False):

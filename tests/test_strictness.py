@@ -37,7 +37,11 @@ def test_only_valid_json_is_read(spark):
     ]
     rows = spark.createDataFrame([(1, d) for d in details], "userid long, detail string").selectExpr("*", "13 AS practiceid", "date'2016-10-01' AS dt")
     got = explode_attempt_details(rows, "2016-10-01", "2016-10-01", practice_ids=[13]).collect()
-    assert [(r.content, r.score) for r in got] == [("a", 71.0), ("b", None), ("c", None), ("d", 6.5)]
+    assert [(r.content, r.score) for r in got] == [("a", 71.0), ("b", None), (None, None), ("c", None), ("d", 6.5)]
+    # Every element of an array gives a row, whatever it is.
+    mixed = spark.createDataFrame([(1, 13, '[{"content":"a"}, null, 5, "x", {}]')], "userid long, practiceid int, detail string").selectExpr("*", "date'2016-10-01' AS dt")
+    got = explode_attempt_details(mixed, "2016-10-01", "2016-10-01", practice_ids=[13]).collect()
+    assert [tuple(r) for r in got] == [(1, "a", None, None)] + 4 * [(1, None, None, None)]
     prompt = '{"sub_contents":[{"oral_dict":{"options":[{"text":"hi"}]}}]}'
     texts = spark.createDataFrame([(prompt,), (prompt + " x",), (prompt.replace('"', "'"),)], "t string")
     assert [r[0] for r in texts.select(first_prompt_text(F.col("t"))).collect()] == ["hi", None, None]
