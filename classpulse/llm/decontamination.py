@@ -174,16 +174,26 @@ def contamination_of(benchmark: DataFrame, window: int = WINDOW, longest: int =
 
     @F.pandas_udf("n_words long, n_hit long, items array<string>, contaminated boolean, clean_text string")
     def judge(texts: pd.Series) -> pd.DataFrame:
-        rows = []
-        for text in texts:
+        def search(text: str | None):
             h, start, end = words(text, LETTERS)
             hit, found = np.zeros(len(h), dtype=bool), set()
             for automaton in automata:
                 more, owners = automaton.value.hits(h)
                 hit |= more
                 found |= owners
+            return h, start, end, hit, found
+
+        rows = []
+        for text in texts:
+            h, start, end, hit, found = search(text)
             n = int(hit.sum())
-            cut = None if not clean else _cut(text, hit, start, end, longest) if n else text
+            cut, left = text if clean else None, hit
+            while clean and left.any():
+                before, cut = cut, _cut(cut, left, start, end, longest)
+                if cut == before:
+                    break
+                # What stood on both sides of a passage may be one itself.
+                _, start, end, left, _ = search(cut)
             rows.append((len(h), n, sorted(found), n > 0 and 100 * n >= coverage * len(h), cut))
         return pd.DataFrame(rows, columns=["n_words", "n_hit", "items", "contaminated", "clean_text"])
 
@@ -199,7 +209,7 @@ def decontaminate(docs: DataFrame, benchmark: DataFrame, **limits) -> DataFrame:
     occurrence of a window is hit. ``items`` lists the ids of the items whose
     windows occur, sorted as strings. A document is ``contaminated`` when at
     least ``coverage`` percent of its words are hit. ``clean_text`` is the text
-    without runs of more than ``longest`` hit words.
+    without runs of more than ``longest`` hit words; it holds none either.
 
     NULL texts have no words and stay NULL; items without words or without an
     id match nothing; an empty benchmark leaves every document clean. Each row
@@ -211,7 +221,19 @@ def decontaminate(docs: DataFrame, benchmark: DataFrame, **limits) -> DataFrame:
     return docs.select("doc_id", contamination_of(benchmark, **limits).alias("c")).select("doc_id", "c.*")
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that aren't contaminated, with all their columns."""
-    judged = docs.select(F.struct("*").alias("doc"), contamination_of(benchmark, clean=False).alias("c"))
-    return judged.where("NOT c.contaminated").select("doc.*")
+def remove_benchmark(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """``docs`` without contaminated rows, and without the benchmark passages of all others.
+
+    All columns stay; ``text`` is cut, and a column ``n_chars`` follows it where
+    it was. Other rows stay as they are, also those with a NULL or empty text;
+    repeated rows stay repeated.
+    """
+    judged = docs.select(F.struct("*").alias("doc"), contamination_of(benchmark).alias("c")).where("NOT c.contaminated")
+    new = {"text": F.col("c.clean_text"), "n_chars": F.char_length("c.clean_text")}
+
+    def column(field) -> Column:
+        old = F.col("doc")[field.name]
+        cut = F.when(F.col("c.n_hit") > 0, new[field.name].cast(field.dataType)).otherwise(old) if field.name in new else old
+        return cut.alias(field.name)
+
+    return judged.select(*map(column, docs.schema))

@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from classpulse.llm.sampling import hashed_sample
 from classpulse.operators.components import connected_components
 from classpulse.session import stored
 
@@ -45,7 +46,7 @@ def _by_size(batch: pa.RecordBatch) -> Iterator[tuple[int, pa.RecordBatch]]:
 
 def principal_axes(vectors: DataFrame) -> np.ndarray:
     """The leading principal axes of the commonest vector length, from ``AXIS_SAMPLE`` vectors."""
-    rows = vectors.orderBy(F.xxhash64("rep")).limit(AXIS_SAMPLE).select("vector").collect()
+    rows = hashed_sample(vectors, AXIS_SAMPLE, "rep").select("vector").collect()
     if not rows:
         return np.zeros((1, 0))
     sizes = [len(r.vector) for r in rows]

@@ -3,12 +3,17 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 from dataclasses import dataclass
 from html import unescape
 
-_TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<![^>]*>|<\?[^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^'\">])*)>|<(/?)([a-zA-Z][^\s/>]*)([^>]*)>", re.S
-)
+_OTHER = r"<!--.*?(?:-->|\Z)|<![^>]*>|<\?[^>]*>|"
+_PLAIN = r"<(/?)([a-zA-Z][^\s/>]*+)([^>]*+)>"
+_TOKEN = re.compile(_OTHER + r"<(/?)([a-zA-Z][^\s/>]*+)((?:\"[^\"]*+\"|'[^']*+'|[^'\">])*+)>|" + _PLAIN, re.S)
+#: The same for pages in which a quote isn't closed.
+_UNQUOTED = re.compile(_OTHER + r"(?!)()()()|" + _PLAIN, re.S)
+#: Elements inside one another that are told apart; deeper ones count as part of the last.
+DEPTH = 1024
 _NAMED = re.compile(r"""(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 #: Elements whose text is never shown as part of a page's body.
@@ -45,12 +50,20 @@ class Block:
 
 
 def blocks(html: str | None) -> list[Block]:
-    """The blocks of a page in page order. Inline elements don't end a block; broken markup never fails."""
+    """The blocks of a page in page order. Inline elements don't end a block; broken markup never fails.
+
+    The page is read once from start to end, so the time grows with its length only.
+    """
     html, out, at = html or "", [], 0
     stack: list[tuple[str, frozenset[str], frozenset[str]]] = [("", frozenset(), frozenset())]
     text: list[str] = []
     linked = 0
     _, around, near = stack[-1]
+    token, last, known = _TOKEN, html.rfind(">"), Counter()
+
+    def leave(k: int) -> None:
+        known.subtract(x[0] for x in stack[k:])
+        del stack[k:]
 
     def close() -> None:
         nonlocal linked
@@ -61,12 +74,13 @@ def blocks(html: str | None) -> list[Block]:
         linked = 0
 
     while True:
-        found = _TOKEN.search(html, at)
-        run = html[at : found.start() if found else len(html)]
+        # Behind the last end of a tag there is text, or a comment that isn't closed.
+        found = token.search(html, at) if at <= last else None
+        run = html[at : found.start()] if found else html[at:].partition("<!--")[0]
         if run:
             if stack[-1][0] == "head" and not run.isspace():
                 close()
-                stack.pop()
+                leave(len(stack) - 1)
             if not text:
                 _, around, near = stack[-1]
             text.append(run)
@@ -76,34 +90,38 @@ def blocks(html: str | None) -> list[Block]:
             close()
             return out
         at = found.end()
+        if found[5]:
+            token = _UNQUOTED
         tag = (found[2] or found[5] or "").lower()
         if not tag:
             continue
         if tag not in INLINE:
             close()
         if found[1] or found[4]:
-            for k in range(len(stack) - 1, 0, -1):
-                if stack[k][0] == tag:
-                    del stack[k:]
-                    break
+            if known[tag]:
+                leave(next(k for k in range(len(stack) - 1, 0, -1) if stack[k][0] == tag))
             continue
         if stack[-1][0] == "head" and tag not in IN_HEAD:
             close()
-            stack.pop()
+            leave(len(stack) - 1)
         if tag in VOID:
             continue
-        if _SELF_CLOSED.search(found[3] or found[6] or "") and (tag in FOREIGN or any(x[0] in FOREIGN for x in stack)):
+        named = found[3] or found[6] or ""
+        if named.endswith("/") and _SELF_CLOSED.search(named) and (tag in FOREIGN or any(x[0] in FOREIGN for x in stack)):
             continue
-        if tag in REPEATED:
+        if tag in REPEATED and known[tag]:
             for k in range(len(stack) - 1, 0, -1):
                 if stack[k][0] == tag:
-                    del stack[k:]
+                    leave(k)
                     break
                 if stack[k][0] in OUTER:
                     break
-        names = {f".{w.lower()}" for m in _NAMED.finditer(found[3] or found[6] or "") for w in _WORD.findall(m[1] or m[2] or m[3] or "")}
-        inside = stack[-1][1] | names | {tag} | ({"hidden"} if tag in HIDDEN else set())
-        stack.append((tag, inside, frozenset(names | {tag}) if tag in GROUPS or names and tag in OUTER else stack[-1][2]))
+        names = {f".{w.lower()}" for m in _NAMED.finditer(named) for w in _WORD.findall(m[1] or m[2] or m[3] or "")}
+        if len(stack) <= DEPTH:
+            inside = stack[-1][1] | names | {tag} | ({"hidden"} if tag in HIDDEN else set())
+            stack.append((tag, inside, frozenset(names | {tag}) if tag in GROUPS or names and tag in OUTER else stack[-1][2]))
+            known[tag] += 1
         if tag in RAW:
             end = RAW[tag].search(html, at)
-            at = end.start() if end else len(html)
+            # Beyond DEPTH the content has no element to hide it, so it is passed over with its end tag.
+            at = len(html) if not end else end.start() if stack[-1][0] == tag else end.end()

@@ -23,6 +23,7 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from classpulse.llm.sampling import hashed_rows
 from classpulse.llm.shared_files import opened
 from classpulse.llm.tokenizing import encoder, tokenizer_file
 from classpulse.session import job_output_dir, stored
@@ -39,10 +40,19 @@ def _packed(ids: bytes) -> tuple[bytes, int]:
 
 
 def train_dictionary(docs: DataFrame, tokenizer: str, end_id: int, sample: int) -> bytes:
-    """A zstandard dictionary from the id arrays of ``sample`` documents; empty if they are too few to train on."""
-    rows = docs.orderBy(F.xxhash64("doc_id")).limit(sample).toLocalIterator()
-    encode = encoder(tokenizer).encode
-    samples = [_packed(ids + struct.pack("<I", end_id))[0][:DICTIONARY_BYTES] for ids in encode(r.text for r in rows)]
+    """A zstandard dictionary from the id arrays of ``sample`` documents; empty if they are too few to train on.
+
+    Texts are encoded where they lie; of a long one only the first
+    ``DICTIONARY_BYTES`` of its ids reach the driver.
+    """
+
+    def encoded(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            ids = [_packed(x + struct.pack("<I", end_id))[0][:DICTIONARY_BYTES] for x in encoder(tokenizer).encode(batch["text"])]
+            yield pd.DataFrame({"doc_id": batch["doc_id"].astype("Int64"), "ids": ids})
+
+    rows = hashed_rows(docs, sample, "doc_id").mapInPandas(encoded, "doc_id long, ids binary")
+    samples = [bytes(r.ids) for r in rows.orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample).collect()]
     try:
         return zstandard.train_dictionary(min(DICTIONARY_BYTES, max(256, sum(map(len, samples)) // 10)), samples).as_bytes()
     except zstandard.ZstdError:

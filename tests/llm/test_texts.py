@@ -2,13 +2,17 @@
 
 import hashlib
 import random
+import re
+import textwrap
+import time
 
 from pyspark.sql import functions as F
 
 from classpulse.llm import jobs, quality, toxicity
-from classpulse.llm.decontamination import decontaminate, drop_contaminated
+from classpulse.llm.decontamination import decontaminate, remove_benchmark
 from classpulse.llm.license_scan import NOTICES, known_licenses, scan_licenses
 from classpulse.llm.main_text import extract_main_text
+from classpulse.llm.page_blocks import blocks
 
 
 def test_decontamination_matches_brute_force(spark):
@@ -25,19 +29,27 @@ def test_decontamination_matches_brute_force(spark):
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").withColumn("items", F.lit(0))
     benchmark = spark.createDataFrame(items, "item_id long, text string")
     got = {r.doc_id: r for r in decontaminate(docs, benchmark).collect()}
-    for i, t in enumerate(texts):
-        w = "".join(c if c.isalnum() else " " for c in (t or "").lower()).split()
+
+    def search(w):
         hit, found = set(), set()
         for window, owners in windows.items():
             for k in range(len(w) - len(window) + 1):
                 if tuple(w[k : k + len(window)]) == window:
                     hit.update(range(k, k + len(window)))
                     found |= owners
+        return hit, found
+
+    for i, t in enumerate(texts):
+        w = "".join(c if c.isalnum() else " " for c in (t or "").lower()).split()
+        hit, found = search(w)
         r = got[i]
         assert (r.n_words, r.n_hit, r["items"], r.contaminated) == (len(w), len(hit), sorted(found), bool(hit) and 20 * len(hit) >= len(w))
         left = "".join(c if c.isalnum() else " " for c in (r.clean_text or "").lower()).split()
-        assert left == [x for k, x in enumerate(w) if k not in hit]
-    assert drop_contaminated(docs, benchmark).columns == docs.columns
+        while hit:
+            w = [x for k, x in enumerate(w) if k not in hit]
+            hit = search(w)[0]
+        assert left == w
+    assert remove_benchmark(docs, benchmark).schema == docs.schema
     assert decontaminate(docs, benchmark.limit(0)).where("contaminated").count() == 0
 
 
@@ -76,6 +88,25 @@ def test_whole_texts_of_long_licences_are_found(spark):
     assert {r.doc_id for r in got} == set(ids) and all(r.license_id == r.doc_id for r in got)
 
 
+def test_licences_are_found_in_any_line_length_and_only_unaltered(spark):
+    rows = []
+    for r in known_licenses(spark).where("NOT notice").collect():
+        paragraphs = [" ".join(p.split()) for p in re.split(r"\n\s*\n", r.text)]
+        rows.append((r.license_id, "\n\n".join(paragraphs)))
+        rows.append((r.license_id, "Copyright (c) 2021 Ann Example\n\n" + "\n\n".join(textwrap.fill(p, 60) for p in paragraphs)))
+        # Each paragraph of terms in turn would take long; three of them stand for all.
+        terms = [k for k, p in enumerate(paragraphs) if len(p.split()) > 12 and not p.startswith("Copyright")]
+        for k in {terms[0], terms[len(terms) // 2], terms[-1]}:
+            changed = [*paragraphs]
+            changed[k] += " Not on Sundays."
+            rows.append((None, "\n\n".join(changed)))
+    rows.append((None, next(t for i, t in rows if i == "Apache-2.0").replace("(c) You must retain", "(c) You must remove")))
+    docs = spark.createDataFrame([(k, t) for k, (_, t) in enumerate(rows)], "doc_id long, text string").repartition(8)
+    got = {r.doc_id: r.license_id for r in scan_licenses(docs).collect()}
+    same = {"0BSD": "0BSD"}
+    assert [(k, got[k]) for k, (i, _) in enumerate(rows) if got[k] != same.get(i, i)] == []
+
+
 def test_main_text_leaves_out_the_rest_of_the_page(spark):
     page = (
         '<html><head><title>T</title><script>var a="<p>no</p>";</script></head><body><nav><ul><li><a href="/">Home</a></li></ul></nav>'
@@ -92,6 +123,14 @@ def test_main_text_leaves_out_the_rest_of_the_page(spark):
     assert got == whole | {2: ("", 0), 3: ("", 0), 4: ("", 0), None: ("", 0)}
 
 
+def test_damaged_pages_take_little_time():
+    for part in ("<a ", '<a title=">" ', "<!x", '<a "\'>', '<div class="x">', "</x>", "<li></li>"):
+        start = time.perf_counter()
+        blocks("<b>" * 10_000 + part * (1_000_000 // len(part)))
+        assert time.perf_counter() - start < 20
+    assert [b.text for b in blocks("<p>a</p>b<!-- c")] == ["a", "b"]
+
+
 def held_out(data_root, spark, folds, out):
     docs, labels = (spark.read.parquet(f"{data_root}/sf0.1/{t}.parquet") for t in ("documents", "labels"))
     fold = F.crc32(F.col("doc_id").cast("string")) % folds
