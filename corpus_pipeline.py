@@ -26,8 +26,8 @@ def without_near_duplicates(spark: SparkSession, docs: DataFrame, source_dir: st
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Documents of which less than a twentieth is benchmark text."""
-    return decontamination.drop_contaminated(docs, table(spark, source_dir, "benchmark"))
+    """Documents of which less than a twentieth is benchmark text, with those passages cut."""
+    return decontamination.remove_benchmark(docs, table(spark, source_dir, "benchmark"))
 
 
 def packed(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
