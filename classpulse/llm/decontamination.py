@@ -168,7 +168,7 @@ def _automata(benchmark: DataFrame, window: int) -> list:
 def contamination_of(benchmark: DataFrame, window: int = WINDOW, longest: int = 0, coverage: int = 5, clean: bool = True) -> Column:
     """A column for rows with ``text``: the struct that ``decontaminate`` returns.
 
-    Without ``clean``, ``clean_text`` is NULL.
+    ``clean_text`` is NULL where no word is hit, so whole texts don't travel back, and always without ``clean``.
     """
     automata = _automata(benchmark, window)
 
@@ -187,7 +187,7 @@ def contamination_of(benchmark: DataFrame, window: int = WINDOW, longest: int =
         for text in texts:
             h, start, end, hit, found = search(text)
             n = int(hit.sum())
-            cut, left = text if clean else None, hit
+            cut, left = text if clean and n else None, hit
             while clean and left.any():
                 before, cut = cut, _cut(cut, left, start, end, longest)
                 if cut == before:
@@ -197,7 +197,8 @@ def contamination_of(benchmark: DataFrame, window: int = WINDOW, longest: int =
             rows.append((len(h), n, sorted(found), n > 0 and 100 * n >= coverage * len(h), cut))
         return pd.DataFrame(rows, columns=["n_words", "n_hit", "items", "contaminated", "clean_text"])
 
-    return judge(F.col("text").cast("string"))
+    # Otherwise a filter on the result would have the texts judged twice.
+    return judge.asNondeterministic()(F.col("text").cast("string"))
 
 
 def decontaminate(docs: DataFrame, benchmark: DataFrame, **limits) -> DataFrame:
@@ -218,7 +219,9 @@ def decontaminate(docs: DataFrame, benchmark: DataFrame, **limits) -> DataFrame:
     longer item), all of which a task holds; ``limits`` are those of
     ``contamination_of``.
     """
-    return docs.select("doc_id", contamination_of(benchmark, **limits).alias("c")).select("doc_id", "c.*")
+    judged = docs.select("doc_id", F.col("text").cast("string").alias("text"), contamination_of(benchmark, **limits).alias("c"))
+    clean = F.when(F.col("c.n_hit") > 0, F.col("c.clean_text")).otherwise(F.col("text")) if limits.get("clean", True) else F.lit(None).cast("string")
+    return judged.select("doc_id", "c.n_words", "c.n_hit", "c.items", "c.contaminated", clean.alias("clean_text"))
 
 
 def remove_benchmark(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
