@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from classpulse.constants import ARPABET_TO_IPA, ARTICLE_IPA, ARTICLE_TOKEN
 from classpulse.functions.text_rules import ascii_letters_lower, lower_ascii, strip_spaces
+from classpulse.session import stored
 
 
 def load_pronouncing_dictionary(lines: DataFrame, col: str = "line") -> DataFrame:
@@ -162,7 +163,8 @@ def annotate_phonetics(df: DataFrame, col: str, dictionary: DataFrame) -> DataFr
 
     The distinct phrases are transcribed and joined back, so a frequent
     phrase is transcribed once however many rows carry it. NULL text gets
-    NULL ``ipa``.
+    NULL ``ipa``. The transcriptions are stored first: both sides of the join
+    then are plain shuffles, so adaptive execution can split a hot phrase.
     """
-    ipa = transcribe_ipa(df, dictionary, col).withColumnRenamed("text", "_phrase")
+    ipa = stored(transcribe_ipa(df, dictionary, col).withColumnRenamed("text", "_phrase"), "transcriptions")
     return df.join(ipa, df[col] == ipa["_phrase"], "left").drop("_phrase")

@@ -56,13 +56,12 @@ def replace_day(
 ) -> None:
     """Replace day ``day`` of the table at ``root`` with the rows of ``df`` for that day.
 
-    Writing the leaf folder in overwrite mode replaces exactly that day;
-    other days are not touched. An empty result still writes the (empty)
-    day, so stale rows from an earlier run disappear.
+    Other days are not touched. The new day is written aside and takes the old
+    one's place when it is complete, so a run that stops before leaves the old
+    day as it was. An empty result still writes the (empty) day, so stale rows
+    from an earlier run disappear.
     """
-    d = as_date(day)
-    rows = df.where(F.col(partition_col) == F.lit(d)).drop(partition_col)
-    rows.write.mode("overwrite").parquet(day_path(root, d, partition_col))
+    replace_days(df.sparkSession, lambda start, end: df, root, day, day, partition_col=partition_col)
 
 
 def iter_chunks(start: dt.date, end: dt.date, chunk_days: int) -> Iterator[tuple[dt.date, dt.date]]:

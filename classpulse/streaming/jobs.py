@@ -64,7 +64,8 @@ def parent_log_stream(
     q = run_day_rollup(
         logs,
         partial=lambda b: parents.parent_log_counts(b),
-        final=lambda s: s.groupBy("userid", "dt").agg(*[F.sum(n).cast("bigint").alias(n) for n in names]),
+        merge=lambda s: s.groupBy("userid", "dt").agg(*[F.sum(n).cast("bigint").alias(n) for n in names]),
+        final=lambda s: s,
         day_col="dt",
         table_root=f"{out}/table",
         state_root=f"{out}/state",
@@ -99,7 +100,8 @@ def registration_stream(
     q = run_day_rollup(
         leads,
         partial=partial,
-        final=lambda s: s.groupBy("create_date").agg(F.countDistinct("student_id").alias("students")),
+        merge=lambda s: s.distinct(),
+        final=lambda s: s.groupBy("create_date").agg(F.count("student_id").alias("students")),
         day_col="create_date",
         table_root=f"{out}/table",
         state_root=f"{out}/state",

@@ -1,18 +1,21 @@
 """Keep day-partitioned rollups exact while rows keep arriving, late ones included.
 
-Each micro-batch is reduced to partial results per day (``partial``) and
-written under ``<state>/<day>=<d>/batch=<id>/``; then every day the batch touched is
-recomputed from all partials of that day (``final``) and replaced in the
-output table. Writing a batch's partials is an overwrite keyed by the batch
-id, and the day recomputation reads only stored partials, so a batch that is
-replayed after a restart writes the same files and the same days again:
-nothing is lost or counted twice. Spark's own state store is not used, so
-state does not grow with the number of keys ever seen; it lives in the
-partial files, which are scanned per touched day.
+Each micro-batch is reduced to partial results per day (``partial``). For every
+day that it touches they are combined (``merge``) with the day's last state and
+written as its new state under ``<state>/<day>=<d>/batch=<id>/``; the day in the
+output table is replaced by what ``final`` makes of that. So a day reads one
+stored state, however many batches came before.
+
+A batch starts from the state before its own id and overwrites its own, so one
+that is replayed after a restart writes the same files and the same days again:
+nothing is lost or counted twice. States that this run wrote and that no replay
+can need are removed. Spark's own state store is not used, so memory does not
+grow with the number of keys ever seen.
 """
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -40,8 +43,22 @@ def read_feed_stream(spark: SparkSession, source_dir: str, name: str, schema, ma
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(source_dir)
 
 
+def _batches(spark: SparkSession, day_path: str) -> list[int]:
+    """Ids of the batches with a stored state below the folder of a day."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(day_path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    names = [s.getPath().getName() for s in fs.listStatus(p)] if fs.exists(p) else []
+    return sorted(int(n.removeprefix("batch=")) for n in names if n.startswith("batch="))
+
+
+def _remove(spark: SparkSession, path: str) -> None:
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
+
+
 def day_rollup_batch(
     partial: Callable[[DataFrame], DataFrame],
+    merge: Callable[[DataFrame], DataFrame],
     final: Callable[[DataFrame], DataFrame],
     day_col: str,
     table_root: str,
@@ -49,6 +66,8 @@ def day_rollup_batch(
 ) -> Callable[[DataFrame, int], None]:
     """The ``foreachBatch`` function of a day rollup (see the module docstring)."""
 
+    written: dict[str, list[str]] = defaultdict(list)
+
     def run(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         parts = partial(batch).persist()
@@ -56,8 +75,15 @@ def day_rollup_batch(
             days = [r[0] for r in parts.select(day_col).distinct().collect()]
             if not days:
                 return
+            folders = [f"{state_root.rstrip('/')}/{day_col}={d.isoformat()}" for d in days]
+            before = [(f, [b for b in _batches(spark, f) if b < batch_id]) for f in folders]
+            last = [f"{f}/batch={known[-1]}" for f, known in before if known]
+            state = parts
+            if last:
+                old = spark.read.option("basePath", state_root).parquet(*last)
+                state = merge(parts.unionByName(old.select(*[F.col(f.name).cast(f.dataType) for f in parts.schema])))
             (
-                parts.withColumn("batch", F.lit(batch_id))
+                state.withColumn("batch", F.lit(batch_id))
                 .hint("rebalance", day_col)
                 .write.mode("overwrite")
                 .option("partitionOverwriteMode", "dynamic")
@@ -66,16 +92,19 @@ def day_rollup_batch(
             )
         finally:
             parts.unpersist()
-        # Only the touched days' folders are listed and read.
-        paths = [f"{state_root.rstrip('/')}/{day_col}={d.isoformat()}" for d in days]
-        state = spark.read.option("basePath", state_root).parquet(*paths)
-        out = final(state.drop("batch"))
+        new = [f"{f}/batch={batch_id}" for f in folders]
+        out = final(spark.read.option("basePath", state_root).parquet(*new).drop("batch"))
         (
             out.hint("rebalance", day_col).write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(day_col)
             .parquet(table_root)
         )
+        for folder, path in zip(folders, new):
+            # A replay of this batch starts from the state before it; older ones are done with.
+            for done in written[folder][:-1]:
+                _remove(spark, done)
+            written[folder] = [*written[folder][-1:], path]
 
     return run
 
@@ -83,6 +112,7 @@ def day_rollup_batch(
 def run_day_rollup(
     stream: DataFrame,
     partial: Callable[[DataFrame], DataFrame],
+    merge: Callable[[DataFrame], DataFrame],
     final: Callable[[DataFrame], DataFrame],
     day_col: str,
     table_root: str,
@@ -94,7 +124,7 @@ def run_day_rollup(
     """Start the rollup. ``available_now`` drains what has arrived and stops; otherwise it
     runs every ``processing_time``. Progress is kept in ``checkpoint``."""
     w = stream.writeStream.foreachBatch(
-        day_rollup_batch(partial, final, day_col, table_root, state_root)
+        day_rollup_batch(partial, merge, final, day_col, table_root, state_root)
     ).option("checkpointLocation", checkpoint)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime=processing_time or "1 minute")
     return w.start()

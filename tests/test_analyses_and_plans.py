@@ -156,3 +156,25 @@ def test_clusters_of_an_empty_report_are_empty(spark):
 
     empty = spark.createDataFrame([], "userid bigint, phonetic string, score_mean double, score_min double, content string, url string")
     assert insights.phoneme_profile_clusters(empty).count() == 0
+
+
+def test_annotation_splits_a_hot_phrase(spark):
+    from classpulse.operators import lexicon
+
+    words = spark.createDataFrame([("red", 0, ["R", "EH", "D"])], "word string, variant int, phones array<string>")
+    rows = spark.range(60_000, numPartitions=12).selectExpr("id", "if(id % 3 = 0, 'red', concat('red ', id)) AS content", "repeat(uuid(), 3) AS url")
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "200KB", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "100KB",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
+    }
+    before = {k: spark.conf.get(k, None) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        out = lexicon.annotate_phonetics(rows, "content", words)
+        assert {tuple(r.ipa) for r in out.collect()} == {("r", "ɛ", "d")}
+        assert "skew=true" in out._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)

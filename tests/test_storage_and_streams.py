@@ -40,6 +40,16 @@ def test_replace_day_is_idempotent_and_empty_clears(spark, scratch):
     assert got == [(3, D2)]
 
 
+def test_a_day_stays_readable_when_its_replacement_stops(spark, scratch):
+    root = f"{scratch}/t"
+    replace_day(rows_of(spark, [(1, D1), (2, D1)]), root, D1)
+    # Made to fail in its last row, when others are written already.
+    broken = spark.range(1000, numPartitions=4).select(F.when(F.col("id") == 999, F.raise_error(F.lit("stopped")).cast("long")).otherwise(F.col("id")).alias("k"), F.lit(D1).alias("dt"))
+    with pytest.raises(Exception, match="stopped"):
+        replace_day(broken, root, D1)
+    assert sorted(r.k for r in read_days(spark, root, broken.schema, D1, D1).collect()) == [1, 2]
+
+
 def test_replace_days_restarts_and_clears_emptied_days(spark, scratch):
     root, progress = f"{scratch}/t", f"{scratch}/progress"
     schema = spark.createDataFrame([], "k long, dt date").schema
@@ -243,3 +253,18 @@ def test_streams_add_late_rows_to_their_own_day(spark, data_root, scratch):
     regs = jobs.registration_stream(spark, feeds, out=f"{scratch}/regs", max_files=1)
     expected = funnel.daily_registrations(read_table(spark, str(data_root / "odd"), "lead_log"))
     assert normalized(regs.collect()) == normalized(expected.select("create_date", "students").collect())
+
+
+def test_a_day_keeps_few_states_however_many_batches_touch_it(spark, scratch):
+    from classpulse.streaming.rollup import day_rollup_batch
+
+    run = day_rollup_batch(
+        partial=lambda b: b, merge=lambda s: s.distinct(), final=lambda s: s.groupBy("dt").agg(F.count("k").alias("n")),
+        day_col="dt", table_root=f"{scratch}/table", state_root=f"{scratch}/state",
+    )
+    for k in range(6):
+        run(rows_of(spark, [(k, D1), (0, D1)] + [(k, D2)] * (k == 2)), k)
+    assert sorted(os.listdir(f"{scratch}/state/dt={D1}")) == ["batch=4", "batch=5"]
+    run(rows_of(spark, [(5, D1), (0, D1)]), 5)  # replayed
+    got = {r.dt: r.n for r in spark.read.schema("n long, dt date").parquet(f"{scratch}/table").collect()}
+    assert got == {D1: 6, D2: 1}
