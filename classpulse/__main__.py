@@ -38,6 +38,7 @@ RESULTS = {
     "registered_parents": "registered",
     "parent_population": "population",
     "parent_channel_activity": "channel_activity",
+    "minimal_pairs": "word_minimal_pairs",
 }
 
 

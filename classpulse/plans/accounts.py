@@ -1,4 +1,4 @@
-"""Jobs over all accounts, of students and parents alike: usage sessions and the erasure of deleted people."""
+"""Jobs over all accounts, of students and parents alike: usage sessions, family reports and the erasure of deleted people."""
 
 from __future__ import annotations
 
@@ -6,9 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from classpulse import schemas
-from classpulse.operators import erasure, sessions
+from classpulse.constants import DEFAULT_AS_OF
+from classpulse.operators import erasure, family_report, oral, sessions
+from classpulse.plans import pronunciation
 from classpulse.session import job_output_dir, stored
-from classpulse.sources.tables import read_table, table_path
+from classpulse.sources.daily_table import read_days, replace_day
+from classpulse.sources.tables import as_date, read_table, scan_date_window, table_path
 
 
 def app_sessions(spark: SparkSession, source_dir: str, out: str | None = None) -> DataFrame:
@@ -19,6 +22,24 @@ def app_sessions(spark: SparkSession, source_dir: str, out: str | None = None) -
     return spark.read.schema(schemas.USAGE_SESSION).parquet(out).select(*schemas.USAGE_SESSION.names)
 
 
+def family_report_weekly(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF, out: str | None = None) -> DataFrame:
+    """Write day ``as_of`` of the weekly report for parents: each child's speaking, homework and app use.
+
+    Attempts are parsed once, for the week and for the phoneme report. The
+    result replaces day D of the report table.
+    """
+    out = out or job_output_dir(spark, "family_report")
+    d = as_date(as_of)
+    first, last = pronunciation.pronunciation_window(d)
+    scores = stored(pronunciation.scores(spark, source_dir, first, d).select("userid", "text", "pronunciation", "audio", "dt"), "scores")
+    worst = oral.worst_attempts(scan_date_window(scores, "dt", first, last))
+    phonemes = oral.weakest_phoneme_examples(oral.phoneme_portfolio(worst, pronunciation.phoneme_lexicon(spark, source_dir)))
+    accounts, links, homework, logs = (read_table(spark, source_dir, name) for name in ("accounts", "family_links", "homework", "app_log"))
+    report = family_report.family_report(accounts, links, scores, phonemes, homework, logs, d)
+    replace_day(report.withColumn("dt", F.lit(d)), out, d)
+    return read_days(spark, out, schemas.FAMILY_REPORT, d, d)
+
+
 def account_erasure(spark: SparkSession, source_dir: str, out: str | None = None) -> DataFrame:
     """Write a copy of every feed without deleted people; return what was removed: ``person_id, table_name, removed_rows``.
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from classpulse.operators import insights, oral
+from classpulse.operators import insights, oral, references
 from classpulse.sources.tables import read_table
 
 
@@ -18,3 +18,10 @@ def late_arrival_report(spark: SparkSession, source_dir: str) -> DataFrame:
 def payload_quality_daily(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per day and scoring mode: oral attempts and the share whose payload cannot be parsed."""
     return oral.payload_quality(read_table(spark, source_dir, "oral_results"))
+
+
+def broken_reference_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per feed column that names a person, question, article or phone: the rows whose value is unknown or missing."""
+    feeds = {name: read_table(spark, source_dir, name) for name in references.REFERENCES}
+    known = references.known_values(*(read_table(spark, source_dir, name) for name in ("accounts", "question_bank", "app_catalog")))
+    return references.broken_references(feeds, known)

@@ -10,7 +10,7 @@ from pyspark.sql import types as T
 
 from classpulse import schemas
 from classpulse.constants import CURRENT_VERSION, DEFAULT_AS_OF, FEATURE_WINDOW_DAYS, MIN_PAY_AMOUNT
-from classpulse.operators import drift, households, insights, parents, reading, retention
+from classpulse.operators import attribution, drift, households, insights, parents, reading, retention
 from classpulse.session import ensure_checkpoint_dir, job_output_dir
 from classpulse.sources import files
 from classpulse.sources.daily_table import read_days, replace_day, replace_days
@@ -245,6 +245,12 @@ def parent_retention_weekly(spark: SparkSession, source_dir: str, as_of=DEFAULT_
     return retention.weekly_retention(_t(spark, source_dir, "accounts"), _t(spark, source_dir, "parent_activity"), as_of)
 
 
+def payment_attribution(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each month's revenue by the channels that families used in the 30 days before they paid."""
+    touches = attribution.channel_days(_t(spark, source_dir, "parent_activity"), _t(spark, source_dir, "article_clicks"))
+    return attribution.attribute_payments(_t(spark, source_dir, "payments"), _t(spark, source_dir, "family_links"), touches)
+
+
 def household_components(spark: SparkSession, source_dir: str) -> DataFrame:
     """Households: connected components of the current parent-child links."""
     ensure_checkpoint_dir(spark)

@@ -21,7 +21,7 @@ from classpulse.constants import (
     LOW_SCORE_THRESHOLD,
     PRONUNCIATION_WINDOW_DAYS,
 )
-from classpulse.operators import insights, lexicon, oral, practice, prompts
+from classpulse.operators import insights, lexicon, minimal_pairs, oral, practice, prompts, ratings
 from classpulse.session import ensure_checkpoint_dir, job_output_dir, stored
 from classpulse.sources import files
 from classpulse.sources.daily_table import read_days, replace_day, replace_days
@@ -351,3 +351,13 @@ def student_phoneme_clusters(
     return insights.phoneme_profile_clusters(
         stored(phoneme_means(spark, source_dir, as_of), "phoneme_means"), k=k, seed=seed
     )
+
+
+def word_minimal_pairs(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Prompt words that differ in one sound, for exercises that tell two phonemes apart."""
+    return minimal_pairs.minimal_pairs(minimal_pairs.spoken_words(prompt_texts(spark, source_dir), dictionary(spark, source_dir)))
+
+
+def oral_skill_ratings(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Students' pronunciation and prompts' ease on one scale, each corrected for the other, over the pronunciation window."""
+    return ratings.skill_ratings(window_scores(spark, source_dir, as_of))

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from classpulse.constants import DEFAULT_AS_OF
-from classpulse.operators import insights, parents, students
+from classpulse.operators import insights, parents, streaks, students
 from classpulse.session import job_output_dir
 from classpulse.sources.daily_table import read_days, replace_day
 from classpulse.sources.tables import as_date, read_table
@@ -88,3 +90,16 @@ def student_feature_daily(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS
     wide = student_features(spark, source_dir, d).withColumn("dt", F.lit(d))
     replace_day(wide, out, d)
     return read_days(spark, out, wide.schema, d, d)
+
+
+def student_practice_streaks(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Each student's current and longest run of days with oral practice, homework, exams or math practice."""
+    feed = read_table(spark, source_dir, "student_feed").where(F.col("kind").isin("exam", "math") & (F.col("result_num") > 0))
+    rows = [
+        (read_table(spark, source_dir, "oral_results"), "userid", F.col("dt")),
+        (read_table(spark, source_dir, "result_details"), "userid", F.col("dt")),
+        (read_table(spark, source_dir, "homework"), "studentid", F.to_date("finished_at")),
+        (feed, "user_id", F.col("dt")),
+    ]
+    days = [df.select(F.col(who).alias("student_id"), day.alias("day")) for df, who, day in rows]
+    return streaks.practice_streaks(reduce(DataFrame.unionByName, days), as_of)

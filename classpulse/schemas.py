@@ -111,6 +111,12 @@ FEATURE_DRIFT = _struct(
     ("distance", _D), ("dt", _DATE),
 )
 
+FAMILY_REPORT = _struct(
+    ("parent_id", _L), ("student_id", _L), ("attempts", _L), ("pronunciation", _D), ("previous_pronunciation", _D),
+    ("homework", _L), ("homework_score", _D), ("app_days", _L), ("weak_phoneme", _S), ("example", _S), ("url", _S),
+    ("dt", _DATE),
+)
+
 USAGE_SESSION = _struct(
     ("userid", _L), ("session_start", _TS), ("session_end", _TS), ("seconds", _D), ("events", _L), ("apps", _L),
 )
