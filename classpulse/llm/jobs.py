@@ -70,10 +70,10 @@ def packed_documents(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def archived_pages(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Pages written to web archives and read back."""
+    """Pages written to web archives and read back in chunks, of which the last has the payload's size and digest."""
     files = web_archive.write_archives(table(spark, source_dir, "pages"))
-    return web_archive.read_archives(spark, files, payloads=False).select(
-        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"
+    return web_archive.read_archives(spark, files).where("last").select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", (F.col("chunk_no") + 1).alias("n_chunks")
     )
 
 
