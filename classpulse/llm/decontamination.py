@@ -7,18 +7,25 @@ tracked; stretches whose word pairs no item has cannot match and are skipped.
 
 from __future__ import annotations
 
+import pickle
+import uuid
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from classpulse.llm.shared_files import opened
 from classpulse.llm.text_hashing import LETTERS, mix, words
+from classpulse.session import job_output_dir
 
 WINDOW = 13
-#: Words of test items that one automaton holds; more items are dealt to several automata.
-AUTOMATON_WORDS = 1_000_000
+#: Text of test items that one automaton holds; more items are dealt to several automata.
+AUTOMATON_BYTES = 4_000_000
+#: Characters of documents that are searched with one automaton before the next.
+TOGETHER = 4_000_000
 
 
 class SuffixAutomaton:
@@ -152,17 +159,53 @@ def _cut(text: str, hit: np.ndarray, start: np.ndarray, end: np.ndarray, longest
     return b"".join([*out, data[at:]]).decode("utf-8", "replace")
 
 
-def _automata(benchmark: DataFrame, window: int) -> list:
-    """Broadcast automata of all items, fetched one by one."""
-    context, out, items, held = benchmark.sparkSession.sparkContext, [], [], 0
-    rows = benchmark.select(F.col("item_id").cast("string").alias("i"), F.col("text").cast("string").alias("t")).dropna()
-    for row in rows.toLocalIterator():
-        items.append((row.i, words(row.t, LETTERS)[0]))
-        held += len(items[-1][1])
-        if held >= AUTOMATON_WORDS:
-            out.append(context.broadcast(SuffixAutomaton(items, window)))
-            items, held = [], 0
-    return [*out, context.broadcast(SuffixAutomaton(items, window))] if items else out
+def store_automata(benchmark: DataFrame, window: int = WINDOW) -> list[str]:
+    """Build automata of all items in tasks, each of about ``AUTOMATON_BYTES`` of text; returns their files."""
+    items = benchmark.select(F.col("item_id").cast("string").alias("item_id"), F.col("text").cast("string").alias("text")).dropna()
+    size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    folder = job_output_dir(benchmark.sparkSession, "automata")
+
+    def build(rows: pd.DataFrame) -> pd.DataFrame:
+        path = f"{folder}/{uuid.uuid4().hex}"
+        with opened(path, "w") as file:
+            file.write(pickle.dumps(SuffixAutomaton([(i, words(t, LETTERS)[0]) for i, t in zip(rows["item_id"], rows["text"])], window)))
+        return pd.DataFrame({"path": [path]})
+
+    share = F.pmod(F.xxhash64("item_id", "text"), F.lit(1 + size // AUTOMATON_BYTES))
+    return [r.path for r in items.groupBy(share).applyInPandas(build, "path string").collect()]
+
+
+@lru_cache(maxsize=1)
+def _automaton(path: str) -> SuffixAutomaton:
+    """The automaton in a file; a worker holds one at a time."""
+    with opened(path) as file:
+        return pickle.loads(file.read())
+
+
+def _search(texts: list[str | None], automata: list[str]) -> list[tuple]:
+    """For each text the start and end of its words, which of them are hit, and the items found."""
+    read = [words(text, LETTERS) for text in texts]
+    out = [(start, end, np.zeros(len(h), dtype=bool), set()) for h, start, end in read]
+    for path in automata:
+        automaton = _automaton(path)
+        for (h, _, _), (_, _, hit, found) in zip(read, out):
+            more, owners = automaton.hits(h)
+            hit |= more
+            found |= owners
+    return out
+
+
+def _together(texts: pd.Series) -> Iterator[list[str | None]]:
+    """Texts in groups of up to ``TOGETHER`` characters, or one longer text."""
+    held, size = [], 0
+    for text in texts:
+        if held and size + len(text or "") > TOGETHER:
+            yield held
+            held, size = [], 0
+        held.append(text)
+        size += len(text or "")
+    if held:
+        yield held
 
 
 def contamination_of(benchmark: DataFrame, window: int = WINDOW, longest: int = 0, coverage: int = 5, clean: bool = True) -> Column:
@@ -170,31 +213,25 @@ def contamination_of(benchmark: DataFrame, window: int = WINDOW, longest: int =
 
     ``clean_text`` is NULL where no word is hit, so whole texts don't travel back, and always without ``clean``.
     """
-    automata = _automata(benchmark, window)
+    automata = store_automata(benchmark, window)
 
     @F.pandas_udf("n_words long, n_hit long, items array<string>, contaminated boolean, clean_text string")
     def judge(texts: pd.Series) -> pd.DataFrame:
-        def search(text: str | None):
-            h, start, end = words(text, LETTERS)
-            hit, found = np.zeros(len(h), dtype=bool), set()
-            for automaton in automata:
-                more, owners = automaton.value.hits(h)
-                hit |= more
-                found |= owners
-            return h, start, end, hit, found
-
         rows = []
-        for text in texts:
-            h, start, end, hit, found = search(text)
-            n = int(hit.sum())
-            cut, left = text if clean and n else None, hit
-            while clean and left.any():
-                before, cut = cut, _cut(cut, left, start, end, longest)
-                if cut == before:
-                    break
+        for group in _together(texts):
+            judged = _search(group, automata)
+            cut = {k: group[k] for k, (_, _, hit, _) in enumerate(judged) if clean and hit.any()}
+            left = {k: judged[k] for k in cut}
+            while left:
+                again = {k: _cut(cut[k], hit, start, end, longest) for k, (start, end, hit, _) in left.items()}
+                again = {k: text for k, text in again.items() if text != cut[k]}
+                cut |= again
                 # What stood on both sides of a passage may be one itself.
-                _, start, end, left, _ = search(cut)
-            rows.append((len(h), n, sorted(found), n > 0 and 100 * n >= coverage * len(h), cut))
+                searched = zip(again, _search(list(again.values()), automata))
+                left = {k: found for k, found in searched if found[2].any()}
+            for k, (_, _, hit, found) in enumerate(judged):
+                n = int(hit.sum())
+                rows.append((len(hit), n, sorted(found), n > 0 and 100 * n >= coverage * len(hit), cut.get(k)))
         return pd.DataFrame(rows, columns=["n_words", "n_hit", "items", "contaminated", "clean_text"])
 
     # Otherwise a filter on the result would have the texts judged twice.
@@ -215,8 +252,8 @@ def decontaminate(docs: DataFrame, benchmark: DataFrame, **limits) -> DataFrame:
     NULL texts have no words and stay NULL; items without words or without an
     id match nothing; an empty benchmark leaves every document clean. Each row
     of ``docs`` gives one row, repeated ids included; other columns are ignored.
-    Items are dealt to automata of at most ``AUTOMATON_WORDS`` words (or one
-    longer item), all of which a task holds; ``limits`` are those of
+    Items are dealt to automata of about ``AUTOMATON_BYTES`` of text, which tasks
+    build, store and hold one at a time; ``limits`` are those of
     ``contamination_of``.
     """
     judged = docs.select("doc_id", F.col("text").cast("string").alias("text"), contamination_of(benchmark, **limits).alias("c"))

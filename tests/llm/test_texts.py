@@ -6,16 +6,19 @@ import re
 import textwrap
 import time
 
+import pytest
 from pyspark.sql import functions as F
 
-from classpulse.llm import jobs, quality, toxicity
+from classpulse.llm import decontamination, jobs, quality, toxicity
 from classpulse.llm.decontamination import decontaminate, remove_benchmark
 from classpulse.llm.license_scan import NOTICES, known_licenses, scan_licenses
 from classpulse.llm.main_text import extract_main_text
 from classpulse.llm.page_blocks import blocks
 
 
-def test_decontamination_matches_brute_force(spark):
+@pytest.mark.parametrize("automaton_bytes", [4_000_000, 60])
+def test_decontamination_matches_brute_force(spark, monkeypatch, automaton_bytes):
+    monkeypatch.setattr(decontamination, "AUTOMATON_BYTES", automaton_bytes)
     rng = random.Random(8)
     vocabulary = [f"w{k}" for k in range(12)]
     items = [(i, " ".join(rng.choices(vocabulary, k=n))) for i, n in enumerate((1, 2, 5, 12, 13, 14, 40, 40))]
