@@ -1,23 +1,81 @@
-"""A bounded, balanced sample of labelled documents to fit a classifier on."""
+"""Training on every labelled document: tasks learn from shards of them, and what they learned is averaged."""
 
 from __future__ import annotations
 
+import math
+from collections.abc import Callable
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from classpulse.llm.sampling import hashed_sample
+from classpulse.session import stored
+
+#: Documents of a shard, about: so many are learned from in a row before models are averaged.
+SHARD = 4096
 
 
-def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, learn: Column, size: int) -> DataFrame:
-    """At most ``size`` documents with a label of 0 or 1, half of them of each class as far as there are.
+def labelled_documents(docs: DataFrame, labels: DataFrame, label: str, learn: Column) -> DataFrame:
+    """Every document with a label of 0 or 1: ``doc_id, text, lang, label``.
 
     ``labels`` has ``doc_id`` and the column ``label``; only its rows that meet
-    ``learn`` are used. The choice depends on the ids alone. Returns ``doc_id,
-    text, lang, label``. The sampled ids are broadcast, so ``docs`` is read
-    without a shuffle.
+    ``learn`` are used.
     """
     known = labels.where(learn & F.col("doc_id").isNotNull()).select("doc_id", F.col(label).cast("int").alias("label"))
-    half = [hashed_sample(known.where(F.col("label") == y), size // 2, "doc_id") for y in (0, 1)]
-    chosen = half[0].unionByName(half[1])
     lang = F.col("lang").cast("string") if "lang" in docs.columns else F.lit(None).cast("string")
-    return docs.select("doc_id", "text", lang.alias("lang")).join(F.broadcast(chosen), "doc_id")
+    return docs.select("doc_id", "text", lang.alias("lang")).join(known.where("label IN (0, 1)"), "doc_id")
+
+
+def class_sizes(labelled: DataFrame) -> list[int]:
+    """How many documents have label 0 and label 1."""
+    found = {r.label: r["count"] for r in labelled.groupBy("label").count().collect()}
+    return [found.get(0, 0), found.get(1, 0)]
+
+
+def shards(bags: DataFrame, total: int, name: str) -> DataFrame:
+    """``total`` rows of ``doc_id``, ``bag`` and more, stored as rows of about ``SHARD`` structs: ``docs``.
+
+    Shards and the order in them depend on ids and contents alone.
+    """
+    n = math.ceil(total / SHARD)
+    place = F.xxhash64("doc_id", "bag")
+    doc = F.struct(place.alias("place"), *[c for c in bags.columns if c != "doc_id"])
+    dealt = bags.select(F.pmod(place, F.lit(n)).alias("shard"), doc.alias("doc")).repartition(n, "shard")
+    return stored(dealt.groupBy("shard").agg(F.array_sort(F.collect_list("doc")).alias("docs")).select("docs"), name)
+
+
+def summed(rows: DataFrame, work: Callable[[pa.StructArray], np.ndarray], shape: tuple[int, int]) -> tuple[np.ndarray, np.ndarray]:
+    """The sum of the matrices that ``work`` makes of the shards, and for each row the number of shards where it isn't 0.
+
+    Rows are added in Spark, so the driver gets one matrix for any number of
+    shards. Sums are rounded to single precision, as their last digits depend on
+    the order of adding.
+    """
+    names = [f"v{i}" for i in range(shape[1])]
+
+    def each(batches):
+        for batch in batches:
+            for docs in batch.column("docs"):
+                made = work(docs.values)
+                at = np.flatnonzero(made.any(axis=1))
+                yield pa.RecordBatch.from_arrays([pa.array(at), *(pa.array(np.ascontiguousarray(c)) for c in made[at].T)], ["row", *names])
+
+    parts = rows.mapInArrow(each, ", ".join(["row long", *(f"{v} double" for v in names)]))
+    total = parts.groupBy("row").agg(F.count(F.lit(1)).alias("n"), *[F.sum(v).alias(v) for v in names]).toPandas()
+    sums, n = np.zeros(shape), np.zeros(shape[0])
+    sums[total["row"]], n[total["row"]] = total[names].to_numpy().astype(np.float32), total["n"]
+    return sums, n
+
+
+def averaged(rows: DataFrame, state: np.ndarray, learn: Callable[[np.ndarray, pa.StructArray], None]) -> np.ndarray:
+    """``state`` after each shard changed a copy of it by ``learn``: every row is the mean over the shards that changed it."""
+    shared = rows.sparkSession.sparkContext.broadcast(state)
+
+    def change(docs: pa.StructArray) -> np.ndarray:
+        new = shared.value.copy()
+        learn(new, docs)
+        return new - shared.value
+
+    sums, n = summed(rows, change, state.shape)
+    return state + sums / np.maximum(n, 1)[:, None]

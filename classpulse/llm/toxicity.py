@@ -6,28 +6,31 @@ hash in an embedding table, convolved by filters of several widths, max-pooled o
 
 from __future__ import annotations
 
-from collections import Counter
 from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from classpulse.llm.labelled import labelled_sample
+from classpulse.llm.labelled import averaged, class_sizes, labelled_documents, shards
 from classpulse.llm.text_hashing import LETTERS, stems, words
+from classpulse.session import stored
 
 WIDTHS = (1, 2, 3)
 FILTERS = 8
 SIZE = 12
-#: Documents that the classifier is fitted on, half of them toxic as far as there are.
-SAMPLE = 3000
 #: Lengths in bytes of the beginnings of words that have embeddings, too.
 STEMS = (4, 5, 6)
 #: Training documents in which a word must occur to have an embedding; all others count as 0.
 LEAST = 3
 #: Smoothed log-odds, a third of them, from which a word is worth an embedding.
 TELLING = 0.5
+#: Rows of parameters besides embeddings: filters, output weights and the bias.
+OTHERS = sum(WIDTHS) * FILTERS + len(WIDTHS) * FILTERS // SIZE + 1
+#: Thresholds to choose from.
+CUTS = np.linspace(0.25, 0.75, 501)
 
 
 def features(text: str | None) -> np.ndarray:
@@ -93,98 +96,177 @@ class ToxicityModel:
     _tables: list[np.ndarray] | None = None
     _likely: np.ndarray | None = None
 
-    def score(self, text: str | None) -> float:
-        z = float(self.pooled(self.tokens(text))[0] @ self.weights + self.bias)
+    def score_of(self, tokens: np.ndarray) -> float:
+        z = float(self.pooled(tokens)[0] @ self.weights + self.bias)
         return float(1 / (1 + np.exp(-np.clip(z, -30, 30))))
 
+    def score(self, text: str | None) -> float:
+        return self.score_of(self.tokens(text))
+
 
-def fit(texts: list[str | None], labels: list[int], langs: list[str | None], epochs: int = 4, rate: float = 0.05) -> ToxicityModel:
-    """Train on labelled texts; a fifth of them is kept back to calibrate the thresholds.
+def fit(bags: list[np.ndarray], labels: list[int], vocabulary: np.ndarray, state: np.ndarray | None = None, rate: float = 0.05) -> ToxicityModel:
+    """Train on documents' rows of the embedding table: one pass of gradient descent on the log loss.
 
-    A word's first embedding value starts as its smoothed log-odds, the others at
-    random. Without both classes every score is the share of toxic texts.
+    ``state`` has all parameters in rows of ``SIZE`` and is changed in place.
+    Without it nothing is toxic to the model.
     """
-    rng = np.random.default_rng(11)
+    vocabulary = np.asarray(vocabulary, dtype=np.uint64)
+    if state is None:
+        state = np.zeros((len(vocabulary) + 1 + OTHERS, SIZE))
+        state[-1, 0] = -30
     y = np.array(labels, dtype=float)
-    empty = ToxicityModel(np.zeros(0, np.uint64), np.zeros((1, SIZE)), [np.zeros((w, SIZE, FILTERS)) for w in WIDTHS], np.zeros(len(WIDTHS) * FILTERS), 0.0)
-    if not len(y) or y.min() == y.max():
-        empty.bias = -30.0 if not len(y) or y.max() == 0 else 30.0
-        return empty
-    order = rng.permutation(len(y))
-    held, used = order[: len(y) // 5], order[len(y) // 5 :]
-    sets = {i: np.unique(features(texts[i])) for i in used}
-    seen = [Counter(), Counter()]
-    for i, s in sets.items():
-        seen[int(y[i])].update(s.tolist())
-    counts = seen[0] + seen[1]
-    vocabulary = np.array(sorted(w for w, n in counts.items() if n >= LEAST), dtype=np.uint64)
-    n = [max(1, sum(y[used] == c)) for c in (0, 1)]
-    odds = np.array([np.log((seen[1][w] + 0.5) / (n[1] + 1)) - np.log((seen[0][w] + 0.5) / (n[0] + 1)) for w in vocabulary.tolist()])
-    support = np.array([counts[w] for w in vocabulary.tolist()])
-    odds = odds * support / (support + 10) / 3
-    vocabulary, odds = vocabulary[np.abs(odds) >= TELLING], odds[np.abs(odds) >= TELLING]
-    embedding = rng.normal(0, 0.05, (len(vocabulary) + 1, SIZE))
-    embedding[0] = 0
-    embedding[1:, 0] = odds
-    filters = [rng.normal(0, 0.1, (w, SIZE, FILTERS)) for w in WIDTHS]
-    for f in filters:
-        f[0, 0] += 0.5
-    model = ToxicityModel(vocabulary, embedding, filters, np.full(len(WIDTHS) * FILTERS, 0.2), -2.0)
-    tokens = {i: model.tokens(texts[i]) for i in order}
-    for epoch in range(epochs):
-        step = rate / (1 + epoch)
-        for batch in np.array_split(rng.permutation(used), max(1, len(used) // 16)):
-            model._tables = None
-            _learn(model, [tokens[i] for i in batch], y[batch], step)
-    model._tables = None
-    scores = np.array([_sigmoid(model.pooled(tokens[i])[0] @ model.weights + model.bias) for i in held])
-    for lang in {langs[i] for i in held if langs[i]}:
-        own = np.array([langs[i] == lang for i in held])
-        model.thresholds[lang] = threshold(scores[own], y[held][own])
-    return model
+    for batch in np.array_split(np.random.default_rng(11).permutation(len(y)), max(1, len(y) // 16)):
+        if len(batch):
+            _learn(state, [bags[i] for i in batch], y[batch], rate)
+    return model_of(vocabulary, state)
 
 
-def _sigmoid(z: float) -> float:
-    return float(1 / (1 + np.exp(-np.clip(z, -30, 30))))
+def model_of(vocabulary: np.ndarray, state: np.ndarray) -> ToxicityModel:
+    """The model whose parameters are the rows of ``state``: embeddings, filters by place, output weights and the bias."""
+    embedding, others = state[:-OTHERS], state[-OTHERS:]
+    places = others[: sum(WIDTHS) * FILTERS].reshape(sum(WIDTHS), FILTERS, SIZE).transpose(0, 2, 1)
+    weights = others[sum(WIDTHS) * FILTERS : -1].ravel()[: len(WIDTHS) * FILTERS]
+    return ToxicityModel(vocabulary, embedding, np.split(places, np.cumsum(WIDTHS)[:-1]), weights, float(others[-1, 0]))
 
 
-def _learn(model: ToxicityModel, batch: list[np.ndarray], y: np.ndarray, step: float) -> None:
-    """One step down the gradient of the log loss."""
-    for tokens, target in zip(batch, y):
-        top, where = model.pooled(tokens)
-        error = _sigmoid(top @ model.weights + model.bias) - target
-        back = np.clip(error * model.weights * (top > 0), -1, 1) * step
-        model.weights -= step * error * top
-        model.bias -= step * error
-        for g, (width, at) in enumerate(zip(WIDTHS, where)):
-            for k in range(width):
-                place = at - (width - 1 - k)
-                for f in np.flatnonzero((place >= 0) & (place < len(tokens)) & (back[g * FILTERS : (g + 1) * FILTERS] != 0)):
-                    known = tokens[place[f]]
-                    known = known[known > 0]
-                    d = back[g * FILTERS + f]
-                    old = model.filters[g][k, :, f].copy()
-                    model.filters[g][k, :, f] -= d * model.embedding[known].sum(axis=0)
-                    model.embedding[known] -= d * old
-
-
-def threshold(scores: np.ndarray, y: np.ndarray, least: int = 10) -> float:
-    """The cut from 0.25 to 0.75 with the fewest errors and nearest to 0.5; 0.5 for fewer than ``least`` toxic texts."""
-    if y.sum() < least or y.sum() == len(y):
-        return 0.5
-    order = np.argsort(scores)
-    s, t = scores[order], y[order]
-    cuts = np.clip((np.concatenate(([0], s)) + np.concatenate((s, [1]))) / 2, 0.25, 0.75)
-    errors = np.array([(t * (s < c) + (1 - t) * (s >= c)).sum() for c in cuts])
-    best = cuts[errors == errors.min()]
+def first_state(odds: np.ndarray) -> np.ndarray:
+    """Parameters to begin with: a word's first embedding value is its log-odds, the others are random."""
+    rng = np.random.default_rng(11)
+    state = np.zeros((len(odds) + 1 + OTHERS, SIZE))
+    state[1 : len(odds) + 1] = rng.normal(0, 0.05, (len(odds), SIZE))
+    state[1 : len(odds) + 1, 0] = odds
+    model = model_of(np.zeros(0, dtype=np.uint64), state)
+    for f in model.filters:
+        f[:] = rng.normal(0, 0.1, f.shape)
+        f[0, 0] += 0.5
+    model.weights[:] = 0.2
+    state[-1, 0] = -2
+    return state
+
+
+def _learn(state: np.ndarray, bags: list[np.ndarray], y: np.ndarray, step: float) -> None:
+    """One step down the gradient, summed over the documents, which lie in a row with gaps as wide as filters reach."""
+    gap, model = max(WIDTHS) - 1, model_of(np.zeros(0, dtype=np.uint64), state)
+    size = np.array([len(b) for b in bags]) + gap
+    first = np.cumsum(size) - size
+    tokens = np.zeros((size.sum() + 2 * gap, bags[0].shape[1]), dtype=np.int64)
+    for b, at in zip(bags, first):
+        tokens[at + gap : at + gap + len(b)] = b
+    x = model.embedding[tokens].sum(axis=1)
+    error_at, top = [], []
+    for filters in model.filters:
+        out = sum(x[k : k + size.sum()] @ f for k, f in enumerate(filters))
+        most = np.maximum.reduceat(out, first)
+        place = np.where(out == np.repeat(most, size, axis=0), np.arange(len(out))[:, None], len(out))
+        error_at.append(np.minimum.reduceat(place, first))
+        top.append(np.maximum(most, 0))
+    pooled = np.concatenate(top, axis=1)
+    error = 1 / (1 + np.exp(-np.clip(pooled @ model.weights + model.bias, -30, 30))) - y
+    back = np.clip(error[:, None] * model.weights * (pooled > 0), -1, 1) * step
+    model.weights -= step * error @ pooled
+    state[-1, 0] -= step * error.sum()
+    change = np.zeros_like(x)
+    for g, (filters, at) in enumerate(zip(model.filters, error_at)):
+        own = back[:, g * FILTERS : (g + 1) * FILTERS]
+        for k, f in enumerate(filters):
+            np.add.at(change, at + k, own[:, :, None] * f.T)
+            f -= np.einsum("df,dfs->sf", own, x[at + k])
+    row, column = np.nonzero(tokens)
+    np.subtract.at(model.embedding, tokens[row, column], change[row])
+
+
+def threshold(errors: np.ndarray) -> float:
+    """The cut with the fewest errors and nearest to 0.5, from the errors at each of ``CUTS``."""
+    best = CUTS[errors == errors.min()]
     return float(best[np.argmin(np.abs(best - 0.5))])
 
 
-def train_toxicity(docs: DataFrame, labels: DataFrame, learn: Column, sample: int = SAMPLE) -> ToxicityModel:
-    """Fit the classifier on at most ``sample`` documents whose row in ``labels`` (``doc_id, toxic``) meets ``learn``."""
-    rows = labelled_sample(docs, labels, "toxic", learn, sample).orderBy("doc_id").toLocalIterator()
-    columns = list(zip(*((r.text, r.label, r.lang) for r in rows)))
-    return fit(*map(list, columns)) if columns else fit([], [], [])
+def telling_words(texts: DataFrame, clean: int, toxic: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the words, and of their beginnings, that tell toxic from clean texts, with their weakened log-odds.
+
+    ``texts`` has ``text, label``. Every text counts; the driver gets only words worth an embedding.
+    """
+
+    def count(batches):
+        for batch in batches:
+            for at in range(0, len(batch), 500):
+                part = batch.slice(at, 500)
+                sets = [np.unique(features(t)) for t in part.column("text").to_pylist()]
+                label = np.repeat(np.array(part.column("label").to_pylist(), dtype=float), [len(s) for s in sets])
+                found, which = np.unique(np.concatenate(sets), return_inverse=True)
+                n = [np.bincount(which, w, len(found)).astype(np.int64) for w in (1 - label, label)]
+                yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), *map(pa.array, n)], ["word", "clean", "toxic"])
+
+    counts = texts.select(F.col("text").cast("string"), "label").mapInArrow(count, "word long, clean long, toxic long")
+    n = F.col("clean") + F.col("toxic")
+    odds = F.log((F.col("toxic") + 0.5) / (toxic + 1)) - F.log((F.col("clean") + 0.5) / (clean + 1))
+    known = counts.groupBy("word").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")).where(n >= LEAST)
+    found = known.select("word", (odds * n / (n + 10) / 3).alias("odds")).where(F.abs("odds") >= TELLING).toPandas()
+    words_, odds_ = found["word"].to_numpy(dtype=np.int64).view(np.uint64), found["odds"].to_numpy(dtype=float)
+    order = np.argsort(words_)
+    return words_[order], odds_[order]
+
+
+def _bags(docs: pa.StructArray) -> list[np.ndarray]:
+    return [np.frombuffer(b, dtype=np.int32).reshape(-1, 1 + len(STEMS)) for b in docs.field("bag").to_pylist()]
+
+
+def thresholds(rows: DataFrame, model: ToxicityModel, least: int = 10) -> dict[str, float]:
+    """For each language with at least ``least`` toxic and any clean documents in shards, the best cut."""
+    shared = rows.sparkSession.sparkContext.broadcast(model)
+
+    def judge(batches):
+        for batch in batches:
+            for docs in batch.column("docs"):
+                score = [shared.value.score_of(b) for b in _bags(docs.values)]
+                below = np.searchsorted(CUTS, score, side="right")
+                yield pa.RecordBatch.from_arrays([docs.values.field("lang"), docs.values.field("label"), pa.array(below)], ["lang", "label", "below"])
+
+    judged = rows.mapInArrow(judge, "lang string, label int, below long").where("lang IS NOT NULL")
+    # A text is called toxic by the first ``below`` cuts.
+    table = judged.groupBy("lang", "below").agg(F.sum("label").alias("toxic"), F.count(F.lit(1)).alias("n")).toPandas()
+    out = {}
+    for lang, part in table.groupby("lang"):
+        toxic, n = (np.bincount(part["below"], part[c], len(CUTS) + 1) for c in ("toxic", "n"))
+        if least <= toxic.sum() < n.sum():
+            missed, wrong = np.cumsum(toxic)[:-1], (n - toxic)[::-1].cumsum()[::-1][1:]
+            out[lang] = threshold(missed + wrong)
+    return out
+
+
+def train_toxicity(docs: DataFrame, labels: DataFrame, learn: Column, epochs: int = 4) -> ToxicityModel:
+    """Train on every document whose row in ``labels`` (``doc_id, toxic``) meets ``learn``.
+
+    A fifth of them calibrates the thresholds, the others give words, embeddings
+    and weights: shards of them are learned from in tasks and averaged after
+    each pass. Without both classes every score is the share of toxic texts.
+    """
+    labelled = labelled_documents(docs, labels, "toxic", learn)
+    held = F.pmod(F.xxhash64("doc_id"), F.lit(5)) == 0
+    clean, toxic = class_sizes(labelled.where(~held))
+    if not clean or not toxic:
+        model = fit([], [], [])
+        model.bias = 30.0 if toxic else -30.0
+        return model
+    vocabulary, odds = telling_words(labelled.where(~held), clean, toxic)
+    state = first_state(odds)
+    shared = docs.sparkSession.sparkContext.broadcast(model_of(vocabulary, state))
+
+    @F.pandas_udf("binary")
+    def bag(text: pd.Series) -> pd.Series:
+        return pd.Series([shared.value.tokens(t).astype(np.int32).tobytes() for t in text], dtype=object)
+
+    bags = stored(labelled.select("doc_id", "label", "lang", held.alias("held"), bag(F.col("text").cast("string")).alias("bag")), "known_words")
+    used = shards(bags.where("NOT held"), clean + toxic, "shards")
+    for epoch in range(epochs):
+
+        def one_pass(own: np.ndarray, docs: pa.StructArray, rate: float = 0.05 / (1 + epoch)) -> None:
+            fit(_bags(docs), docs.field("label").to_pylist(), vocabulary, own, rate)
+
+        state = averaged(used, state, one_pass)
+    model = model_of(vocabulary, state)
+    model.thresholds = thresholds(shards(bags.where("held"), (clean + toxic) // 4 + 1, "held_shards"), model)
+    return model
 
 
 def toxicity_of(docs: DataFrame, model: ToxicityModel) -> Column:

@@ -6,11 +6,13 @@ import re
 import textwrap
 import time
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from classpulse.llm import decontamination, jobs, quality, toxicity
 from classpulse.llm.decontamination import decontaminate, remove_benchmark
+from classpulse.llm.labelled import shards
 from classpulse.llm.license_scan import NOTICES, known_licenses, scan_licenses
 from classpulse.llm.main_text import extract_main_text
 from classpulse.llm.page_blocks import blocks
@@ -159,3 +161,36 @@ def test_quality_on_held_out_documents(spark, data_root):
     odd = spark.createDataFrame([(1, None), (2, ""), (3, "!")], "doc_id long, text string")
     assert all(0 <= r.score <= 1 for r in quality.score_quality(odd, model).collect())
     assert quality.fit([], []).score("any") == 0.5
+
+
+def test_classifiers_learn_from_every_labelled_document(spark):
+    # Words made up for the test: each marks 20 documents, too few to be told from chance in a part of them.
+    word = [f"{k * 7919 % 65536:04x}{k:03d}" for k in range(400)]
+    rows = [(i, f"a text with {word[i % 400]} in it" + "!" * (i % 7), i % 2) for i in range(8000)]
+    docs = spark.createDataFrame([r[:2] for r in rows], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, y, y) for i, _, y in rows], "doc_id long, quality int, toxic int")
+    model = toxicity.train_toxicity(docs, labels, F.lit(True))
+    assert sum((model.score(t) >= 0.5) == (y == 1) for _, t, y in rows) >= 0.97 * len(rows)
+    features = np.concatenate([quality.passages(t) for _, t, _ in rows])
+    model = quality.train_quality(docs, labels, F.lit(True), epochs=1)
+    assert np.allclose(model.mean, features.mean(axis=0), atol=1e-5) and np.allclose(model.scale, features.std(axis=0) + 1e-3, atol=1e-3)
+    size = [len(docs) for (docs,) in spark.createDataFrame([(i, b"") for i in range(9000)], "doc_id long, bag binary").transform(shards, 9000, "test").collect()]
+    assert sum(size) == 9000 and len(size) == 3
+
+
+def test_quality_gradients_are_those_of_the_loss():
+    rng = np.random.default_rng(1)
+    model, x, first, y = quality.QualityModel(), rng.normal(size=(7, quality.FEATURES)), np.array([0, 1, 4]), np.array([0.0, 1.0, 1.0])
+    model.p["z"][:] = rng.normal(size=quality.HIDDEN)
+
+    def loss():
+        s = model._forward(x, first)[-1]
+        return -np.mean(y * np.log(s) + (1 - y) * np.log(1 - s))
+
+    for name, found in model.gradient(x, first, y).items():
+        value = model.p[name].reshape(-1)
+        value[0] += 1e-5
+        above = loss()
+        value[0] -= 2e-5
+        assert found.ravel()[0] == pytest.approx((above - loss()) / 2e-5, abs=1e-7)
+        value[0] += 1e-5
