@@ -78,6 +78,26 @@ def test_practice_plans_skip_practised_words(spark):
     assert sorted(tuple(r) for r in plan) == [(1, 1, "ab", 2), (1, 2, "abc", 2), (1, 3, "a", 1), (2, 1, "abc", 2), (2, 2, "aa", 1)]
 
 
+def test_practice_plans_match_brute_force_without_holding_lists(spark):
+    rng = random.Random(3)
+    words = {f"w{k:03d}": sorted(rng.sample("abcdefgh", rng.randint(0, 6))) for k in range(300)}
+    weak = {u: set(rng.sample("abcdefgh", rng.randint(1, 3))) for u in range(40)}
+    done = {u: set(rng.sample(sorted(words), 280 if u == 7 else rng.choice([0, 1, 30]))) for u in weak}
+    plan = practice.practice_plan(
+        spark.createDataFrame([(u, p) for u, ps in weak.items() for p in ps], "userid long, phonetic string"),
+        spark.createDataFrame(list(words.items()), "word string, phonemes array<string>"),
+        spark.createDataFrame([(u, w) for u, ws in done.items() for w in ws], "userid long, text string"), n=5,
+    )
+    expected = []
+    for u, ps in weak.items():
+        found = sorted((-len(ps & set(own)), len(own), w) for w, own in words.items() if ps & set(own) and w not in done[u])
+        expected += [(u, rank, w, -covered) for rank, (covered, _, w) in enumerate(found[:5], 1)]
+    assert sorted(tuple(r) for r in plan.collect()) == sorted(expected)
+    # Lists of words or of practised texts in one row would grow with the lexicon.
+    steps = plan._jdf.queryExecution().executedPlan().toString()
+    assert "collect_list" not in steps and "array_contains" not in steps
+
+
 def test_drift_is_the_greatest_distance_of_distributions(spark):
     rng = random.Random(4)
     sides = [[(rng.choice([None, *range(40)]), rng.gauss(shift, 1), None, 7 if shift else None) for _ in range(n)] for n, shift in ((500, 0.5), (300, 0))]
