@@ -16,15 +16,16 @@ from classpulse.session import stored
 SHARD = 4096
 
 
-def labelled_documents(docs: DataFrame, labels: DataFrame, label: str, learn: Column) -> DataFrame:
+def labelled_documents(docs: DataFrame, labels: DataFrame, label: str, learn: Column, content: Column | None = None) -> DataFrame:
     """Every document with a label of 0 or 1: ``doc_id, text, lang, label``.
 
     ``labels`` has ``doc_id`` and the column ``label``; only its rows that meet
-    ``learn`` are used.
+    ``learn`` are used. ``content`` replaces ``text``; it is computed before the
+    join, so that a large join moves it and not the texts.
     """
     known = labels.where(learn & F.col("doc_id").isNotNull()).select("doc_id", F.col(label).cast("int").alias("label"))
     lang = F.col("lang").cast("string") if "lang" in docs.columns else F.lit(None).cast("string")
-    return docs.select("doc_id", "text", lang.alias("lang")).join(known.where("label IN (0, 1)"), "doc_id")
+    return docs.select("doc_id", F.col("text") if content is None else content, lang.alias("lang")).join(known.where("label IN (0, 1)"), "doc_id")
 
 
 def class_sizes(labelled: DataFrame) -> list[int]:

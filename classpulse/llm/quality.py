@@ -160,7 +160,8 @@ def train_quality(docs: DataFrame, labels: DataFrame, learn: Column, epochs: int
     def bag(text: pd.Series) -> pd.Series:
         return pd.Series([passages(t).astype(np.float32).tobytes() for t in text], dtype=object)
 
-    rows = shards(labelled.select("doc_id", "label", bag(F.col("text").cast("string")).alias("bag")), poor + good, "passages")
+    bags = labelled_documents(docs, labels, "quality", learn, bag(F.col("text").cast("string")).alias("bag"))
+    rows = shards(bags.select("doc_id", "label", "bag"), poor + good, "passages")
     n, total, squares = summed(rows, _moments, (FEATURES, 3))[0].T
     model.mean = total / n
     model.scale = np.sqrt(np.maximum(squares / n - model.mean**2, 0)) + 1e-3
