@@ -33,6 +33,20 @@ def test_encoder_gives_the_tokenizers_ids(plain):
     assert [np.frombuffer(x, "<u4").tolist() for x in WordEncoder(tokenizer_file()).encode(TEXTS)] == [plain(t) for t in TEXTS]
 
 
+def test_encoder_knows_words_apart_from_the_signs_behind_them(plain, monkeypatch):
+    encoder, new = WordEncoder(tokenizer_file()), []
+    encode_new = encoder._new
+    monkeypatch.setattr(encoder, "_new", lambda words: new.extend(words) or encode_new(words))
+    texts = ["Tune!!! tune*** lute", "lute!!! tune lute*** it's' x1,"]
+    for text in texts:
+        assert [np.frombuffer(x, "<u4").tolist() for x in encoder.encode([text])] == [plain(text)]
+    assert sorted(new) == ["!!!", "***", "it's'", "lute", "tune", "x1,"]
+    # Made up for the test: signs, marks that combine with letters, digits and letters in any order.
+    rng, parts = random.Random(3), ["'s", "'re", "ab", *"aZéΣσ'.,!*<>=_-$ \n\t1²½…€ßİǅ中~`^|\u0338\u0301\x00\x1f"]
+    odd = ["".join(rng.choices(parts, k=rng.randint(0, 30))) for _ in range(3000)]
+    assert [np.frombuffer(x, "<u4").tolist() for x in encoder.encode(odd)] == [plain(t) for t in odd]
+
+
 def test_best_fit_equals_sequential_best_fit():
     rng = random.Random(3)
     for _ in range(100):
