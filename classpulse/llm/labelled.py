@@ -6,6 +6,7 @@ import math
 from collections.abc import Callable
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,18 +15,53 @@ from classpulse.session import stored
 
 #: Documents of a shard, about: so many are learned from in a row before models are averaged.
 SHARD = 4096
+#: Places to which ids are hashed to find labels without a join.
+PLACES = 1 << 26
+#: Bytes of a bitmap that Spark builds.
+PART = 4096
+#: Marks of documents besides labels 0 and 1: without one, and not known without a join.
+NO_LABEL, OPEN = 2, 3
 
 
-def labelled_documents(docs: DataFrame, labels: DataFrame, label: str, learn: Column, content: Column | None = None) -> DataFrame:
+def labelled_documents(docs: DataFrame, labels: DataFrame, label: str, learn: Column) -> DataFrame:
     """Every document with a label of 0 or 1: ``doc_id, text, lang, label``.
 
     ``labels`` has ``doc_id`` and the column ``label``; only its rows that meet
-    ``learn`` are used. ``content`` replaces ``text``; it is computed before the
-    join, so that a large join moves it and not the texts.
+    ``learn`` are used. Most texts get their label where they are read. Only
+    those that ``_label_finder`` leaves open are moved to a join.
     """
-    known = labels.where(learn & F.col("doc_id").isNotNull()).select("doc_id", F.col(label).cast("int").alias("label"))
+    known = labels.where(learn & F.col("doc_id").isNotNull()).select("doc_id", F.col(label).cast("int").alias("label")).where("label IN (0, 1)")
     lang = F.col("lang").cast("string") if "lang" in docs.columns else F.lit(None).cast("string")
-    return docs.select("doc_id", F.col("text") if content is None else content, lang.alias("lang")).join(known.where("label IN (0, 1)"), "doc_id")
+    texts = docs.where("doc_id IS NOT NULL").select("doc_id", "text", lang.alias("lang"))
+    found = texts.withColumn("label", _label_finder(texts.select("doc_id"), known))
+    return found.where("label IN (0, 1)").unionByName(found.where(F.col("label") == OPEN).drop("label").join(known, "doc_id"))
+
+
+def _label_finder(ids: DataFrame, known: DataFrame) -> Column:
+    """A column for rows with ``doc_id``: the label, ``NO_LABEL``, or ``OPEN`` where only a join can tell.
+
+    Ids are hashed to ``PLACES`` places, and a bitmap for each label and for
+    none marks the places taken, so the driver gets a few megabytes at most. A
+    place that is marked once tells the label of all its ids; those with
+    several marks, or with several labels for one id, are open.
+    """
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(PLACES))
+    each = known.groupBy("doc_id").agg(F.min("label").alias("label"), F.count(F.lit(1)).alias("n"))
+    marks = F.when(F.col("n") == 1, F.array("label")).when(F.col("n") > 1, F.array(F.lit(0), F.lit(1))).otherwise(F.array(F.lit(NO_LABEL)))
+    marked = ids.join(each, "doc_id", "left").select(place.alias("place"), F.explode(marks).alias("mark"))
+    parts = marked.select("mark", F.expr(f"place div {8 * PART}").alias("part"), (F.col("place") % (8 * PART)).alias("bit")).repartition("part")
+    bitmaps = np.zeros((NO_LABEL + 1, PLACES // 8), dtype=np.uint8)
+    for r in parts.groupBy("part", "mark").agg(F.bitmap_construct_agg("bit").alias("bits")).toLocalIterator():
+        bitmaps[r.mark, r.part * PART : (r.part + 1) * PART] = np.frombuffer(r.bits, dtype=np.uint8)
+    shared = ids.sparkSession.sparkContext.broadcast(bitmaps)
+
+    @F.pandas_udf("int")
+    def find(place: pd.Series) -> pd.Series:
+        at = place.to_numpy()
+        taken = shared.value[:, at >> 3] >> (at & 7).astype(np.uint8) & 1
+        return pd.Series(np.where(taken.sum(axis=0) == 1, taken.argmax(axis=0), OPEN))
+
+    return find(place)
 
 
 def class_sizes(labelled: DataFrame) -> list[int]:

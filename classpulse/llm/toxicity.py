@@ -256,8 +256,8 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, learn: Column, epochs: in
     def bag(text: pd.Series) -> pd.Series:
         return pd.Series([shared.value.tokens(t).astype(np.int32).tobytes() for t in text], dtype=object)
 
-    known = labelled_documents(docs, labels, "toxic", learn, bag(F.col("text").cast("string")).alias("bag"))
-    bags = stored(known.select("doc_id", "label", "lang", held.alias("held"), "bag"), "known_words")
+    known = bag(F.col("text").cast("string"))
+    bags = stored(labelled.select("doc_id", "label", "lang", held.alias("held"), known.alias("bag")), "known_words")
     used = shards(bags.where("NOT held"), clean + toxic, "shards")
     for epoch in range(epochs):
 

@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from classpulse.llm import decontamination, jobs, quality, toxicity
+from classpulse.llm import decontamination, jobs, labelled, quality, toxicity
 from classpulse.llm.decontamination import decontaminate, remove_benchmark
 from classpulse.llm.labelled import shards
 from classpulse.llm.license_scan import NOTICES, known_licenses, scan_licenses
@@ -178,6 +178,27 @@ def test_classifiers_learn_from_every_labelled_document(spark):
     assert sum(size) == 9000 and len(size) == 3
 
 
+@pytest.mark.parametrize("places, stay", [(1 << 26, 0.95), (1 << 15, 0.7)])
+def test_texts_get_their_labels_where_they_are_read(spark, monkeypatch, places, stay):
+    monkeypatch.setattr(labelled, "PLACES", places)
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        ids = spark.range(0, 6000, 1, 4).select(F.when(F.col("id") % 50 > 0, F.col("id") - (F.col("id") % 7 == 0).cast("int")).alias("doc_id"))
+        docs = ids.select("doc_id", F.spark_partition_id().cast("string").alias("text"))
+        rows = [(i, (i % 5 == 0) + (i % 11 == 0)) for i in range(6000) if i % 3] + [(i, i % 2) for i in range(0, 6000, 40)] + [(None, 1), (7, None)]
+        labels = spark.createDataFrame(rows, "doc_id long, toxic int")
+        found = labelled.labelled_documents(docs, labels, "toxic", F.expr("doc_id % 4 > 0 OR doc_id % 40 = 0")).select("doc_id", "label", (F.col("text") == F.spark_partition_id().cast("string")).alias("stayed")).collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    known = {}
+    for i, y in rows:
+        if i is not None and y in (0, 1) and (i % 4 or i % 40 == 0):
+            known.setdefault(i, []).append(y)
+    assert sorted((r.doc_id, r.label) for r in found) == sorted((i, y) for (i,) in ids.collect() for y in known.get(i, []))
+    assert sum(r.stayed for r in found) >= stay * len(found)
+
+
 def test_quality_gradients_are_those_of_the_loss():
     rng = np.random.default_rng(1)
     model, x, first, y = quality.QualityModel(), rng.normal(size=(7, quality.FEATURES)), np.array([0, 1, 4]), np.array([0.0, 1.0, 1.0])
