@@ -61,7 +61,8 @@ def _label_finder(ids: DataFrame, known: DataFrame) -> Column:
         taken = shared.value[:, at >> 3] >> (at & 7).astype(np.uint8) & 1
         return pd.Series(np.where(taken.sum(axis=0) == 1, taken.argmax(axis=0), OPEN))
 
-    return find(place)
+    # Else the filters on the label would look it up a second time, in workers of their own.
+    return find.asNondeterministic()(place)
 
 
 def class_sizes(labelled: DataFrame) -> list[int]:
