@@ -6,7 +6,6 @@ import math
 from collections.abc import Callable
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,41 +27,34 @@ def labelled_documents(docs: DataFrame, labels: DataFrame, label: str, learn: Co
 
     ``labels`` has ``doc_id`` and the column ``label``; only its rows that meet
     ``learn`` are used. Most texts get their label where they are read. Only
-    those that ``_label_finder`` leaves open are moved to a join.
+    those that ``_with_labels`` leaves open are moved to a join.
     """
     known = labels.where(learn & F.col("doc_id").isNotNull()).select("doc_id", F.col(label).cast("int").alias("label")).where("label IN (0, 1)")
     lang = F.col("lang").cast("string") if "lang" in docs.columns else F.lit(None).cast("string")
     texts = docs.where("doc_id IS NOT NULL").select("doc_id", "text", lang.alias("lang"))
-    found = texts.withColumn("label", _label_finder(texts.select("doc_id"), known))
+    found = _with_labels(texts, known)
     return found.where("label IN (0, 1)").unionByName(found.where(F.col("label") == OPEN).drop("label").join(known, "doc_id"))
 
 
-def _label_finder(ids: DataFrame, known: DataFrame) -> Column:
-    """A column for rows with ``doc_id``: the label, ``NO_LABEL``, or ``OPEN`` where only a join can tell.
+def _with_labels(texts: DataFrame, known: DataFrame) -> DataFrame:
+    """``texts`` with ``label``: 0, 1, ``NO_LABEL``, or ``OPEN`` where only a join can tell.
 
     Ids are hashed to ``PLACES`` places, and a bitmap for each label and for
-    none marks the places taken, so the driver gets a few megabytes at most. A
-    place that is marked once tells the label of all its ids; those with
-    several marks, or with several labels for one id, are open.
+    none marks the places taken. A place that is marked once tells the label of
+    all its ids; those with several marks, or with several labels for one id,
+    are open. The bitmaps take a few megabytes at most for any number of ids, so
+    they are sent to the texts; Spark reads them without Python workers.
     """
     place = F.pmod(F.xxhash64("doc_id"), F.lit(PLACES))
+    part, bit = F.floor(place / (8 * PART)).alias("part"), (place % (8 * PART)).alias("bit")
     each = known.groupBy("doc_id").agg(F.min("label").alias("label"), F.count(F.lit(1)).alias("n"))
     marks = F.when(F.col("n") == 1, F.array("label")).when(F.col("n") > 1, F.array(F.lit(0), F.lit(1))).otherwise(F.array(F.lit(NO_LABEL)))
-    marked = ids.join(each, "doc_id", "left").select(place.alias("place"), F.explode(marks).alias("mark"))
-    parts = marked.select("mark", F.expr(f"place div {8 * PART}").alias("part"), (F.col("place") % (8 * PART)).alias("bit")).repartition("part")
-    bitmaps = np.zeros((NO_LABEL + 1, PLACES // 8), dtype=np.uint8)
-    for r in parts.groupBy("part", "mark").agg(F.bitmap_construct_agg("bit").alias("bits")).toLocalIterator():
-        bitmaps[r.mark, r.part * PART : (r.part + 1) * PART] = np.frombuffer(r.bits, dtype=np.uint8)
-    shared = ids.sparkSession.sparkContext.broadcast(bitmaps)
-
-    @F.pandas_udf("int")
-    def find(place: pd.Series) -> pd.Series:
-        at = place.to_numpy()
-        taken = shared.value[:, at >> 3] >> (at & 7).astype(np.uint8) & 1
-        return pd.Series(np.where(taken.sum(axis=0) == 1, taken.argmax(axis=0), OPEN))
-
-    # Else the filters on the label would look it up a second time, in workers of their own.
-    return find.asNondeterministic()(place)
+    marked = texts.select("doc_id").join(each, "doc_id", "left").select(part, bit, F.explode(marks).alias("mark")).repartition("part")
+    kinds = range(NO_LABEL + 1)
+    bitmaps = stored(marked.groupBy("part").agg(*[F.expr(f"bitmap_construct_agg(bit) FILTER (WHERE mark = {m})").alias(f"marks{m}") for m in kinds]), "label_places")
+    taken = [f"getbit(int(conv(hex(substring(marks{m}, int(bit div 8) + 1, 1)), 16, 10)), int(bit % 8))" for m in kinds]
+    label = F.expr(f"CASE WHEN {' + '.join(taken)} = 1 THEN {' + '.join(f'{m} * {t}' for m, t in enumerate(taken))} ELSE {OPEN} END")
+    return texts.select("*", part, bit).join(F.broadcast(bitmaps), "part").select(*texts.columns, label.cast("int").alias("label"))
 
 
 def class_sizes(labelled: DataFrame) -> list[int]:

@@ -8,7 +8,6 @@ labels; which passages matter is learned with everything else, in numpy.
 from __future__ import annotations
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -156,9 +155,9 @@ def train_quality(docs: DataFrame, labels: DataFrame, learn: Column, epochs: int
         model.p["c"][0] = 30 * (good > 0) - 30 * (poor > 0)
         return model
 
-    @F.pandas_udf("binary")
-    def bag(text: pd.Series) -> pd.Series:
-        return pd.Series([passages(t).astype(np.float32).tobytes() for t in text], dtype=object)
+    @F.arrow_udf("binary")
+    def bag(text: pa.Array) -> pa.Array:
+        return pa.array((passages(t.as_py()).astype(np.float32).tobytes() for t in text), pa.binary())
 
     rows = shards(labelled.select("doc_id", "label", bag(F.col("text").cast("string")).alias("bag")), poor + good, "passages")
     n, total, squares = summed(rows, _moments, (FEATURES, 3))[0].T
@@ -177,12 +176,12 @@ def train_quality(docs: DataFrame, labels: DataFrame, learn: Column, epochs: int
 
 
 def quality_of(docs: DataFrame, model: QualityModel) -> Column:
-    """A column for rows with ``text``: its quality from 0 to 1."""
+    """A column for rows with ``text``: its quality from 0 to 1. A worker holds one text at a time as a string."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
-    @F.pandas_udf("double")
-    def judge(text: pd.Series) -> pd.Series:
-        return pd.Series([shared.value.score(x) for x in text], dtype=float)
+    @F.arrow_udf("double")
+    def judge(text: pa.Array) -> pa.Array:
+        return pa.array((shared.value.score(x.as_py()) for x in text), pa.float64())
 
     return judge(F.col("text").cast("string"))
 

@@ -9,7 +9,6 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -252,9 +251,9 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, learn: Column, epochs: in
     state = first_state(odds)
     shared = docs.sparkSession.sparkContext.broadcast(model_of(vocabulary, state))
 
-    @F.pandas_udf("binary")
-    def bag(text: pd.Series) -> pd.Series:
-        return pd.Series([shared.value.tokens(t).astype(np.int32).tobytes() for t in text], dtype=object)
+    @F.arrow_udf("binary")
+    def bag(text: pa.Array) -> pa.Array:
+        return pa.array((shared.value.tokens(t.as_py()).astype(np.int32).tobytes() for t in text), pa.binary())
 
     known = bag(F.col("text").cast("string"))
     bags = stored(labelled.select("doc_id", "label", "lang", held.alias("held"), known.alias("bag")), "known_words")
@@ -271,14 +270,17 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, learn: Column, epochs: in
 
 
 def toxicity_of(docs: DataFrame, model: ToxicityModel) -> Column:
-    """A column for rows with ``text`` and maybe ``lang``: the struct ``score, threshold, toxic``."""
+    """A column for rows with ``text`` and maybe ``lang``: the struct ``score, threshold, toxic``.
+
+    Texts stay in Arrow memory; a worker holds one at a time as a string.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
-    @F.pandas_udf("score double, threshold double, toxic boolean")
-    def judge(text: pd.Series, lang: pd.Series) -> pd.DataFrame:
-        cut = np.array([shared.value.thresholds.get(x, 0.5) for x in lang], dtype=float)
-        score = np.array([shared.value.score(x) for x in text], dtype=float)
-        return pd.DataFrame({"score": score, "threshold": cut, "toxic": score >= cut})
+    @F.arrow_udf("score double, threshold double, toxic boolean")
+    def judge(text: pa.Array, lang: pa.Array) -> pa.Array:
+        cut = np.array([shared.value.thresholds.get(x.as_py(), 0.5) for x in lang], dtype=float)
+        score = np.array([shared.value.score(x.as_py()) for x in text], dtype=float)
+        return pa.StructArray.from_arrays([pa.array(score), pa.array(cut), pa.array(score >= cut)], ["score", "threshold", "toxic"])
 
     lang = F.col("lang").cast("string") if "lang" in docs.columns else F.lit(None).cast("string")
     return judge(F.col("text").cast("string"), lang)

@@ -199,6 +199,14 @@ def test_texts_get_their_labels_where_they_are_read(spark, monkeypatch, places,
     assert sum(r.stayed for r in found) >= stay * len(found)
 
 
+def test_labels_are_looked_up_without_python_workers(spark):
+    docs = spark.createDataFrame([(1, "a"), (2, "b")], "doc_id long, text string")
+    labels = spark.createDataFrame([(1, 1), (2, 0)], "doc_id long, toxic int")
+    found = labelled.labelled_documents(docs, labels, "toxic", F.lit(True))
+    assert "EvalPython" not in found._jdf.queryExecution().executedPlan().toString()
+    assert sorted((r.doc_id, r.label) for r in found.collect()) == [(1, 1), (2, 0)]
+
+
 def test_quality_gradients_are_those_of_the_loss():
     rng = np.random.default_rng(1)
     model, x, first, y = quality.QualityModel(), rng.normal(size=(7, quality.FEATURES)), np.array([0, 1, 4]), np.array([0.0, 1.0, 1.0])
