@@ -44,19 +44,19 @@ def test_sessions_are_stored_by_the_day_they_start(spark, data_root, scratch):
     assert days.where("dt <> to_date(session_start)").isEmpty() and days.count() == rows.count()
 
 
-@pytest.mark.parametrize("shelf", [200, 3])
-def test_recommendations_equal_comparing_all_articles(spark, monkeypatch, shelf):
+@pytest.mark.parametrize(("shelf", "least"), [(200, 2), (3, 2), (3, 1), (3, 3)])
+def test_recommendations_equal_comparing_all_articles(spark, monkeypatch, shelf, least):
     monkeypatch.setattr(reading, "SHELF", shelf)
     rng = random.Random(2)
     read = {u: set(rng.sample(range(30), rng.choice([1, 2, 4, 9]))) for u in range(40)} | {99: set(range(28))}  # one has read nearly all
     rows = [(u, f"{a:02d}") for u, articles in read.items() for a in articles]
-    got = reading.recommend_articles(spark.createDataFrame(rows, "user_id long, article_id string"), top=5, neighbours=4)
+    got = reading.recommend_articles(spark.createDataFrame(rows, "user_id long, article_id string"), top=5, neighbours=4, least_shared=least)
 
     readers = {f"{a:02d}": {u for u in read if a in read[u]} for a in range(30)}
     near: dict[str, list] = {a: [] for a in readers}
     for a, b in combinations(readers, 2):
         both = len(readers[a] & readers[b])
-        if both >= 2:
+        if both >= least:
             for x, y in ((a, b), (b, a)):
                 near[x].append((-both / len(readers[a] | readers[b]), y))
     expected = []
@@ -70,6 +70,25 @@ def test_recommendations_equal_comparing_all_articles(spark, monkeypatch, shelf)
     assert sorted(tuple(r) for r in got.collect()) == sorted(expected)
 
 
+def test_a_heavy_reader_pairs_no_articles_that_nobody_else_shares(spark):
+    rows = [(1, f"{a:03d}") for a in range(300)] + [(u, f"{a:03d}") for u in (2, 3) for a in (u, 7, 8)]
+    reads = spark.createDataFrame(rows, "user_id long, article_id string")
+    found = reading.shared_readers(reads, reading.article_readers(reads).localCheckpoint()).collect()
+    assert {(*sorted((r.a, r.b)), r.both) for r in found} == {
+        ("002", "007", 2), ("002", "008", 2), ("003", "007", 2), ("003", "008", 2), ("007", "008", 3),
+    }
+
+
+def test_recommendations_ignore_repeated_and_incomplete_clicks(spark):
+    rows = [(1, "a"), (1, "b"), (2, "a"), (2, "b"), (3, "a")]
+    odd = [*rows, *rows, (3, "a"), (None, "a"), (None, "b"), (None, None), (3, None), (3, "gone")]
+    clicks = spark.createDataFrame(odd, "user_id long, article_id string")
+    articles = spark.createDataFrame([("a",), ("b",), ("b",), (None,)], "article_id string")
+    found = reading.recommend_articles(reading.distinct_reads(clicks, articles))
+    assert [tuple(r) for r in found.collect()] == [(3, 1, "b", 2 / 3)]
+    assert reading.recommend_articles(reading.distinct_reads(clicks.limit(0), articles)).isEmpty()
+
+
 def test_practice_plans_skip_practised_words(spark):
     lexicon = spark.createDataFrame([("ab", ["a", "b"]), ("abc", ["a", "b", "c"]), ("a", ["a"]), ("aa", ["a"]), ("d", ["d"])], "word string, phonemes array<string>")
     weakest = spark.createDataFrame([(1, "a"), (1, "b"), (2, "a"), (2, "b"), (3, "d"), (4, "q")], "userid long, phonetic string")
