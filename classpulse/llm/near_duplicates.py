op1_near_duplicates: compare many small neighbourhoods per call of Python

Symptom: op1_near_duplicates took 722 CPU seconds per GB, nearly half of them in the two stages that compare neighbourhoods of documents in full.
Evidence: Most neighbourhoods hold few documents, but each was turned into a pandas table of its own. Over 0.51 GB of documents the two stages took 99 and 74 s of task time.
Fix: Tasks read the sorted neighbourhoods in Arrow batches and compare each one in place. Sketches are only compared where two documents of different components have similar sizes.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 1358 -> 734 s, shuffle 2.00 -> 2.00 GB, spill 0.00 -> 0.00 GB, read 2.99 -> 2.99 GB, longest task 38 -> 25 s, peak JVM execution memory of a task 153 -> 153 MB; at 6 GB of input CPU 9318 -> 4686 s, shuffle 22.32 -> 22.28 GB, spill 0.00 -> 0.00 GB, read 29.75 -> 29.75 GB, longest task 267 -> 51 s, peak JVM execution memory of a task 337 -> 337 MB; with hot keys, at 0.6 GB of input CPU 751 -> 691 s, shuffle 1.37 -> 1.36 GB, spill 0.00 -> 0.00 GB, read 1.33 -> 1.33 GB, longest task 16 -> 18 s, peak JVM execution memory of a task 149 -> 149 MB.

@@ -15,6 +15,7 @@ set. However many these are, blocks of them are compared pair by pair.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -207,48 +208,87 @@ def in_blocks(members: DataFrame) -> DataFrame:
     return placed.join(sides, ["area", "block"]).select("area", "pair", "side", "a", "component", "n_shingles")
 
 
+def _whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Table, list[tuple[int, int]]]]:
+    """Rows sorted by ``area`` and ``pair``, with the first and the end row of each group; a batch's last group waits for the next batch."""
+    held = None
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        rows = pa.Table.from_batches([batch])
+        rows = rows if held is None else pa.concat_tables([held, rows])
+        area, pair = rows["area"].to_numpy(), rows["pair"].to_numpy()
+        first = [0, *(np.flatnonzero((area[1:] != area[:-1]) | (pair[1:] != pair[:-1])) + 1).tolist()]
+        if len(first) > 1:
+            yield rows, list(pairwise(first))
+        last = rows.slice(first[-1])
+        held = last.take(np.arange(len(last)))  # a copy, so that the batch can go
+    if held is not None:
+        yield held, [(0, len(held))]
+
+
 def _unsettled(percent: int):
-    def run(group: pd.DataFrame) -> pd.DataFrame:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Documents of two blocks that look like a document of another component."""
-        left, right = (np.flatnonzero(group["side"].to_numpy() & side) for side in (1, 2))
-        component, n = group["component"].to_numpy(), group["n_shingles"].to_numpy()
-        sketch = np.frombuffer(b"".join(group["sketch"]), "u1").reshape(-1, TREES * DEPTH)
-        alike = np.zeros((len(left), len(right)), dtype=np.uint8)
-        for x, y in zip(np.ascontiguousarray(sketch[left].T), np.ascontiguousarray(sketch[right].T)):
-            alike += x[:, None] == y
-        n, m = n[left][:, None], n[right]
-        near = (alike >= (percent / 100 - MARGIN) * TREES * DEPTH) & (component[left][:, None] != component[right])
-        near &= 100 * np.minimum(n, m) >= percent * np.maximum(n, m)
-        found = np.union1d(left[near.any(axis=1)], right[near.any(axis=0)])
-        return group.iloc[found][["area", "a", "component", "n_shingles"]]
+        for rows, groups in _whole_groups(batches):
+            sides, components, sizes = (rows[c].to_numpy() for c in ("side", "component", "n_shingles"))
+            sketches = np.frombuffer(b"".join(rows["sketch"].to_pylist()), "u1").reshape(-1, TREES * DEPTH)
+            found = []
+            for first, end in groups:
+                left, right = (first + np.flatnonzero(sides[first:end] & side) for side in (1, 2))
+                n, m = sizes[left][:, None], sizes[right]
+                near = components[left][:, None] != components[right]
+                near &= 100 * np.minimum(n, m) >= percent * np.maximum(n, m)
+                if near.any():
+                    alike = np.zeros(near.shape, dtype=np.uint8)
+                    for x, y in zip(np.ascontiguousarray(sketches[left].T), np.ascontiguousarray(sketches[right].T)):
+                        alike += x[:, None] == y
+                    near &= alike >= (percent / 100 - MARGIN) * TREES * DEPTH
+                    found.append(np.union1d(left[near.any(axis=1)], right[near.any(axis=0)]))
+            if found:
+                yield from rows.select(["area", "a", "component", "n_shingles"]).take(np.concatenate(found)).to_batches()
 
     return run
 
 
 def _joined(percent: int):
-    def run(group: pd.DataFrame) -> pd.DataFrame:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Links between the components of two blocks, from the exact similarity of their sets."""
-        left, right = (np.flatnonzero(group["side"].to_numpy() & side) for side in (1, 2))
-        component = group["component"].to_numpy()
-        size = group["items"].map(len).to_numpy()
-        _, inverse, times = np.unique(np.concatenate(group["items"].to_list()), return_inverse=True, return_counts=True)
-        row = np.repeat(np.arange(len(group)), size)
-        shared = times > 1
-        column, row = (np.cumsum(shared) - 1)[inverse[shared[inverse]]], row[shared[inverse]]
-        order = np.argsort(column, kind="stable")
-        column, row = column[order], row[order]
-        common = np.zeros((len(left), len(right)), dtype=np.float64)
-        for at in range(0, int(shared.sum()), 4096):
-            some = slice(*np.searchsorted(column, [at, at + 4096]))
-            has = np.zeros((len(group), min(4096, int(shared.sum()) - at)), dtype=np.float32)
-            has[row[some], column[some] - at] = 1
-            common += has[left] @ has[right].T
-        i, j = np.nonzero(100 * common >= percent * (size[left][:, None] + size[right] - common))
-        return pd.DataFrame({"src": component[left[i]], "dst": component[right[j]]}).query("src != dst").drop_duplicates()
+        for rows, groups in _whole_groups(batches):
+            sides, components = rows["side"].to_numpy(), rows["component"].to_numpy()
+            for first, end in groups:
+                left, right = (np.flatnonzero(sides[first:end] & side) for side in (1, 2))
+                component, items = components[first:end], rows["items"].slice(first, end - first).combine_chunks()
+                i, j = _similar(items.flatten().to_numpy(), items.value_lengths().to_numpy(), left, right, percent)
+                src, dst = component[left[i]], component[right[j]]
+                if (src != dst).any():
+                    links = pd.DataFrame({"src": src, "dst": dst}).query("src != dst").drop_duplicates()
+                    yield pa.RecordBatch.from_pandas(links, preserve_index=False)
 
     return run
 
 
+def _similar(items: np.ndarray, size: np.ndarray, left: np.ndarray, right: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """Places in ``left`` and ``right`` of similar sets; ``items`` holds all sets in a row, ``size`` their sizes."""
+    _, inverse, times = np.unique(items, return_inverse=True, return_counts=True)
+    row = np.repeat(np.arange(len(size)), size)
+    shared = times > 1
+    column, row = (np.cumsum(shared) - 1)[inverse[shared[inverse]]], row[shared[inverse]]
+    order = np.argsort(column, kind="stable")
+    column, row = column[order], row[order]
+    common = np.zeros((len(left), len(right)), dtype=np.float64)
+    for at in range(0, int(shared.sum()), 4096):
+        some = slice(*np.searchsorted(column, [at, at + 4096]))
+        has = np.zeros((len(size), min(4096, int(shared.sum()) - at)), dtype=np.float32)
+        has[row[some], column[some] - at] = 1
+        common += has[left] @ has[right].T
+    return np.nonzero(100 * common >= percent * (size[left][:, None] + size[right] - common))
+
+
+def by_pair(blocks: DataFrame) -> DataFrame:
+    """Rows of blocks with each ``area`` and ``pair`` in one task and in a row, so that a task can read many small groups at once."""
+    return blocks.repartition("area", "pair").sortWithinPartitions("area", "pair")
+
+
 def settle(texts: DataFrame, classes: DataFrame, labels: DataFrame, shingle_words: int, percent: int) -> DataFrame:
     """``labels`` after comparing in full the neighbourhoods that hold several components."""
     areas = F.array(*[F.xxhash64(F.lit(t), F.substring("tokens", 4 * DEPTH * t + 1, 4 * SHARED)) for t in range(TREES)])
@@ -257,15 +297,15 @@ def settle(texts: DataFrame, classes: DataFrame, labels: DataFrame, shingle_word
     mixed = everyone.groupBy("area").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high")
     members = stored(everyone.join(mixed.select("area"), "area"), "members")
     unsettled = stored(
-        in_blocks(members).join(classes.select(F.col("rep").alias("a"), "sketch"), "a")
-        .groupBy("area", "pair").applyInPandas(_unsettled(percent), "area long, a long, component long, n_shingles long").distinct(),
+        by_pair(in_blocks(members).join(classes.select(F.col("rep").alias("a"), "sketch"), "a"))
+        .mapInArrow(_unsettled(percent), "area long, a long, component long, n_shingles long").distinct(),
         "unsettled",
     )
     wanted = unsettled.select(F.col("a").alias("doc_id")).distinct()
     sets = probably_wanted(texts, wanted).join(wanted, "doc_id").dropDuplicates(["doc_id"]).mapInPandas(_sets(shingle_words), "doc long, items array<long>")
     blocks = in_blocks(unsettled)
     links = blocks.join(sets, blocks.a == sets.doc).select("area", "pair", "side", "component", "items")
-    merged = connected_components(links.groupBy("area", "pair").applyInPandas(_joined(percent), "src long, dst long"))
+    merged = connected_components(by_pair(links).mapInArrow(_joined(percent), "src long, dst long"))
     merged = merged.select(F.col("node").alias("component"), F.col("component").alias("merged"))
     known = labels.unionByName(merged.select(F.col("component").alias("node"), "component")).distinct()
     return known.join(merged, "component", "left").select("node", F.coalesce("merged", "component").alias("component"))

@@ -4,9 +4,10 @@ import itertools
 import random
 
 import numpy as np
+import pyarrow as pa
 
 from classpulse.llm.embedding_duplicates import embedding_duplicates
-from classpulse.llm.near_duplicates import drop_near_duplicates, near_duplicates
+from classpulse.llm.near_duplicates import _whole_groups, drop_near_duplicates, near_duplicates
 
 
 def components(ids, links):
@@ -92,3 +93,13 @@ def test_embeddings_match_brute_force(spark):
         assert (r.n_links, r.component_id, r.kept) == (sum(i in p for p in links), want[i], want[i] == i)
     assert len(got) == len(rows)
     assert embedding_duplicates(spark.createDataFrame([], "vec_id long, embedding array<float>, label int")).count() == 0
+
+
+def test_small_groups_are_read_together_and_whole():
+    areas = [1, 1, 2, 2, 2, 2, 2, 3, 3]
+    batches = [pa.RecordBatch.from_pydict({"area": areas[a:b], "pair": [0] * (b - a), "at": list(range(a, b))}) for a, b in ((0, 3), (3, 3), (3, 5), (5, 9))]
+    read = [[rows["at"].to_pylist()[first:end] for first, end in groups] for rows, groups in _whole_groups(iter(batches))]
+    assert read == [[[0, 1]], [[2, 3, 4, 5, 6]], [[7, 8]]]
+    together = pa.RecordBatch.from_pydict({"area": areas, "pair": [0] * 9, "at": list(range(9))})
+    assert [groups for _, groups in _whole_groups(iter([together]))] == [[(0, 2), (2, 7)], [(0, 2)]]
+    assert not list(_whole_groups(iter([])))
