@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from classpulse.llm.labelled import averaged, class_sizes, labelled_documents, shards
-from classpulse.llm.text_hashing import LETTERS, stems, words
+from classpulse.llm.text_hashing import LETTERS, distinct, stems, words
 from classpulse.session import stored
 
 WIDTHS = (1, 2, 3)
@@ -65,7 +65,7 @@ class ToxicityModel:
         at[at == len(self.vocabulary)] = 0
         known = self.vocabulary[at] == h[row, column]
         row, column, at = row[known], column[known], at[known]
-        near = np.unique((row[:, None] + np.arange(1 - max(WIDTHS), max(WIDTHS))).ravel())
+        near = distinct(row[:, None] + np.arange(1 - max(WIDTHS), max(WIDTHS)))
         near = near[(near >= 0) & (near < len(h))]
         out = np.zeros((len(near), h.shape[1]), dtype=np.int64)
         out[np.searchsorted(near, row), column] = at + 1
@@ -190,7 +190,7 @@ def telling_words(texts: DataFrame, clean: int, toxic: int) -> tuple[np.ndarray,
         for batch in batches:
             for at in range(0, len(batch), 500):
                 part = batch.slice(at, 500)
-                sets = [np.unique(features(t)) for t in part.column("text").to_pylist()]
+                sets = [distinct(features(t)) for t in part.column("text").to_pylist()]
                 label = np.repeat(np.array(part.column("label").to_pylist(), dtype=float), [len(s) for s in sets])
                 found, which = np.unique(np.concatenate(sets), return_inverse=True)
                 n = [np.bincount(which, w, len(found)).astype(np.int64) for w in (1 - label, label)]

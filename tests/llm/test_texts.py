@@ -16,6 +16,13 @@ from classpulse.llm.labelled import shards
 from classpulse.llm.license_scan import NOTICES, known_licenses, scan_licenses
 from classpulse.llm.main_text import extract_main_text
 from classpulse.llm.page_blocks import blocks
+from classpulse.llm.text_hashing import distinct
+
+
+@pytest.mark.parametrize("values", [[], [7], [[3, 1], [3, 2**64 - 1]], [5, 5, 5], [0, 9, 0]])
+def test_distinct_hashes_are_sorted_and_whole(values):
+    values = np.array(values, dtype=np.uint64)
+    assert distinct(values).tolist() == sorted(set(values.ravel().tolist()))
 
 
 @pytest.mark.parametrize("automaton_bytes", [4_000_000, 60])
